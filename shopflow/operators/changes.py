@@ -341,5 +341,17 @@ def route_facts_keyed(records: DataFrame, facts: tuple[str, ...] = FACT_TABLES,
     rows = fact_rows(distinct_messages(parse_changes(records)), facts, prefix).select(
         F.col("topic_out").alias("topic"), "key", F.col("payload").alias("value"),
         "partition", "offset", "row_pos")
-    return numbered(rows, ["topic", "key"], [F.col("partition"), slice_of(F.col("offset"))],
-                    SEQ, "seq")
+    seq = numbered(rows, ["topic", "key"], [F.col("partition"), slice_of(F.col("offset"))],
+                   SEQ, "seq")
+    return publish_layout(seq)
+
+
+def publish_layout(rows: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Lay keyed rows out as a keyed producer would: all rows of one (topic, key) in
+    one partition, in ``seq`` order. Rows without a key carry no order promise and
+    are spread by their record position, so they never pile into one task."""
+    spread = F.when(F.col("key").isNull(), F.concat_ws(":", F.col("partition").cast("string"),
+                                                         F.col("offset").cast("string")))
+    cols = [F.col("topic"), F.coalesce(spread, F.col("key"))]
+    parted = rows.repartition(partitions, *cols) if partitions else rows.repartition(*cols)
+    return parted.sortWithinPartitions("topic", "key", "seq")

@@ -34,8 +34,9 @@ def numbered(df: DataFrame, keys: list[str], slice_cols: list[Column],
     sizes = sliced.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"))
     before = (Window.partitionBy(*keys).orderBy(*slice_names)
               .rowsBetween(Window.unboundedPreceding, -1))
-    starts = sizes.select(*group, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_base"))
+    starts = sizes.select(*[F.col(c).alias(f"_b{c}") for c in group],
+                          F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_base"))
+    cond = [F.col(c).eqNullSafe(F.col(f"_b{c}")) for c in group]
     inner = Window.partitionBy(*group).orderBy(*order_cols)
-    return (sliced.join(starts, [sliced[c].eqNullSafe(starts[c]) for c in group])
-            .select(*[sliced[c] for c in df.columns],
-                    (F.col("_base") + F.row_number().over(inner)).alias(name)))
+    return (sliced.join(starts, cond)
+            .select(*df.columns, (F.col("_base") + F.row_number().over(inner)).alias(name)))

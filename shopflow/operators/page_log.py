@@ -111,3 +111,12 @@ def entries_with_copies(records: DataFrame, tz: str = "UTC") -> DataFrame:
     return (events.where(F.col("is_entry") & F.col("mid").isNotNull())
             .select("topic", "partition", "offset", "mid", "uid", "ar", "ch", "vc", "is_new",
                     "dt", "hr", "ts"))
+
+
+def distinct_events(records: DataFrame, tz: str = "UTC") -> DataFrame:
+    """Decoded events, each archived record once (retried messages stay separate).
+
+    Callers select the columns they need afterwards; Catalyst prunes the
+    de-duplication to those columns, so the shuffle carries only them.
+    """
+    return decode_events(records, tz).dropDuplicates(["topic", "partition", "offset"])
