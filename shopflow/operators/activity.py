@@ -111,3 +111,25 @@ def device_activity_profile(activity: DataFrame) -> DataFrame:
     return activity.groupBy("mid").agg(
         F.count(F.lit(1)).alias("active_days"), F.min("dt").alias("first_dt"),
         F.max("dt").alias("last_dt"), F.count("uid").alias("logged_in_days"))
+
+
+def by_processing_day(entries: DataFrame, tz: str = "UTC") -> DataFrame:
+    """The original write layout: activity filed under the processing day and keyed
+    by device id alone.
+
+    ``entries`` carry their record's arrival ``timestamp``. Records are taken in
+    arrival order (timestamp, partition, offset): the first-arriving entry of
+    each (event day, device) is emitted, filed under the day it arrived
+    (``index_day``, ``yyyyMMdd``) and stored under the device id only, so a later
+    emitted row of the same device on the same processing day replaces it.
+    Both steps are grouped ``min``/``max`` over structs, combined map-side.
+    """
+    arrival = ["timestamp", "partition", "offset"]
+    emitted = first_daily_visit(entries, arrival, ["uid", "ar", "ch", "vc", "hr", "ts"])
+    day = F.date_format(F.from_utc_timestamp(F.col("timestamp"), tz) if tz != "UTC"
+                        else F.col("timestamp"), "yyyyMMdd")
+    fields = arrival + ["uid", "ar", "ch", "vc", "dt", "hr", "ts"]
+    last = F.max(F.struct(*[F.col(c) for c in fields])).alias("w")
+    return (emitted.groupBy(day.alias("index_day"), "mid").agg(last)
+            .select("index_day", "mid", *[F.col("w")[c].alias(c)
+                                          for c in ("uid", "ar", "ch", "vc", "dt", "hr", "ts")]))

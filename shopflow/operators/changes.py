@@ -122,6 +122,14 @@ def dimension_cells(rows: DataFrame) -> DataFrame:
                        "partition", "offset", "row_pos", "seq", "type", "es")
 
 
+def latest_cells(cells: DataFrame) -> DataFrame:
+    """Compacted cell log: per (dim_table, rowkey, column) the last written value
+    and its ``seq``. Compacting a compacted log with newer cells gives the same
+    result as compacting the whole log, which is what incremental snapshots use."""
+    return (cells.groupBy("dim_table", "rowkey", "column")
+            .agg(F.max_by("value", "seq").alias("value"), F.max("seq").alias("seq")))
+
+
 def merge_cells(cells: DataFrame, deletes: DataFrame | None = None) -> DataFrame:
     """Resolve a cell change log into one row per (dim_table, rowkey) with a
     ``cells`` map of each column's last written value.
@@ -131,8 +139,7 @@ def merge_cells(cells: DataFrame, deletes: DataFrame | None = None) -> DataFrame
     steps are grouped aggregations: first per cell (map-side combined), then per
     key over at most one entry per column.
     """
-    latest = (cells.groupBy("dim_table", "rowkey", "column")
-              .agg(F.max_by("value", "seq").alias("value"), F.max("seq").alias("seq")))
+    latest = latest_cells(cells)
     if deletes is not None:
         marks = (deletes.groupBy("dim_table", "rowkey").agg(F.max("seq").alias("seq"))
                  .select("dim_table", "rowkey", F.lit(None).cast("string").alias("column"),

@@ -215,3 +215,9 @@ FROM r a JOIN r b ON a."topic" = b."topic" AND a."partition" = b."partition"
   AND b."offset" = a."offset" - 1 AND a.value = b.value
 WHERE a.value IS NOT NULL AND a.value <> ''
 """
+
+PAGE_VIEWS_HOURLY_SQL = "WITH " + EVENTS_CTE + """
+SELECT date_trunc('hour', make_timestamp(ts * 1000)) AS window_start, page_id,
+       count(*) AS views, count(DISTINCT mid) AS devices
+FROM evx WHERE has_page GROUP BY ALL
+"""
