@@ -9,6 +9,7 @@ import uuid
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+WORK_ROOT_CONF = "spark.shopflow.workRoot"
 
 
 def build_session(app_name: str = "shopflow", master: str | None = None,
@@ -41,21 +42,17 @@ def work_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints and job outputs of this session.
 
     It is the cluster's ``spark.checkpoint.dir``. Only a local-mode session that
-    has none gets a fresh private folder, which is then recorded in the session
-    so later calls agree.
+    has none gets a fresh private folder, remembered in the session (under
+    ``WORK_ROOT_CONF``) so later calls agree.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None)
-    if not root:
-        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-        if jdir.isDefined():
-            root = jdir.get()
+    root = spark.conf.get(CHECKPOINT_CONF, None) or spark.conf.get(WORK_ROOT_CONF, None)
     if not root:
         master = spark.sparkContext.master
         if not master.startswith("local"):
             raise RuntimeError(
                 f"{CHECKPOINT_CONF} must name a shared folder on a cluster")
         root = tempfile.mkdtemp(prefix="shopflow-")
-        spark.conf.set(CHECKPOINT_CONF, root)
+        spark.conf.set(WORK_ROOT_CONF, root)
     if not spark.sparkContext._jsc.sc().getCheckpointDir().isDefined():
         spark.sparkContext.setCheckpointDir(os.path.join(root, "rdd-checkpoints"))
     return root.rstrip("/")
