@@ -11,13 +11,15 @@ def parse_json_object(value: Column, schema: T.StructType) -> Column:
     """Parse ``value`` as exactly one JSON object with ``schema``; null otherwise.
 
     ``from_json`` alone stops reading after the first complete value, so text
-    such as ``{"a":1}}`` or ``{"a":1} junk`` would pass as an object. Parsing the
-    text wrapped in brackets as an array makes the whole input count: trailing
-    text breaks the array, and a second value makes it longer than one. Leaves
-    of an unexpected type become null without hiding the rest of the object.
+    such as ``{"a":1}}`` or ``{"a":1} junk`` would pass as an object. The text
+    wrapped in brackets must therefore be a valid JSON array of length one
+    (``json_array_length`` checks that with a streaming parser, building no
+    values), and it must start with ``{``. Leaves of an unexpected type become
+    null without hiding the rest of the object.
     """
-    wrapped = F.from_json(F.concat(F.lit("["), value, F.lit("]")), T.ArrayType(schema))
-    return F.when(F.size(wrapped) == 1, F.get(wrapped, 0))
+    one_value = F.json_array_length(F.concat(F.lit("["), value, F.lit("]"))) == 1
+    is_object = one_value & value.rlike(r"^\s*\{")
+    return F.when(is_object, F.from_json(value, schema))
 
 
 def whole_number(text: Column) -> Column:

@@ -126,9 +126,18 @@ def page_funnel(events: DataFrame, pages: tuple[str, ...] = FUNNEL_PAGES) -> Dat
     row per device and a grouped ``min``; adaptive skew handling splits a hot
     device's views across tasks.
     """
-    views = (events.where(F.col("has_page") & F.col("mid").isNotNull()
-                          & F.col("page_id").isin(*pages))
-             .select("dt", "mid", "page_id", "ts").distinct())
+    # The step chain reads the views six times: they are computed once and cut
+    # from their lineage with a reliable checkpoint (in the session's checkpoint
+    # folder), so the page log is parsed once and a lost executor recomputes
+    # from the checkpoint, not from the log.
+    # Page events outside the funnel shrink to one (dt, null...) row per day,
+    # which keeps every day with a page event in the result.
+    step_view = F.col("mid").isNotNull() & F.col("page_id").isin(*pages)
+    paged = (events.where(F.col("has_page"))
+             .select("dt", *[F.when(step_view, F.col(c)).alias(c)
+                             for c in ("mid", "page_id", "ts")])
+             .distinct().checkpoint())
+    views = paged.where(F.col("page_id").isNotNull())
     reached = (views.where(F.col("page_id") == pages[0]).groupBy("dt", "mid")
                .agg(F.min("ts").alias("t")))
     counts = [reached.groupBy("dt").agg(F.count(F.lit(1)).alias("devices"))
@@ -145,7 +154,7 @@ def page_funnel(events: DataFrame, pages: tuple[str, ...] = FUNNEL_PAGES) -> Dat
         all_counts = all_counts.unionByName(c)
     steps = F.array(*[F.struct(F.lit(i + 1).alias("step"), F.lit(p).alias("page_id"))
                       for i, p in enumerate(pages)])
-    days = (events.where(F.col("has_page")).select("dt").distinct()
+    days = (paged.select("dt").distinct()
             .select("dt", F.explode(steps).alias("s")).select("dt", "s.step", "s.page_id"))
     return (days.join(all_counts, ["dt", "step"], "left")
             .select("dt", F.col("step").cast("int").alias("step"), "page_id",

@@ -42,6 +42,8 @@ def page_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def page_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Devices per day through home, detail, cart, checkout and payment."""
+    from shopflow.session import work_root
+    work_root(spark)
     return pr.page_funnel(_events(spark, tables_dir))
 
 

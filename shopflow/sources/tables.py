@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark import StorageLevel
 from pyspark.sql import types as T
 
 from shopflow.schemas import (DOCUMENT_SCHEMA, OFFSET_SAVES_SCHEMA, RECORD_SCHEMA)
@@ -23,14 +24,39 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+#: Tables whose rows are parsed (JSON) after the scan: worth spreading over all cores.
+PARSED_TABLES = ("page_log", "db_changes")
+
+
 def load(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read table ``name`` of ``tables_dir`` with its declared schema, if it has one.
 
     A declared schema skips footer inference, and the Parquet reader then prunes
-    columns and pushes filters into the scan.
+    columns and pushes filters into the scan. Topic tables go through
+    ``spread_scan`` so that message parsing uses every core.
     """
     reader = spark.read
     schema = TABLE_SCHEMAS.get(name)
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.parquet(table_path(tables_dir, name))
+    df = reader.parquet(table_path(tables_dir, name))
+    return spread_scan(df) if name in PARSED_TABLES else df
+
+
+def spread_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan that has fewer splits than the cluster has cores.
+
+    A Parquet file with one row group cannot be split, so a small archive would
+    be parsed by a single task. Below the cluster's parallelism the records are
+    dealt round-robin to that many partitions and kept (memory, then disk):
+    filters that parse messages are then evaluated above the exchange, on every
+    core, instead of being pushed into the single scan task, and later jobs of
+    the session reuse the spread records. The guard only fires when the table
+    has fewer splits than cores, so what is kept is at most cores times
+    ``spark.sql.files.maxPartitionBytes``; a large table already has many
+    splits and is left as it is, with no exchange added.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores).persist(StorageLevel.MEMORY_AND_DISK)
+    return df
