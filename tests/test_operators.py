@@ -203,3 +203,17 @@ def test_keyed_facts_are_numbered_per_key_and_laid_out_by_key(spark, small_dir):
         if r["key"] is not None:
             where[(r["topic"], r["key"])].add(r["p"])
     assert all(len(ps) == 1 for ps in where.values())
+
+
+def test_household_chain_and_lone_devices(spark):
+    from shopflow.operators.page_reports import device_user_components
+    # Made-up links: a chain d10-u0-d11-u1-...-d49, a lone device and a pair.
+    rows = [(f"d{10 + i}", f"u{i}") for i in range(39)]
+    rows += [(f"d{11 + i}", f"u{i}") for i in range(39)]
+    rows += [("d99", None), ("a1", "x"), ("a2", "x"), (None, "x")]
+    events = spark.createDataFrame(rows, "mid string, uid string")
+    got = {r["mid"]: (r["component"], r["devices"], r["users"])
+           for r in device_user_components(events).collect()}
+    assert got["d49"] == ("d10", 40, 39)
+    assert got["d99"] == ("d99", 1, 0)
+    assert got["a2"] == ("a1", 2, 1)
