@@ -126,6 +126,21 @@ def order_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
                     "province_name", "order_status", "total_amount"))
 
 
+def order_lines_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current order lines with their current order's status, buyer and province.
+
+    Lines whose order is deleted or never seen keep null order fields. The
+    line-to-order join is a sort-merge join on ``order_id`` (an order has a
+    bounded number of lines, so no key is hot).
+    """
+    lines = ch.current_order_lines(_changes(spark, tables_dir))
+    orders = order_wide(spark, tables_dir).drop("total_amount")
+    return (lines.join(orders, "order_id", "left")
+            .select("line_id", "order_id", "sku_id", "sku_name", "sku_num", "order_price",
+                    "split_total_amount", "order_status", "user_id", "user_level", "gender",
+                    "province_id", "province_name"))
+
+
 def orphan_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current orders whose user is null or absent from the user dimension."""
     records = _changes(spark, tables_dir)

@@ -233,3 +233,28 @@ SELECT "partition", "offset", CAST(row_pos AS INT) AS row_pos, tbl AS "table", t
            lambda k: (k, json_extract_string(elem, '$."' || k || '"')))) AS "row"
 FROM el
 """
+
+ORDER_LINES_WIDE_SQL = "WITH " + ORDER_CHANGES_CTE + DIMS_CTE + """,
+lines AS (
+  SELECT id AS line_id, elem->>'order_id' AS order_id, elem->>'sku_id' AS sku_id,
+         elem->>'sku_name' AS sku_name,
+         CASE WHEN regexp_full_match(trim(elem->>'sku_num'), '[+-]?[0-9]+')
+              THEN CAST(trim(elem->>'sku_num') AS BIGINT) END AS sku_num,
+         TRY_CAST(trim(elem->>'order_price') AS DECIMAL(10,2)) AS order_price,
+         TRY_CAST(trim(elem->>'split_total_amount') AS DECIMAL(16,2)) AS split_total_amount
+  FROM cur WHERE tbl = 'order_detail'
+),
+wide AS (
+  SELECT o.order_id, o.user_id, u.cells['user_level'] AS user_level,
+         u.cells['gender'] AS gender, o.province_id, p.cells['name'] AS province_name,
+         o.order_status
+  FROM orders o
+  LEFT JOIN dims u ON u.dim_table = 'DIM_USER_INFO'
+    AND u.rowkey = reverse(lpad(o.user_id, CAST(greatest(10, length(o.user_id)) AS INT), '0'))
+  LEFT JOIN dims p ON p.dim_table = 'DIM_BASE_PROVINCE'
+    AND p.rowkey = reverse(lpad(o.province_id, CAST(greatest(10, length(o.province_id)) AS INT),
+                                '0'))
+)
+SELECT l.*, w.order_status, w.user_id, w.user_level, w.gender, w.province_id, w.province_name
+FROM lines l LEFT JOIN wide w ON w.order_id = l.order_id
+"""
