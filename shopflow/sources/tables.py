@@ -43,7 +43,7 @@ def load(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spread_scan(df) if name in PARSED_TABLES else df
 
 
-def spread_scan(df: DataFrame) -> DataFrame:
+def spread_scan(df: DataFrame, keep: bool = True) -> DataFrame:
     """Spread a scan that has fewer splits than the cluster has cores.
 
     A Parquet file with one row group cannot be split, so a small archive would
@@ -54,9 +54,11 @@ def spread_scan(df: DataFrame) -> DataFrame:
     the session reuse the spread records. The guard only fires when the table
     has fewer splits than cores, so what is kept is at most cores times
     ``spark.sql.files.maxPartitionBytes``; a large table already has many
-    splits and is left as it is, with no exchange added.
+    splits and is left as it is, with no exchange added. With ``keep`` False the
+    caller persists (and releases) the spread records itself.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores).persist(StorageLevel.MEMORY_AND_DISK)
+        spread = df.repartition(cores)
+        return spread.persist(StorageLevel.MEMORY_AND_DISK) if keep else spread
     return df

@@ -23,6 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shopflow.operators import page_log as pl
 from shopflow.operators.activity import activity_records
 from shopflow.schemas import ACTIVITY_COLUMNS, ACTIVITY_SCHEMA
+from shopflow.sources.tables import spread_scan
 from shopflow.sinks.files import read_batches, write_batch
 from shopflow.streaming.runner import BATCH_INTERVAL, start
 
@@ -54,7 +55,7 @@ class DailyActivityJob:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        records = batch.persist()
+        records = spread_scan(batch, keep=False).persist()
         try:
             write_batch(pl.page_log_rejects(records), self.rejects_root, batch_id)
             firsts = activity_records(pl.entries_with_copies(records, self.tz)).persist()

@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shopflow.functions.keys import row_key
 from shopflow.operators import changes as ch
 from shopflow.operators.progress import offset_ledger
+from shopflow.sources.tables import spread_scan
 from shopflow.sinks.files import read_batches, write_batch
 from shopflow.streaming.runner import BATCH_INTERVAL, first_copies, start
 
@@ -117,7 +118,7 @@ class ChangeFanOutJob:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        raw = batch.persist()
+        raw = spread_scan(batch, keep=False).persist()
         try:
             records = first_copies(raw, _path(self.root, "ledger"), batch_id)
             parsed = ch.parse_changes(records).persist()

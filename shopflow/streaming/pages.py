@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from shopflow.operators import page_log as pl
+from shopflow.sources.tables import spread_scan
 from shopflow.sinks.files import read_batches, write_batch
 from shopflow.streaming.runner import BATCH_INTERVAL, first_copies, start
 
@@ -44,7 +45,7 @@ class PageViewsJob:
         self.root = root.rstrip("/")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        raw = batch.persist()
+        raw = spread_scan(batch, keep=False).persist()
         try:
             fresh = first_copies(raw, f"{self.root}/ledger", batch_id)
             partials = hourly_partials(pl.decode_events(fresh))
