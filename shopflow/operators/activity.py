@@ -50,14 +50,17 @@ def unseen_devices(earlier_entries: DataFrame, later_entries: DataFrame) -> Data
     return activity_records(fresh)
 
 
-def daily_totals(activity: DataFrame, entries: DataFrame) -> DataFrame:
-    """Per event day: distinct devices (``dau``) and entry records (``entries``).
+def daily_totals(entries: DataFrame) -> DataFrame:
+    """Per event day: distinct devices (``dau``, the day's activity records) and
+    entry records (``entries``), in one grouped pass.
 
-    ``entries`` must already hold each record once.
+    ``entries`` must already hold each record once. The distinct count is
+    planned as a two-level aggregation (first per (dt, mid), then per day), so a
+    hot device collapses map-side before any shuffle.
     """
-    dau = activity.groupBy("dt").agg(F.count(F.lit(1)).alias("dau"))
-    cnt = entries.groupBy("dt").agg(F.count(F.lit(1)).alias("entries"))
-    return dau.join(cnt, "dt", "inner").select("dt", "dau", "entries")
+    return (entries.groupBy("dt")
+            .agg(F.count_distinct("mid").alias("dau"), F.count(F.lit(1)).alias("entries"))
+            .select("dt", "dau", "entries"))
 
 
 def hourly_new_devices(activity: DataFrame) -> DataFrame:
