@@ -98,12 +98,20 @@ def page_sessions(events: DataFrame, slice_ms: int = 60_000) -> DataFrame:
     latest start before each slice comes from a running max over the small table
     of per-slice starts, and views are ordered only within their slice.
     """
+    # Identical values share mid and ts, hence their slice: de-duplicating on
+    # (mid, slice, value) after one exchange on (mid, slice) needs no shuffle of
+    # its own, and it also removes archived copies of a record, so the input
+    # may hold them. The views feed both the per-slice starts and the session
+    # assignment: they are checkpointed (reliably, in the session's checkpoint
+    # folder) so the log is parsed and shuffled once.
     views = (events.where(F.col("has_page") & F.col("mid").isNotNull())
              .select("mid", "ts", "value", "page_id", "during_time",
                      F.col("is_entry").alias("is_start"))
-             .dropDuplicates(["mid", "value"])
+             .withColumn("slice", F.floor(F.col("ts") / F.lit(slice_ms)))
+             .repartition("mid", "slice")
+             .dropDuplicates(["mid", "slice", "value"])
              .withColumn("k", F.struct("ts", "value"))
-             .withColumn("slice", F.floor(F.col("ts") / F.lit(slice_ms))))
+             .checkpoint())
     starts = views.groupBy("mid", "slice").agg(
         F.max(F.when(F.col("is_start"), F.col("k"))).alias("last_start"))
     earlier = Window.partitionBy("mid").orderBy("slice").rowsBetween(

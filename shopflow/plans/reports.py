@@ -37,7 +37,9 @@ def device_user_components(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def page_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sessions of each device's page views."""
-    return pr.page_sessions(_events(spark, tables_dir))
+    from shopflow.session import work_root
+    work_root(spark)
+    return pr.page_sessions(pl.decode_events(load(spark, tables_dir, "page_log")))
 
 
 def page_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
