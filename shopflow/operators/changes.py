@@ -362,3 +362,18 @@ def publish_layout(rows: DataFrame, partitions: int | None = None) -> DataFrame:
     cols = [F.col("topic"), F.coalesce(spread, F.col("key"))]
     parted = rows.repartition(partitions, *cols) if partitions else rows.repartition(*cols)
     return parted.sortWithinPartitions("topic", "key", "seq")
+
+
+def compacted_topics(records: DataFrame, facts: tuple[str, ...] = FACT_TABLES,
+                     prefix: str = "DWD") -> DataFrame:
+    """What a log-compacted fact topic keeps: per (topic, key) the last routed row
+    in change order (partition, offset, row_pos). Rows without a key cannot be
+    compacted and are left out. One grouped ``max_by`` per key, combined map-side.
+    """
+    rows = fact_rows(distinct_messages(parse_changes(records)), facts, prefix)
+    last = F.max_by(F.struct("payload", "partition", "offset", "row_pos"), seq_col())
+    return (rows.where(F.col("key").isNotNull())
+            .groupBy(F.col("topic_out").alias("topic"), "key").agg(last.alias("last"))
+            .select("topic", "key", F.col("last.payload").alias("value"),
+                    F.col("last.partition").alias("partition"),
+                    F.col("last.offset").alias("offset"), F.col("last.row_pos").alias("row_pos")))

@@ -67,6 +67,11 @@ def route_facts_keyed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ch.route_facts_keyed(_changes(spark, tables_dir))
 
 
+def compacted_fact_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The last routed row per fact topic and primary key, as a compacted topic keeps."""
+    return ch.compacted_topics(_changes(spark, tables_dir))
+
+
 def fact_topic_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Routed rows and records per fact topic and commit day."""
     return ch.fact_topic_counts(_changes(spark, tables_dir))

@@ -76,3 +76,16 @@ def first_copies(records: DataFrame, ledger_root: str, batch_id: int) -> DataFra
     write_batch(recs.select("offset", "topic", "partition", "bucket"), ledger_root, batch_id,
                 ["topic", "partition", "bucket"])
     return recs.drop("bucket")
+
+
+def start_preview(rows: DataFrame, trigger: str = BATCH_INTERVAL, num_rows: int = 20
+                  ) -> StreamingQuery:
+    """Print each micro-batch's first rows and its row count to the console.
+
+    A debugging sink: it keeps no checkpoint of its own and writes nowhere else.
+    """
+    writer = (rows.writeStream.format("console").option("numRows", str(num_rows))
+              .option("truncate", "false"))
+    if trigger == "available_now":
+        return writer.trigger(availableNow=True).start()
+    return writer.trigger(processingTime=trigger).start()

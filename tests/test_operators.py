@@ -217,3 +217,17 @@ def test_household_chain_and_lone_devices(spark):
     assert got["d49"] == ("d10", 40, 39)
     assert got["d99"] == ("d99", 1, 0)
     assert got["a2"] == ("a1", 2, 1)
+
+
+def test_compacted_topics_keep_the_last_row_per_key(spark, odd_dir):
+    keyed = changes.route_facts_keyed(spark, odd_dir).collect()
+    last = {}
+    for r in keyed:
+        if r["key"] is None:
+            continue
+        k = (r["topic"], r["key"])
+        if k not in last or (r["partition"], r["offset"], r["row_pos"]) > last[k][1:]:
+            last[k] = (r["value"], r["partition"], r["offset"], r["row_pos"])
+    got = {(r["topic"], r["key"]): (r["value"], r["partition"], r["offset"], r["row_pos"])
+           for r in changes.compacted_fact_topics(spark, odd_dir).collect()}
+    assert got == last
