@@ -40,11 +40,11 @@ def group_positions(saves: DataFrame, group_id: str) -> DataFrame:
 
 
 def split_at_positions(records: DataFrame, positions: DataFrame) -> DataFrame:
-    """Add ``is_new``: true for records at or after their partition's position,
+    """Add ``unread``: true for records at or after their partition's position,
     and for every record of a partition without one."""
     pos = F.broadcast(positions.select("topic", "partition", "until_offset"))
     return (records.join(pos, ["topic", "partition"], "left")
-            .withColumn("is_new", F.col("offset") >= F.coalesce("until_offset", F.lit(0)))
+            .withColumn("unread", F.col("offset") >= F.coalesce("until_offset", F.lit(0)))
             .drop("until_offset"))
 
 

@@ -110,3 +110,17 @@ SELECT "topic", "partition", "offset", value,
 FROM parsed
 WHERE ts_ok IS NOT TRUE OR (entry AND mid IS NULL)
 """
+
+#: Records that arrived before this time are the earlier ones (the job's default cutoff).
+UNSEEN_CUTOFF = "2025-06-15 00:00:00"
+
+UNSEEN_DEVICES_SQL = "WITH " + PAGE_EVENTS_CTE + """,
+e AS (SELECT dt, mid FROM entries WHERE "timestamp" < TIMESTAMP '""" + UNSEEN_CUTOFF + """'),
+l AS (
+  SELECT * FROM entries n WHERE "timestamp" >= TIMESTAMP '""" + UNSEEN_CUTOFF + """'
+    AND NOT EXISTS (SELECT 1 FROM e WHERE e.dt = n.dt AND e.mid = n.mid)
+)
+SELECT mid, uid, ar, ch, vc, dt, hr, ts FROM (
+  SELECT *, row_number() OVER (PARTITION BY dt, mid ORDER BY ts, "partition", "offset") AS rn
+  FROM l) WHERE rn = 1
+"""

@@ -258,3 +258,33 @@ wide AS (
 SELECT l.*, w.order_status, w.user_id, w.user_level, w.gender, w.province_id, w.province_name
 FROM lines l LEFT JOIN wide w ON w.order_id = l.order_id
 """
+
+PROVINCE_RECONCILE_SQL = "WITH " + CHANGES_CTE + DIMS_CTE + """,
+src AS (
+  SELECT *, CAST(id AS VARCHAR) AS id_text,
+         reverse(lpad(CAST(id AS VARCHAR), CAST(greatest(10, length(CAST(id AS VARCHAR))) AS INT),
+                      '0')) AS src_key
+  FROM base_province
+),
+dp AS (SELECT rowkey, cells FROM dims WHERE dim_table = 'DIM_BASE_PROVINCE'),
+j AS (
+  SELECT s.*, coalesce(s.src_key, d.rowkey) AS rk, d.cells
+  FROM src s FULL JOIN dp d ON s.src_key = d.rowkey
+),
+k AS (
+  SELECT *, list_sort(list_filter([
+    CASE WHEN coalesce(cells['area_code'] = area_code, false) THEN NULL ELSE 'area_code' END,
+    CASE WHEN coalesce(cells['id'] = id_text, false) THEN NULL ELSE 'id' END,
+    CASE WHEN coalesce(cells['iso_3166_2'] = iso_3166_2, false) THEN NULL ELSE 'iso_3166_2' END,
+    CASE WHEN coalesce(cells['iso_code'] = iso_code, false) THEN NULL ELSE 'iso_code' END,
+    CASE WHEN coalesce(cells['name'] = name, false) THEN NULL ELSE 'name' END,
+    CASE WHEN coalesce(cells['region_id'] = region_id, false) THEN NULL ELSE 'region_id' END
+  ], lambda x: x IS NOT NULL)) AS diff
+  FROM j
+)
+SELECT id, rk AS rowkey,
+       CASE WHEN id IS NULL THEN 'extra' WHEN cells IS NULL THEN 'missing'
+            WHEN len(diff) = 0 THEN 'same' ELSE 'differs' END AS status,
+       CASE WHEN id IS NOT NULL AND cells IS NOT NULL THEN diff END AS columns
+FROM k
+"""

@@ -36,8 +36,8 @@ def resume_page_log(spark: SparkSession, tables_dir: str,
     """Page-log records the group has not processed yet, each once."""
     records = load(spark, tables_dir, "page_log")
     positions = pg.group_positions(load(spark, tables_dir, "offset_saves"), group_id)
-    fresh = pg.split_at_positions(records, positions).where(F.col("is_new"))
-    return (topics.distinct_records(fresh.drop("is_new"))
+    fresh = pg.split_at_positions(records, positions).where(F.col("unread"))
+    return (topics.distinct_records(fresh.drop("unread"))
             .select("key", "value", "topic", "partition", "offset", "timestamp"))
 
 
@@ -48,8 +48,8 @@ def resume_daily_active_devices(spark: SparkSession, tables_dir: str,
     records = load(spark, tables_dir, "page_log")
     positions = pg.group_positions(load(spark, tables_dir, "offset_saves"), group_id)
     split = pg.split_at_positions(records, positions)
-    entries = pl.entries_with_copies(split.where(F.col("is_new")).drop("is_new"))
-    seen = pl.entries_with_copies(split.where(~F.col("is_new")).drop("is_new"))
+    entries = pl.entries_with_copies(split.where(F.col("unread")).drop("unread"))
+    seen = pl.entries_with_copies(split.where(~F.col("unread")).drop("unread"))
     return act.unseen_devices(seen, entries)
 
 

@@ -5,6 +5,7 @@ table names, and compare them with the Spark jobs.
 """
 
 from shopflow.plans.activity_sql import PAGE_EVENTS_CTE
+from shopflow.plans.changes_sql import CHANGES_CTE, DIMS_CTE
 
 #: Distinct page-log events with the fields the reports read.
 EVENTS_CTE = PAGE_EVENTS_CTE + r""",
@@ -221,3 +222,54 @@ SELECT date_trunc('hour', make_timestamp(ts * 1000)) AS window_start, page_id,
        count(*) AS views, count(DISTINCT mid) AS devices
 FROM evx WHERE has_page GROUP BY ALL
 """
+
+#: Page-log events and change-log messages in one statement (the page log's
+#: record step is renamed so the two do not clash).
+PAGE_AND_CHANGES_CTE = (PAGE_EVENTS_CTE.replace("rec AS (", "page_rec AS (")
+                        .replace("FROM rec", "FROM page_rec") + "," + CHANGES_CTE)
+
+ACTIVE_BUYERS_DAILY_SQL = "WITH " + PAGE_AND_CHANGES_CTE + """,
+act AS (SELECT DISTINCT dt, uid AS u FROM ev WHERE uid IS NOT NULL),
+pay AS (
+  SELECT DISTINCT strftime(make_timestamp(es * 1000), '%Y-%m-%d') AS dt, elem->>'user_id' AS u
+  FROM el WHERE tbl = 'order_info' AND typ = 'UPDATE' AND elem->>'order_status' = '1002'
+    AND elem->>'user_id' IS NOT NULL AND es IS NOT NULL
+),
+both_sides AS (
+  SELECT coalesce(a.dt, p.dt) AS dt, a.u IS NOT NULL AS is_act, p.u IS NOT NULL AS is_pay
+  FROM act a FULL JOIN pay p ON a.dt = p.dt AND a.u = p.u
+)
+SELECT dt, count(*) FILTER (WHERE is_act) AS active_users,
+       count(*) FILTER (WHERE is_pay) AS paying_users,
+       count(*) FILTER (WHERE is_act AND is_pay) AS paying_active
+FROM both_sides GROUP BY dt
+"""
+
+DAU_BY_PROVINCE_SQL = "WITH " + PAGE_AND_CHANGES_CTE + DIMS_CTE + """
+SELECT a.dt, a.ar, d.cells['name'] AS province_name, count(*) AS devices
+FROM activity a LEFT JOIN dims d ON d.dim_table = 'DIM_BASE_PROVINCE'
+  AND d.rowkey = reverse(lpad(a.ar, CAST(greatest(10, length(a.ar)) AS INT), '0'))
+GROUP BY a.dt, a.ar, d.cells['name']
+"""
+
+RESUME_DAILY_ACTIVE_DEVICES_SQL = "WITH " + PAGE_EVENTS_CTE + "," + POSITIONS_CTE + """,
+g AS (SELECT "topic", "partition", until_offset FROM pos WHERE group_id = 'dau_app_group'),
+se AS (
+  SELECT n.*, n."offset" >= coalesce(g.until_offset, 0) AS unread
+  FROM entries n LEFT JOIN g ON g."topic" = n."topic" AND g."partition" = n."partition"
+),
+l AS (
+  SELECT * FROM se n WHERE unread
+    AND NOT EXISTS (SELECT 1 FROM se e WHERE NOT e.unread AND e.dt = n.dt AND e.mid = n.mid)
+)
+SELECT mid, uid, ar, ch, vc, dt, hr, ts FROM (
+  SELECT *, row_number() OVER (PARTITION BY dt, mid ORDER BY ts, "partition", "offset") AS rn
+  FROM l) WHERE rn = 1
+"""
+
+READ_TOPIC_SQL = """
+SELECT any_value("key") AS "key", any_value(value) AS value, any_value("topic") AS "topic",
+       "partition", "offset", any_value("timestamp") AS "timestamp",
+       CAST(count(*) AS INT) AS copies
+FROM page_log GROUP BY "partition", "offset"
+"""
