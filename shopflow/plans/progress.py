@@ -71,3 +71,22 @@ def message_retries(spark: SparkSession, tables_dir: str) -> DataFrame:
 def late_page_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Page-log events per event day and lateness band."""
     return pg.late_events(pl.distinct_events(load(spark, tables_dir, "page_log")))
+
+
+def resume_and_save(spark: SparkSession, tables_dir: str, out_root: str,
+                    group_id: str = DEFAULT_GROUP) -> DataFrame:
+    """Continue the daily-activity job after a stop, then save the group's positions.
+
+    Progress is seeded from the saved positions; the resumed activity rows are
+    written first (one folder per event day under ``out_root/activity``) and
+    only then is a new save per partition appended to ``out_root/offset_saves``,
+    so a failure between the two repeats the write (it replaces the same
+    folders) instead of skipping rows. Returns the saved positions.
+    """
+    rows = resume_daily_active_devices(spark, tables_dir, group_id)
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("dt").parquet(f"{out_root.rstrip('/')}/activity"))
+    saves = (pg.offset_ledger(load(spark, tables_dir, "page_log"), "ODS_BASE_LOG", group_id)
+             .withColumn("saved_at", F.current_timestamp()))
+    saves.write.mode("append").parquet(f"{out_root.rstrip('/')}/offset_saves")
+    return saves

@@ -231,3 +231,16 @@ def test_compacted_topics_keep_the_last_row_per_key(spark, odd_dir):
     got = {(r["topic"], r["key"]): (r["value"], r["partition"], r["offset"], r["row_pos"])
            for r in changes.compacted_fact_topics(spark, odd_dir).collect()}
     assert got == last
+
+
+def test_resume_writes_rows_then_saves_positions(spark, small_dir, tmp_path):
+    from shopflow.plans import progress
+    out = str(tmp_path / "resume")
+    saved = {(r["partition"], r["until_offset"])
+             for r in progress.resume_and_save(spark, small_dir, out).collect()}
+    written = spark.read.parquet(f"{out}/activity").count()
+    assert written == progress.resume_daily_active_devices(spark, small_dir).count()
+    ends = {(r["partition"], r["until_offset"])
+            for r in progress.offset_ledger(spark, small_dir).collect()}
+    assert saved == ends
+    assert spark.read.parquet(f"{out}/offset_saves").count() == len(ends)
