@@ -39,7 +39,12 @@ def decode_events(records: DataFrame, tz: str = "UTC") -> DataFrame:
     Text fields stay as sent (case and spacing included); numeric fields are whole
     numbers or null. Copies of a record are not removed here.
     """
-    parsed = parse_page_log(records).where(F.col("ts").isNotNull())
+    return events_of(parse_page_log(records), tz)
+
+
+def events_of(parsed: DataFrame, tz: str = "UTC") -> DataFrame:
+    """``decode_events`` over records already parsed by ``parse_page_log``."""
+    parsed = parsed.where(F.col("ts").isNotNull())
     m = F.col("msg")
     return parsed.select(
         "topic", "partition", "offset", "timestamp", "value",
@@ -84,7 +89,11 @@ def page_log_rejects(records: DataFrame) -> DataFrame:
     number. ``no_mid``: a session entry without ``common.mid``. Other records,
     including non-entries without a device, are not rejects.
     """
-    parsed = parse_page_log(records)
+    return rejects_of(parse_page_log(records))
+
+
+def rejects_of(parsed: DataFrame) -> DataFrame:
+    """``page_log_rejects`` over records already parsed by ``parse_page_log``."""
     m = F.col("msg")
     reason = (F.when(~F.col("is_object"), "bad_json")
               .when(F.col("ts").isNull(), "no_ts")
@@ -104,10 +113,12 @@ def session_entries(records: DataFrame, tz: str = "UTC", empty_is_entry: bool =
             .dropDuplicates(["partition", "offset"]))
 
 
-def entries_with_copies(records: DataFrame, tz: str = "UTC") -> DataFrame:
+def entries_with_copies(records: DataFrame, tz: str = "UTC", parsed: bool = False
+                        ) -> DataFrame:
     """Session entries with a device id, archived copies kept (cheaper when copies
-    cannot change the result, as in first-visit selection)."""
-    events = decode_events(records, tz)
+    cannot change the result, as in first-visit selection). With ``parsed`` the
+    input already went through ``parse_page_log``."""
+    events = events_of(records, tz) if parsed else decode_events(records, tz)
     return (events.where(F.col("is_entry") & F.col("mid").isNotNull())
             .select("topic", "partition", "offset", "mid", "uid", "ar", "ch", "vc", "is_new",
                     "dt", "hr", "ts"))

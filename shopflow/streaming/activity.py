@@ -55,10 +55,12 @@ class DailyActivityJob:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        records = spread_scan(batch, keep=False).persist()
+        # Each message is parsed once per batch; rejects and entries share it.
+        records = pl.parse_page_log(spread_scan(batch, keep=False)).persist()
         try:
-            write_batch(pl.page_log_rejects(records), self.rejects_root, batch_id)
-            firsts = activity_records(pl.entries_with_copies(records, self.tz)).persist()
+            write_batch(pl.rejects_of(records), self.rejects_root, batch_id)
+            firsts = activity_records(
+                pl.entries_with_copies(records, self.tz, parsed=True)).persist()
             # Event days of one batch are few (its lateness spread): listing them
             # lets the read of earlier batches prune to those day folders.
             days = [r["dt"] for r in firsts.select("dt").distinct().collect()]
