@@ -49,6 +49,10 @@ class DailyActivityJob:
     def activity_root(self) -> str:
         return f"{self.root}/activity"
 
+    @property
+    def counts_root(self) -> str:
+        return f"{self.root}/entry_counts"
+
     @property
     def rejects_root(self) -> str:
         return f"{self.root}/rejects"
@@ -59,8 +63,13 @@ class DailyActivityJob:
         records = pl.parse_page_log(spread_scan(batch, keep=False)).persist()
         try:
             write_batch(pl.rejects_of(records), self.rejects_root, batch_id)
-            firsts = activity_records(
-                pl.entries_with_copies(records, self.tz, parsed=True)).persist()
+            entries = pl.entries_with_copies(records, self.tz, parsed=True)
+            # Entries per event day before de-duplication (archived copies
+            # within the batch once), a small table per batch.
+            counts = (entries.dropDuplicates(["topic", "partition", "offset"])
+                      .groupBy("dt").agg(F.count(F.lit(1)).alias("entries")))
+            write_batch(counts, self.counts_root, batch_id)
+            firsts = activity_records(entries).persist()
             # Event days of one batch are few (its lateness spread): listing them
             # lets the read of earlier batches prune to those day folders.
             days = [r["dt"] for r in firsts.select("dt").distinct().collect()]
@@ -96,15 +105,24 @@ def read_stream_rejects(spark: SparkSession, root: str) -> DataFrame:
     return read_batches(spark, f"{root.rstrip('/')}/rejects", REJECT_SCHEMA)
 
 
+ENTRY_COUNT_SCHEMA = T.StructType([T.StructField("dt", T.StringType()),
+                                   T.StructField("entries", T.LongType())])
+
+
 def write_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Activity rows each micro-batch wrote, per batch and event day.
+    """Per micro-batch and event day: session entries the batch read (before
+    de-duplication) and activity rows it wrote.
 
-    Batch and day are folder names, so the count reads no data columns; it can
-    run while the stream is running.
+    Batch and day of the activity rows are folder names, so that count reads no
+    data columns; it can run while the stream is running.
     """
-    rows = read_batches(spark, f"{root.rstrip('/')}/activity", _BATCH_ACTIVITY_SCHEMA)
-    return (rows.groupBy("batch_id", "dt").agg(F.count(F.lit(1)).alias("records"))
-            .select("batch_id", "dt", "records"))
+    base = root.rstrip("/")
+    written = (read_batches(spark, f"{base}/activity", _BATCH_ACTIVITY_SCHEMA)
+               .groupBy("batch_id", "dt").agg(F.count(F.lit(1)).alias("records")))
+    read = read_batches(spark, f"{base}/entry_counts", ENTRY_COUNT_SCHEMA)
+    return (read.join(written, ["batch_id", "dt"], "full")
+            .select("batch_id", "dt", F.coalesce("records", F.lit(0)).alias("records"),
+                    F.coalesce("entries", F.lit(0)).alias("entries")))
 
 
 #: Events more than this far ahead of their arrival are treated as bad clocks:

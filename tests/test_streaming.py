@@ -121,3 +121,13 @@ def test_day_folders_are_idempotent_under_overlapping_writes(spark, folder):
     assert spark_rows(got) == spark_rows(want)
     days = {d[3:] for d in os.listdir(root) if d.startswith("dt=")}
     assert days == {r["dt"] for r in want.select("dt").distinct().collect()}
+
+
+def test_write_counts_add_up_to_the_batch_jobs(spark, small_dir):
+    records = load(spark, small_dir, "page_log")
+    root = replay(spark, records, lambda s, r: sa.start_daily_activity(s, r, "available_now"))
+    counts = sa.write_counts(spark, root)
+    total_written = counts.agg(F.sum("records")).first()[0]
+    assert total_written == activity.daily_active_devices(spark, small_dir).count()
+    total_entries = counts.agg(F.sum("entries")).first()[0]
+    assert total_entries == activity.session_entries(spark, small_dir).count()
