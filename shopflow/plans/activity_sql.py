@@ -40,6 +40,25 @@ DAILY_ACTIVE_DEVICES_SQL = "WITH " + PAGE_EVENTS_CTE + """
 SELECT mid, uid, ar, ch, vc, dt, hr, ts FROM activity
 """
 
+def _whole_number(path: str) -> str:
+    """A JSON field that is a whole number, bare or quoted, as BIGINT; else NULL."""
+    text = f"trim(value->{path})"
+    return (f"CASE WHEN regexp_full_match({text}, '[+-]?[0-9]+') "
+            f"THEN TRY_CAST({text} AS BIGINT) END")
+
+
+DECODE_PAGE_LOG_SQL = "WITH " + PAGE_EVENTS_CTE + f"""
+SELECT DISTINCT "partition", "offset", mid, uid, ar, ch, vc, is_new, page_id, last_page_id,
+       item, item_type,
+       {_whole_number("'page'->>'during_time'")} AS during_time,
+       {_whole_number("'err'->>'error_code'")} AS error_code,
+       {_whole_number("'start'->>'loading_time'")} AS loading_time,
+       coalesce(has_page, false) AS has_page,
+       coalesce(json_type(value->'start') = 'OBJECT', false) AS has_start,
+       ts, make_timestamp(ts * 1000) AS event_time
+FROM ev
+"""
+
 ENTRY_COUNTS_SQL = "WITH " + PAGE_EVENTS_CTE + """
 SELECT dt, hr, count(*) AS entries, count(DISTINCT mid) AS devices FROM entries GROUP BY dt, hr
 """

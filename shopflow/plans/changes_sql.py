@@ -143,6 +143,17 @@ SELECT topic_out AS topic, strftime(make_timestamp(es * 1000), '%Y-%m-%d') AS dt
 FROM facts GROUP BY ALL
 """
 
+#: Routed fact rows with their message key and per-key change order. ``value``
+#: is the data element as sent, null fields included: a message value is compared
+#: as parsed JSON without its null fields, so this is not a byte-exact statement.
+ROUTE_FACTS_KEYED_SQL = "WITH " + FACT_ROWS_CTE + """
+SELECT topic_out AS topic, json_extract_string(elem, '$."' || pk || '"') AS key,
+       CAST(elem AS VARCHAR) AS value, "partition", "offset", CAST(row_pos AS INT) AS row_pos,
+       row_number() OVER (PARTITION BY topic_out, json_extract_string(elem, '$."' || pk || '"')
+                          ORDER BY "partition", "offset", row_pos) AS seq
+FROM facts
+"""
+
 SCHEMA_CHANGES_SQL = "WITH " + CHANGES_CTE + """
 SELECT "partition", "offset", tbl AS "table", typ AS "type", sql_text AS sql, es
 FROM m WHERE lower(is_ddl) = 'true'

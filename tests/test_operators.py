@@ -244,3 +244,20 @@ def test_resume_writes_rows_then_saves_positions(spark, small_dir, tmp_path):
             for r in progress.offset_ledger(spark, small_dir).collect()}
     assert saved == ends
     assert spark.read.parquet(f"{out}/offset_saves").count() == len(ends)
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_keyed_fact_rows_match_sql(spark, small_dir, odd_dir, which):
+    from shopflow.plans.changes_sql import ROUTE_FACTS_KEYED_SQL
+    path = small_dir if which == "small" else odd_dir
+
+    def row(topic, key, value, partition, offset, row_pos, seq, drop_nulls=False):
+        doc = json.loads(value)
+        if drop_nulls:
+            doc = {k: v for k, v in doc.items() if v is not None}
+        return (topic, key, json.dumps(doc, sort_keys=True), partition, offset, row_pos, seq)
+
+    got = sorted(row(*r) for r in changes.route_facts_keyed(spark, path).collect())
+    want = sorted(row(*r, drop_nulls=True)
+                  for r in duck(path).execute(ROUTE_FACTS_KEYED_SQL).fetchall())
+    assert got == want
