@@ -261,3 +261,36 @@ def test_keyed_fact_rows_match_sql(spark, small_dir, odd_dir, which):
     want = sorted(row(*r, drop_nulls=True)
                   for r in duck(path).execute(ROUTE_FACTS_KEYED_SQL).fetchall())
     assert got == want
+
+
+def _brute_highlight(name: str, q_tokens: set[str]) -> str | None:
+    """Python form of the search rule: tag every token run of ``name`` whose lower
+    case is a query token; None when no run matches."""
+    import regex
+    out, last, hit = [], 0, False
+    for m in regex.finditer(r"\p{Han}|[\p{L}\p{N}--\p{Han}]+", name, flags=regex.V1):
+        if m.group().lower() in q_tokens:
+            out += [name[last:m.start()], "<span>", m.group(), "</span>"]
+            last, hit = m.end(), True
+    return "".join(out + [name[last:]]) if hit else None
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_highlight_hits_and_search_page_match_brute_force(spark, small_dir, odd_dir, which):
+    path = small_dir if which == "small" else odd_dir
+    q = {"operation", "red", "sea"}
+    current = search.read_documents(spark, path).select("doc_id", "name", "douban_score").collect()
+    want = {}
+    for r in current:
+        if r["name"] is not None:
+            h = _brute_highlight(r["name"], q)
+            if h is not None:
+                want[r["doc_id"]] = (r["name"], r["douban_score"], h)
+    got = {r["doc_id"]: r["highlight"] for r in search.highlight_hits(spark, path).collect()}
+    assert got == {d: v[2] for d, v in want.items()}
+    ranked = sorted(want.items(), key=lambda kv: (kv[1][1] is None, -(kv[1][1] or 0), kv[0]))
+    page = [(i + 1, d, v[0], v[1], v[2]) for i, (d, v) in enumerate(ranked)][0:2]
+    got_page = [tuple(r) for r in search.search_documents(spark, path)
+                .select("rank", "doc_id", "name", "douban_score", "highlight").orderBy("rank")
+                .collect()]
+    assert got_page == page
