@@ -36,6 +36,23 @@ def dimension_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
             .dropDuplicates(["partition", "offset", "row_pos", "column"]))
 
 
+def dimension_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The compacted cell log: per (dim_table, rowkey, column) the last written
+    value and the change position (partition, offset, row_pos) that wrote it.
+
+    This is the form dimension streams publish as snapshots: merging it with the
+    cells written after it gives the same table as merging the whole log. One
+    grouped ``max_by`` per cell, combined map-side, so a row changed very often
+    never lands whole in one task.
+    """
+    rows = ch.applicable_dimension_rows(ch.parse_changes(_changes(spark, tables_dir)))
+    snap = ch.latest_cells(ch.dimension_cells(rows))
+    return snap.select("dim_table", "rowkey", "column", "value",
+                       F.col("seq.partition").alias("partition"),
+                       F.col("seq.offset").alias("offset"),
+                       F.col("seq.row_pos").alias("row_pos"))
+
+
 def sync_dimensions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current dimension rows, merged cell by cell."""
     return ch.sync_dimensions(_changes(spark, tables_dir))

@@ -68,6 +68,17 @@ SELECT dim_table, rowkey, col AS "column", val AS value, "partition", "offset",
 FROM written
 """
 
+DIMENSION_SNAPSHOT_SQL = "WITH " + CHANGES_CTE + """,
+last AS (
+  SELECT dim_table, rowkey, col,
+         arg_max((val, "partition", "offset", row_pos), ("partition", "offset", row_pos)) AS w
+  FROM written GROUP BY dim_table, rowkey, col
+)
+SELECT dim_table, rowkey, col AS "column", w[1] AS value, w[2] AS "partition",
+       w[3] AS "offset", CAST(w[4] AS INT) AS row_pos
+FROM last
+"""
+
 SYNC_DIMENSIONS_SQL = "WITH " + CHANGES_CTE + """,
 last AS (
   SELECT dim_table, rowkey, col, arg_max(val, ("partition", "offset", row_pos)) AS val

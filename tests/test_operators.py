@@ -294,3 +294,13 @@ def test_highlight_hits_and_search_page_match_brute_force(spark, small_dir, odd_
                 .select("rank", "doc_id", "name", "douban_score", "highlight").orderBy("rank")
                 .collect()]
     assert got_page == page
+
+
+def test_dimension_snapshot_folds_into_the_merged_dimensions(spark, odd_dir):
+    snap = changes.dimension_snapshot(spark, odd_dir).collect()
+    folded = defaultdict(dict)
+    for r in snap:
+        folded[(r["dim_table"], r["rowkey"])][r["column"]] = r["value"]
+    merged = {(r["dim_table"], r["rowkey"]): dict(r["cells"])
+              for r in changes.sync_dimensions(spark, odd_dir).collect()}
+    assert dict(folded) == merged
