@@ -125,6 +125,57 @@ def write_counts(spark: SparkSession, root: str) -> DataFrame:
                     F.coalesce("entries", F.lit(0)).alias("entries")))
 
 
+#: First-seen rows: the activity columns of a device's first entry ever.
+FIRST_SEEN_SCHEMA = ACTIVITY_SCHEMA
+
+
+class FirstSeenJob:
+    """``foreachBatch`` function emitting each device once, from the first
+    micro-batch that carries a session entry of it: ``devices/batch_id=N``.
+
+    Within a batch the device's entry with the smallest (ts, partition, offset)
+    is kept, chosen by a grouped ``min`` that combines map-side, so a hot device
+    collapses before the shuffle. Devices emitted by earlier batches (only
+    ``batch_id < N``, so a replayed batch gives the same answer) are removed by
+    an anti join on ``mid``; that side holds one short row per device ever seen,
+    and the join shuffles both sides on ``mid`` unless adaptive execution
+    measures the batch side small enough to broadcast.
+    """
+
+    def __init__(self, root: str, tz: str = "UTC"):
+        self.root = root.rstrip("/")
+        self.tz = tz
+
+    @property
+    def devices_root(self) -> str:
+        return f"{self.root}/devices"
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        entries = pl.entries_with_copies(spread_scan(batch, keep=False), self.tz)
+        fields = ["ts", "partition", "offset", "uid", "ar", "ch", "vc", "dt", "hr"]
+        best = F.min(F.struct(*[F.col(c) for c in fields])).alias("first")
+        firsts = (entries.groupBy("mid").agg(best)
+                  .select("mid", *[F.col("first")[c].alias(c) for c in fields])
+                  .select(*ACTIVITY_COLUMNS))
+        seen = read_batches(spark, self.devices_root, FIRST_SEEN_SCHEMA,
+                            before=batch_id).select("mid")
+        write_batch(firsts.join(seen, "mid", "left_anti"), self.devices_root, batch_id)
+
+
+def start_first_seen(records: DataFrame, root: str, trigger: str = BATCH_INTERVAL,
+                     tz: str = "UTC") -> StreamingQuery:
+    """Run the first-seen device job on a stream of topic records; its checkpoint
+    is ``root/_checkpoint``."""
+    writer = records.writeStream.foreachBatch(FirstSeenJob(root, tz))
+    return start(writer, f"{root.rstrip('/')}/_checkpoint", trigger, None)
+
+
+def read_first_seen(spark: SparkSession, root: str) -> DataFrame:
+    """Devices the first-seen stream emitted so far, with the batch that saw them."""
+    return read_batches(spark, f"{root.rstrip('/')}/devices", FIRST_SEEN_SCHEMA)
+
+
 #: Events more than this far ahead of their arrival are treated as bad clocks:
 #: one of them would otherwise push the watermark past every real day.
 MAX_CLOCK_AHEAD = "1 day"

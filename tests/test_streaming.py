@@ -7,8 +7,10 @@ and runs it again from the same checkpoint.
 
 from __future__ import annotations
 
+import glob
 import os
 import tempfile
+from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
@@ -131,3 +133,31 @@ def test_write_counts_add_up_to_the_batch_jobs(spark, small_dir):
     assert total_written == activity.daily_active_devices(spark, small_dir).count()
     total_entries = counts.agg(F.sum("entries")).first()[0]
     assert total_entries == activity.session_entries(spark, small_dir).count()
+
+
+def test_first_seen_devices_once_from_their_first_batch(spark, folder):
+    records = load(spark, folder, "page_log")
+    root = replay(spark, records, lambda s, r: sa.start_first_seen(s, r, "available_now"))
+    # One source file per micro-batch, read in the order written.
+    files = sorted(glob.glob(os.path.join(root, "source", "*.parquet")), key=os.path.getmtime)
+    batch_of = {os.path.basename(f): i for i, f in enumerate(files)}
+    placed = (spark.read.parquet(os.path.join(root, "source"))
+              .withColumn("file", F.input_file_name())
+              .select("topic", "partition", "offset", "file").distinct().collect())
+    batches = defaultdict(set)
+    for r in placed:
+        batches[(r["topic"], r["partition"], r["offset"])].add(
+            batch_of[r["file"].rsplit("/", 1)[-1]])
+    entries = pl.entries_with_copies(records).dropDuplicates(["topic", "partition", "offset"])
+    want = {}
+    for e in entries.collect():
+        for b in batches[(e["topic"], e["partition"], e["offset"])]:
+            cand = (b, e["ts"], e["partition"], e["offset"],
+                    (e["uid"], e["ar"], e["ch"], e["vc"], e["dt"], e["hr"]))
+            if e["mid"] not in want or cand < want[e["mid"]]:
+                want[e["mid"]] = cand
+    got = sa.read_first_seen(spark, root).collect()
+    assert len(got) == len({r["mid"] for r in got})
+    assert {r["mid"]: (r["batch_id"], r["ts"], (r["uid"], r["ar"], r["ch"], r["vc"], r["dt"],
+                                                r["hr"])) for r in got} == \
+        {m: (c[0], c[1], c[4]) for m, c in want.items()}
