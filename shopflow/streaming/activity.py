@@ -127,6 +127,7 @@ def write_counts(spark: SparkSession, root: str) -> DataFrame:
 
 #: First-seen rows: the activity columns of a device's first entry ever.
 FIRST_SEEN_SCHEMA = ACTIVITY_SCHEMA
+_SEEN_SCHEMA = T.StructType([T.StructField("mid", T.StringType())])
 
 
 class FirstSeenJob:
@@ -135,21 +136,38 @@ class FirstSeenJob:
 
     Within a batch the device's entry with the smallest (ts, partition, offset)
     is kept, chosen by a grouped ``min`` that combines map-side, so a hot device
-    collapses before the shuffle. Devices emitted by earlier batches (only
-    ``batch_id < N``, so a replayed batch gives the same answer) are removed by
-    an anti join on ``mid``; that side holds one short row per device ever seen,
-    and the join shuffles both sides on ``mid`` unless adaptive execution
-    measures the batch side small enough to broadcast.
+    collapses before the shuffle. Devices emitted by earlier batches are removed
+    by an anti join on ``mid``. That seen set is the newest snapshot written
+    before batch N (``seen/batch_id=S``, the distinct devices of batches up to S,
+    written every ``snapshot_every`` batches) plus the device folders of batches
+    S < b < N, so a batch reads a bounded number of folders however old the
+    stream is, and a replayed batch reads exactly what it read the first time
+    (never the folders it rewrites).
     """
 
-    def __init__(self, root: str, tz: str = "UTC"):
+    def __init__(self, root: str, tz: str = "UTC", snapshot_every: int = 10):
         self.root = root.rstrip("/")
         self.tz = tz
+        self.snapshot_every = snapshot_every
 
     @property
     def devices_root(self) -> str:
         return f"{self.root}/devices"
 
+    @property
+    def seen_root(self) -> str:
+        return f"{self.root}/seen"
+
+    def seen_devices(self, spark: SparkSession, upto: int) -> DataFrame:
+        """Distinct devices emitted by batches ``< upto`` (``mid`` only)."""
+        snaps = read_batches(spark, self.seen_root, _SEEN_SCHEMA, before=upto)
+        last = snaps.agg(F.max("batch_id")).first()[0]
+        devices = read_batches(spark, self.devices_root, FIRST_SEEN_SCHEMA, before=upto)
+        if last is None:
+            return devices.select("mid")
+        return (devices.where(F.col("batch_id") > last).select("mid")
+                .unionByName(snaps.where(F.col("batch_id") == last).select("mid")))
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         entries = pl.entries_with_copies(spread_scan(batch, keep=False), self.tz)
@@ -158,16 +176,18 @@ class FirstSeenJob:
         firsts = (entries.groupBy("mid").agg(best)
                   .select("mid", *[F.col("first")[c].alias(c) for c in fields])
                   .select(*ACTIVITY_COLUMNS))
-        seen = read_batches(spark, self.devices_root, FIRST_SEEN_SCHEMA,
-                            before=batch_id).select("mid")
+        seen = self.seen_devices(spark, batch_id)
         write_batch(firsts.join(seen, "mid", "left_anti"), self.devices_root, batch_id)
+        if batch_id % self.snapshot_every == 0:
+            snap = self.seen_devices(spark, batch_id + 1).distinct()
+            write_batch(snap, self.seen_root, batch_id)
 
 
 def start_first_seen(records: DataFrame, root: str, trigger: str = BATCH_INTERVAL,
-                     tz: str = "UTC") -> StreamingQuery:
+                     tz: str = "UTC", snapshot_every: int = 10) -> StreamingQuery:
     """Run the first-seen device job on a stream of topic records; its checkpoint
     is ``root/_checkpoint``."""
-    writer = records.writeStream.foreachBatch(FirstSeenJob(root, tz))
+    writer = records.writeStream.foreachBatch(FirstSeenJob(root, tz, snapshot_every))
     return start(writer, f"{root.rstrip('/')}/_checkpoint", trigger, None)
 
 

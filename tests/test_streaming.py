@@ -137,7 +137,8 @@ def test_write_counts_add_up_to_the_batch_jobs(spark, small_dir):
 
 def test_first_seen_devices_once_from_their_first_batch(spark, folder):
     records = load(spark, folder, "page_log")
-    root = replay(spark, records, lambda s, r: sa.start_first_seen(s, r, "available_now"))
+    root = replay(spark, records,
+                  lambda s, r: sa.start_first_seen(s, r, "available_now", snapshot_every=2))
     # One source file per micro-batch, read in the order written.
     files = sorted(glob.glob(os.path.join(root, "source", "*.parquet")), key=os.path.getmtime)
     batch_of = {os.path.basename(f): i for i, f in enumerate(files)}
