@@ -33,7 +33,8 @@ def bound(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 ARROW_TYPES = {"long": pa.int64(), "int": pa.int32(), "double": pa.float64(),
-               "string": pa.string(), "array<int>": pa.list_(pa.int32())}
+               "string": pa.string(), "array<int>": pa.list_(pa.int32()), "array<double>": pa.list_(pa.float64()),
+               "array<long>": pa.list_(pa.int64())}
 
 
 def from_texts(docs: DataFrame, compute: Callable[[list[str | None]], list[tuple]],

@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopflow.llm.common import in_fold, read_table
+from shopflow.llm.jaccard import near_duplicate_classes
+from shopflow.llm.mixing import DOMAINS, mix_documents
 from shopflow.llm.neighbours import nearest_neighbours
+from shopflow.llm.pieces import encode_pieces
 from shopflow.llm.pii import find_personal_data
 from shopflow.llm.quality import judge_quality
 from shopflow.llm.toxicity import learn_lexicon, score_toxicity
@@ -47,3 +50,25 @@ def page_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     index = write_archives(read_table(spark, tables_dir, "pages"), folder)
     return read_archives(index, folder, with_payload=False).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
+
+
+def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document as SentencePiece ids, with a tenth of the merges passed over."""
+    return encode_pieces(read_table(spark, tables_dir, "documents"), dropout=0.1, seed=1)
+
+
+#: Shares of tokens by domain that document_rates aims at.
+TARGETS = {"good": 0.9, "poor": 0.08, "toxic": 0.02}
+
+
+def document_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often to use each document so that good, poor and toxic text meet their shares."""
+    mixed = mix_documents(read_table(spark, tables_dir, "documents"),
+                          read_table(spark, tables_dir, "labels"), TARGETS)
+    return mixed.select("doc_id", "n_tokens", *[F.get("posterior", F.lit(i)).alias(f"p_{name}")
+                                                for i, name in enumerate(DOMAINS)], "rate", "copies")
+
+
+def document_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Near-duplicate class of every document: nine tenths of the three-word shingles in common."""
+    return near_duplicate_classes(read_table(spark, tables_dir, "documents"), width=3, threshold=90)
