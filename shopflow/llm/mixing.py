@@ -19,31 +19,38 @@ from shopflow.llm.common import from_texts, hashes, settled, words_of
 
 #: Domains that the labels tell apart.
 DOMAINS = ("good", "poor", "toxic")
-#: Buckets of hashed word features.
-BUCKETS = 1 << 16
+#: Buckets of hashed features, and how many of them the classifier uses.
+BUCKETS, USED = 1 << 18, 2_000
+CAPITALS = [bytes([c]) for c in range(ord("A"), ord("Z") + 1)]
+NOT_LETTERS = bytes(c for c in range(256) if not chr(c).isalpha() or c > 127)
 
 
 def features(text: str | None) -> np.ndarray:
-    """Buckets of the distinct words of a text and of their last two characters."""
-    words = set(words_of(text))
-    ends = {b"\\x00" + w[-2:] for w in words}
-    return (hashes([*words, *ends]) % np.uint64(BUCKETS)).astype(np.int64)
+    """Buckets of a text's distinct words, of their last two characters, and of how much of it
+    is capitals, and repeated words, in tenths."""
+    words = words_of(text)
+    distinct = set(words)
+    ends = {b"\0" + w[-2:] for w in distinct}
+    letters = (text or "").encode("utf-8", "replace").translate(None, NOT_LETTERS)
+    capitals = sum(map(letters.count, CAPITALS)) * 10 // max(1, len(letters))
+    repeats = (len(words) - len(distinct)) * 10 // max(1, len(words))
+    found = hashes([*distinct, *ends, b"\0capitals%d" % capitals, b"\0repeats%d" % repeats])
+    return np.unique((found % np.uint64(BUCKETS)).astype(np.int64))
 
 
 @dataclass
 class DomainModel:
-    """Softmax weights of hashed words for each domain."""
+    """Softmax weights of hashed features for each domain."""
     weights: np.ndarray
     offsets: np.ndarray
 
     def posteriors(self, text: str | None) -> np.ndarray:
-        at = features(text)
-        logits = self.offsets + self.weights[at].sum(0) / max(1.0, len(at)) ** 0.5
+        logits = self.offsets + self.weights[features(text)].sum(0)
         odds = np.exp(logits - logits.max())
         return odds / odds.sum()
 
 
-def train_domains(docs: DataFrame, labels: DataFrame, most: int = 8_000, passes: int = 12) -> DomainModel:
+def train_domains(docs: DataFrame, labels: DataFrame, most: int = 8_000, passes: int = 8) -> DomainModel:
     """Train on at most ``most`` labelled documents, chosen by a hash of their id.
 
     ``labels`` has doc_id, quality and toxic (1: yes). Where rows for one document differ, it
@@ -60,19 +67,25 @@ def train_domains(docs: DataFrame, labels: DataFrame, most: int = 8_000, passes:
     model = DomainModel(np.zeros((BUCKETS, len(DOMAINS)), np.float32), np.zeros(len(DOMAINS)))
     if not len(rows):
         return model
-    squares = np.full_like(model.weights, 0.1)
-    rng, wanted = np.random.default_rng(0), rows["domain"].to_numpy()
+    wanted = rows["domain"].to_numpy()
+    share = (np.bincount(wanted, minlength=len(DOMAINS)) + 1) / (len(wanted) + len(DOMAINS))
+    model.offsets = np.log(share)
+    # Use the features whose counts by domain are farthest from what chance gives (chi-squared).
     buckets = [np.asarray(b, np.int64) for b in rows["buckets"]]
-    model.offsets = np.log((np.bincount(wanted, minlength=len(DOMAINS)) + 1) / (len(wanted) + len(DOMAINS)))
+    seen = np.bincount(np.concatenate(buckets) * len(DOMAINS) + np.repeat(wanted, list(map(len, buckets))),
+                       minlength=BUCKETS * len(DOMAINS)).reshape(BUCKETS, -1)
+    chance = seen.sum(1, keepdims=True) * share
+    told = ((seen - chance) ** 2 / (chance + 1)).max(1)
+    used = np.zeros(BUCKETS, bool)
+    used[np.argsort(-told, kind="stable")[:USED]] = True
+    buckets = [b[used[b]] for b in buckets]
+    squares, rng = np.full_like(model.weights, 1.0), np.random.default_rng(0)
     for _ in range(passes):
         for i in rng.permutation(len(rows)):
-            at = np.unique(buckets[i])
-            if not len(at):
-                continue
-            scale = len(buckets[i]) ** -0.5
-            logits = model.offsets + model.weights[at].sum(0) * scale
+            at = buckets[i]
+            logits = model.offsets + model.weights[at].sum(0)
             odds = np.exp(logits - logits.max())
-            slope = (odds / odds.sum() - (np.arange(len(DOMAINS)) == wanted[i])) * scale
+            slope = odds / odds.sum() - (np.arange(len(DOMAINS)) == wanted[i])
             squares[at] += slope ** 2
             model.weights[at] -= 0.3 * slope / np.sqrt(squares[at])
     return model

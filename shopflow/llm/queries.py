@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shopflow.llm.common import in_fold, read_table
 from shopflow.llm.jaccard import near_duplicate_classes
+from shopflow.llm.language_model import score_texts
 from shopflow.llm.mixing import DOMAINS, mix_documents
 from shopflow.llm.neighbours import nearest_neighbours
 from shopflow.llm.pieces import encode_pieces
@@ -72,3 +73,8 @@ def document_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate class of every document: nine tenths of the three-word shingles in common."""
     return near_duplicate_classes(read_table(spark, tables_dir, "documents"), width=3, threshold=90)
+
+
+def document_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Likelihood of every document under a model of nine tenths of them."""
+    return score_texts(read_table(spark, tables_dir, "documents"), folds=10)
