@@ -84,7 +84,9 @@ def segment_keys(items: np.ndarray, threshold: int) -> np.ndarray:
 
 def set_key(items: np.ndarray) -> int | None:
     """A 64-bit key that equal sets share; None for an empty set."""
-    return int(mixed(np.add.reduce(mixed(items)) ^ np.uint64(len(items))).view(np.int64)) if len(items) else None
+    if not len(items):
+        return None
+    return int(mixed(np.add.reduce(mixed(items), keepdims=True) ^ np.uint64(len(items))).view(np.int64)[0])
 
 
 def linked_roots(sets: list[np.ndarray], threshold: int) -> np.ndarray:
@@ -217,3 +219,12 @@ def near_duplicate_classes(docs: DataFrame, width: int = 3, threshold: int = 90)
     first = placed.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("component_id"))
     return placed.join(first, "root", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+
+
+def one_of_each_class(docs: DataFrame, width: int = 5, threshold: int = 80) -> DataFrame:
+    """``docs`` with one document of each near-duplicate class. Texts without words have no
+    duplicates; of rows that repeat both doc_id and text, one stays. Other columns stay."""
+    keyed = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+    classes = near_duplicate_classes(keyed.select(F.col("_row").alias("doc_id"), "text"), width, threshold)
+    first = classes.where("doc_id = component_id").select(F.col("doc_id").alias("_row"))
+    return keyed.join(first, "_row", "left_semi").dropDuplicates(["_row"]).select(*docs.columns)

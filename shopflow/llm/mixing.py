@@ -106,7 +106,8 @@ def fit_rates(docs: DataFrame, targets: dict[str, float], least_rate: float = 0.
 
     ``targets`` gives each domain's share of the tokens; they are scaled to add up to 1.
     ``budget`` is the wanted number of tokens as a multiple of the corpus. By default it is 1,
-    or, where ``least_rate`` rules that out, the least at which no domain need shrink.
+    or, where ``least_rate`` rules that out, the least at which no domain need shrink. Steps
+    end when the targets are met, or when rates settle because no rates meet them better.
     """
     share = np.array([targets.get(d, 0.0) for d in DOMAINS], float)
     share /= share.sum()
@@ -133,7 +134,9 @@ def fit_rates(docs: DataFrame, targets: dict[str, float], least_rate: float = 0.
         steps.append(scale @ error)
         rated = docs.select("n_tokens", "posterior", rate_of(F.col("posterior"), steps, least_rate).alias("rate"))
         sums = rated.agg(*[F.sum(F.col("n_tokens") * F.col("rate") * part(d)).alias(f"t{d}") for d in size]).head()
-        now = np.array([sums[f"t{d}"] for d in size]) / total
+        last, now = now, np.array([sums[f"t{d}"] for d in size]) / total
+        if np.abs(now - last).max() < tolerance * budget:
+            break
     return docs.withColumn("rate", rate_of(F.col("posterior"), steps, least_rate))
 
 
@@ -155,3 +158,11 @@ def mix_documents(docs: DataFrame, labels: DataFrame, targets: dict[str, float],
     rated = fit_rates(made, targets, least_rate)
     chance = (F.xxhash64(F.lit(seed), "doc_id") / float(1 << 64)) + 0.5
     return rated.withColumn("copies", F.floor(F.col("rate") + chance).cast("int"))
+
+
+def repeat_by_copies(docs: DataFrame, labels: DataFrame, targets: dict[str, float],
+                     least_rate: float = 1.0, seed: int = 0) -> DataFrame:
+    """``docs`` with each row as often as its mixing rate says, all columns as they are. By
+    default no document is left out."""
+    mixed = mix_documents(docs, labels, targets, least_rate, seed, keep=docs.columns)
+    return mixed.where("copies > 0").withColumn("_copy", F.explode(F.sequence(F.lit(1), "copies"))).select(*docs.columns)

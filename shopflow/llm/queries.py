@@ -13,6 +13,7 @@ from shopflow.llm.neighbours import nearest_neighbours
 from shopflow.llm.pieces import encode_pieces
 from shopflow.llm.pii import find_personal_data
 from shopflow.llm.quality import judge_quality
+from shopflow.llm.repeats import remove_repeats
 from shopflow.llm.toxicity import learn_lexicon, score_toxicity
 from shopflow.llm.warc import read_archives, write_archives
 from shopflow.session import new_run_dir
@@ -78,3 +79,8 @@ def document_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Likelihood of every document under a model of nine tenths of them."""
     return score_texts(read_table(spark, tables_dir, "documents"), folds=10)
+
+
+def document_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without passages of 50 bytes that an earlier one holds."""
+    return remove_repeats(read_table(spark, tables_dir, "documents"), length=50)
