@@ -20,11 +20,22 @@ def read_table(spark, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+#: Spark's setting for removing the shuffle files of a query as soon as the query ends.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def settled(df: DataFrame) -> DataFrame:
     """Write ``df`` to the shared checkpoint folder and go on from those files, so that
-    it is computed once and a lost executor costs no recomputation."""
-    work_root(df.sparkSession)
-    return df.checkpoint()
+    it is computed once and a lost executor costs no recomputation. Nothing reads the
+    shuffle files of the steps before any more, so they go at once."""
+    spark = df.sparkSession
+    work_root(spark)
+    before = spark.conf.get(SHUFFLE_CLEANUP, "false")
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        return df.select("*").checkpoint()
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
 
 
 def bound(value: Column, use: Callable[[Column], Column]) -> Column:
