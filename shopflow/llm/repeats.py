@@ -5,11 +5,10 @@ least of the passage's grams. Equal passages choose equal anchors, so only texts
 anchor that several documents hold need comparing. Most of those are settled by a hash of
 the anchor's surroundings: where an earlier document has the same, everything there repeats.
 
-What is left, anchors with differing surroundings, is indexed in bounded shards: a
-Burrows-Wheeler transform lists the byte before each passage in the order of the passages,
-and equal neighbours are kept as one run with a sample at its end, the first document. The
-surroundings are then streamed through the index, which tells for each place whether the
-match with an earlier document is long enough.
+What is left, anchors with differing surroundings, is indexed in bounded shards by a
+run-compressed Burrows-Wheeler transform: texts in the order of what follows, equal
+neighbours kept as one run with one sample, the first document. Stepping to the left from
+the anchors tells for each place whether its match with an earlier document is long enough.
 """
 
 from __future__ import annotations
@@ -137,55 +136,53 @@ def shared_anchors(anchors: DataFrame) -> DataFrame:
         F.collect_set(F.when(F.col("open"), F.col("hash"))).alias("open"))
 
 
-class RunIndex:
-    """Run-compressed Burrows-Wheeler transform of short texts, in the order of the
-    ``length - 1`` bytes that follow each place.
+def common_prefixes(rows: np.ndarray):
+    """For byte rows of one width, a function that numbers them by their first ``depth`` bytes,
+    in the order of those bytes."""
+    order = np.ascontiguousarray(rows).view(f"S{rows.shape[1]}").ravel().argsort(kind="stable")
+    ranked = rows[order]
+    same = ranked[1:] == ranked[:-1]
+    common = np.r_[0, np.where(same.all(1), rows.shape[1], same.argmin(1))]
+
+    def numbers(depth: int) -> np.ndarray:
+        found = np.empty(len(order), np.int64)
+        found[order] = (common < depth).cumsum()
+        return found
+
+    return numbers
 
-    Each run stands for equal bytes before equal passages; its sample is the least document
-    of the run. Places closer to the end of a text than that have no row.
-    """
 
-    def __init__(self, texts: list[bytes], docs: np.ndarray, length: int):
-        depth = length - 1
-        self.sizes = np.array(list(map(len, texts)), np.int64)
-        joined_texts = np.frombuffer(b"".join(texts) + bytes(8), np.uint8)
-        ranks = np.zeros(len(joined_texts) - 8, np.uint64)
-        for i in range(8):
-            ranks = ranks << np.uint64(8) | joined_texts[i:i + len(ranks)]
-        rows = self.sizes - depth + 1
-        self.text = np.repeat(np.arange(len(texts)), rows)
-        self.offset = np.arange(int(rows.sum())) - np.repeat(rows.cumsum() - rows, rows)
-        at = np.repeat(self.sizes.cumsum() - self.sizes, rows) + self.offset
-        size = 8
-        while size < depth:  # order by twice as many bytes
-            ranks = np.unique(ranks, return_inverse=True)[1].astype(np.uint64)
-            step = min(size, depth - size)
-            ranks = ranks[:len(ranks) - step] << np.uint64(32) | ranks[step:]
-            size += step
-        order_of = np.unique(ranks[at], return_inverse=True)[1]
-        has_before = self.offset > 0
-        self.text, self.offset, at = self.text[has_before], self.offset[has_before], at[has_before]
-        transform = order_of[has_before] << 8 | joined_texts[at - 1]
-        order = np.argsort(transform, kind="stable")
-        transform = transform[order]
-        starts = np.flatnonzero(np.r_[True, transform[1:] != transform[:-1]])
-        self.runs = transform[starts]
-        self.samples = np.minimum.reduceat(docs[self.text[order]], starts)
-        self.steps = np.empty_like(order)
-        self.steps[order] = np.repeat(np.arange(len(starts)), np.diff(np.r_[starts, len(order)]))
-
-    def repeated(self, docs: np.ndarray) -> np.ndarray:
-        """For each text, a bit for each place where a passage begins that an earlier
-        document holds: every place is one step from its text's last run to the first."""
-        found = self.samples[self.steps] < docs[self.text]
-        bits = np.zeros(len(self.sizes), np.int64)
-        np.bitwise_or.at(bits, self.text[found], np.int64(1) << (self.offset[found] - 1))
-        return bits
+def repeated_places(pieces: list[bytes], anchors: np.ndarray, docs: np.ndarray, length: int) -> np.ndarray:
+    """For each piece, a bit for each place where a passage begins that an earlier document holds.
+
+    ``anchors`` are the places of the anchors. All passages around them are covered by steps
+    to the left from the anchor. Each step writes down the transform, which lists what stands
+    before the rest of a passage, in the order of that rest. Equal neighbours become one run,
+    and the sample of a run is its first document.
+    """
+    sizes, around = np.array(list(map(len, pieces)), np.int64), length - GRAM
+    at = (sizes.cumsum() - sizes + anchors + around)[:, None]
+    text = np.r_[np.zeros(around, np.uint8), np.frombuffer(b"".join(pieces), np.uint8), np.zeros(length, np.uint8)]
+    rest = common_prefixes(text[at + np.arange(length)])
+    before = common_prefixes(text[at - 1 - np.arange(around)])
+    bits = np.zeros(len(pieces), np.int64)
+    for step in range(around + 1):
+        rows = np.flatnonzero((anchors >= step) & (sizes - anchors >= length - step))
+        if not len(rows):
+            continue
+        transform = (rest(length - step) << 32 | before(step))[rows]
+        order = transform.argsort(kind="stable")
+        transform, rows = transform[order], rows[order]
+        runs = np.flatnonzero(np.r_[True, transform[1:] != transform[:-1]])
+        samples = np.minimum.reduceat(docs[rows], runs)
+        found = rows[docs[rows] > np.repeat(samples, np.diff(np.r_[runs, len(rows)]))]
+        bits[found] |= np.int64(1) << (anchors[found] - step)
+    return bits
 
 
 def surroundings(docs: DataFrame, length: int) -> DataFrame:
-    """anchor, whole, doc_id and piece (the surrounding bytes) of the anchors that ``open``
-    of ``docs`` names."""
+    """anchor, whole, doc_id, place and piece of the anchors that ``open`` of ``docs`` names:
+    the surrounding bytes, and the anchor's place in them."""
     def run(batches):
         for part in (part for batch in batches for part in in_parts(batch)):
             texts = part.column("bytes").to_pylist()
@@ -198,10 +195,11 @@ def surroundings(docs: DataFrame, length: int) -> DataFrame:
                       for owner, place in zip(found.owner[at].tolist(), found.place[at].tolist())]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(found.hash[at]), pa.array(found.whole[at]),
-                 part.column("doc_id").take(pa.array(found.owner[at])), pa.array(pieces, pa.binary())],
-                names=["anchor", "whole", "doc_id", "piece"])
+                 part.column("doc_id").take(pa.array(found.owner[at])),
+                 pa.array(np.minimum(found.place[at], found.around)), pa.array(pieces, pa.binary())],
+                names=["anchor", "whole", "doc_id", "place", "piece"])
 
-    return docs.mapInArrow(run, "anchor long, whole long, doc_id long, piece binary")
+    return docs.mapInArrow(run, "anchor long, whole long, doc_id long, place long, piece binary")
 
 
 def repeated_in_shards(pieces: DataFrame, shards: int, length: int) -> DataFrame:
@@ -209,7 +207,7 @@ def repeated_in_shards(pieces: DataFrame, shards: int, length: int) -> DataFrame
     begins), by one run-length index for each shard of anchors."""
     def run(shard: pa.Table) -> pa.Table:
         docs = shard["doc_id"].to_numpy()
-        bits = RunIndex(shard["piece"].to_pylist(), docs, length).repeated(docs)
+        bits = repeated_places(shard["piece"].to_pylist(), shard["place"].to_numpy(), docs, length)
         at = np.flatnonzero(bits)
         return pa.table({"doc_id": docs[at], "whole": shard["whole"].to_numpy()[at], "bits": bits[at]})
 
