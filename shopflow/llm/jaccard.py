@@ -15,6 +15,7 @@ components of "agrees on a segment"; no link leaves a family, and most have one
 
 from __future__ import annotations
 
+import math
 from functools import lru_cache, reduce
 
 import numpy as np
@@ -47,14 +48,18 @@ def shingles(text: str | None, width: int) -> np.ndarray:
 @lru_cache(None)
 def segment_counts(threshold: int, sizes: int = 1 << 34) -> tuple[list[int], list[tuple[int, int]]]:
     """Lower bounds of size classes, and for each class its number of segments and how many of
-    those may be empty. Linked sets lie in the same class or in neighbouring ones. Sets of
+    those may be empty, which is far more than chance leaves empty. Linked sets lie in the same class or in neighbouring ones. Sets of
     classes with 0 segments are linked with equal sets only."""
     bounds, counts = [1], []
     while bounds[-1] < sizes:
         bounds.append(100 * bounds[-1] // threshold + 1)
         small = bounds[-1] - 1
         differ = (small + 100 * small // threshold) * (100 - threshold) // (100 + threshold)
-        spare = 1 + differ // 200
+        spare, needed = 1, 2.0
+        while spare < needed and spare <= 2 * differ:
+            spare = math.ceil(needed)
+            empty = (differ + 1 + spare) * math.exp(-bounds[-2] / (differ + 1 + spare))
+            needed = empty + 4 * math.sqrt(empty) + 1
         counts.append((differ + 1 + spare, spare) if differ else (0, 0))
     return bounds, counts
 
