@@ -27,7 +27,7 @@ from shopflow.llm.common import from_texts, hashes, mixed, settled, words_of
 from shopflow.llm.components import connected_components
 
 #: Most documents that one task compares with each other, and pivots of a larger region.
-REGION, PIVOTS = 800, 6
+REGION, PIVOTS = 1600, 6
 #: A region whose parts keep more than this share of it isn't divided by pivots.
 SHRINK = 0.6
 

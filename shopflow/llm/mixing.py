@@ -141,7 +141,7 @@ def fit_rates(docs: DataFrame, targets: dict[str, float], least_rate: float = 0.
 
 
 def mix_documents(docs: DataFrame, labels: DataFrame, targets: dict[str, float], least_rate: float = 0.0,
-                  seed: int = 0, keep: list[str] | None = None) -> DataFrame:
+                  seed: int = 0, keep: list[str] | None = None, budget: float | None = None) -> DataFrame:
     """``keep`` (doc_id by default), n_tokens (words), posterior, rate and copies of each row.
 
     ``copies`` is how often to use the document: its rate rounded up or down at random, by a
@@ -155,14 +155,15 @@ def mix_documents(docs: DataFrame, labels: DataFrame, targets: dict[str, float],
         return [(len(words_of(t)), model.posteriors(t).tolist()) for t in texts]
 
     made = settled(from_texts(docs, compute, {"n_tokens": "long", "posterior": "array<double>"}, keep))
-    rated = fit_rates(made, targets, least_rate)
+    rated = fit_rates(made, targets, least_rate, budget)
     chance = (F.xxhash64(F.lit(seed), "doc_id") / float(1 << 64)) + 0.5
     return rated.withColumn("copies", F.floor(F.col("rate") + chance).cast("int"))
 
 
 def repeat_by_copies(docs: DataFrame, labels: DataFrame, targets: dict[str, float],
-                     least_rate: float = 1.0, seed: int = 0) -> DataFrame:
+                     least_rate: float = 1.0, budget: float = 1.25, seed: int = 0) -> DataFrame:
     """``docs`` with each row as often as its mixing rate says, all columns as they are. By
-    default no document is left out."""
-    mixed = mix_documents(docs, labels, targets, least_rate, seed, keep=docs.columns)
+    default no document is left out, and tokens grow by about a quarter: where that can't
+    meet the targets, the rates come as near to them as it allows."""
+    mixed = mix_documents(docs, labels, targets, least_rate, seed, docs.columns, budget)
     return mixed.where("copies > 0").withColumn("_copy", F.explode(F.sequence(F.lit(1), "copies"))).select(*docs.columns)
