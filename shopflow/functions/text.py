@@ -16,6 +16,7 @@ TOKEN_PATTERN = r"\p{IsHan}|[\p{L}\p{N}&&[^\p{IsHan}]]+"
 _WORD_CLASS = r"[\p{L}\p{N}&&[^\p{IsHan}]]"
 
 # The same tokenizer on the Python side, used only to split the (short) query text.
+_HAN = regex.compile(r"\p{Han}")
 _PY_TOKEN = regex.compile(r"\p{Han}|[\p{L}\p{N}--\p{Han}]+", regex.V1)
 
 
@@ -45,8 +46,11 @@ def highlight(text: Column, tokens: list[str], pre: str = "<span>",
     """
     if not tokens:
         return text
-    alts = "|".join(_java_quote(t) for t in sorted(tokens, key=len, reverse=True))
-    pattern = f"(?iu)(?<!{_WORD_CLASS})({alts})(?!{_WORD_CLASS})"
+    # A Han character is a token wherever it stands; other tokens end where their run ends.
+    alternatives = "|".join(
+        _java_quote(t) if _HAN.fullmatch(t) else f"(?<!{_WORD_CLASS}){_java_quote(t)}(?!{_WORD_CLASS})"
+        for t in sorted(tokens, key=len, reverse=True))
+    pattern = f"(?iu)({alternatives})"
     replacement = (pre.replace("\\", "\\\\").replace("$", "\\$") + "$1"
                    + post.replace("\\", "\\\\").replace("$", "\\$"))
     return F.regexp_replace(text, F.lit(pattern), F.lit(replacement))

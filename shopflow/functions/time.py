@@ -10,22 +10,31 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def _local(ts_millis: Column, tz: str) -> Column:
-    instant = F.timestamp_millis(ts_millis)
-    return instant if tz == "UTC" else F.from_utc_timestamp(instant, tz)
+DAY_MILLIS, HOUR_MILLIS = 86_400_000, 3_600_000
 
 
-def day_of_millis(ts_millis: Column, tz: str = "UTC") -> Column:
-    """``yyyy-MM-dd`` day of an epoch-ms time in zone ``tz``.
+def _local_millis(ts_millis: Column, tz: str) -> Column:
+    """Milliseconds that the clocks of zone ``tz`` show, counted as if they were UTC."""
+    if tz == "UTC":
+        return ts_millis
+    return F.unix_millis(F.from_utc_timestamp(F.timestamp_millis(ts_millis), tz))
+
 
-    The session zone must be UTC: the zone shift is applied explicitly.
-    """
-    return F.date_format(_local(ts_millis, tz), "yyyy-MM-dd")
+def day_of_millis(ts_millis: Column, tz: str = "UTC") -> Column:
+    """``yyyy-MM-dd`` day of an epoch-ms time in zone ``tz``, whatever the session's zone."""
+    days = F.floor(_local_millis(ts_millis, tz) / DAY_MILLIS).try_cast("int")
+    return F.date_format(F.date_from_unix_date(days), "yyyy-MM-dd")
 
 
 def hour_of_millis(ts_millis: Column, tz: str = "UTC") -> Column:
     """Two-digit hour of an epoch-ms time in zone ``tz``."""
-    return F.date_format(_local(ts_millis, tz), "HH")
+    hours = F.floor(F.pmod(_local_millis(ts_millis, tz), F.lit(DAY_MILLIS)) / HOUR_MILLIS)
+    return F.lpad(hours.cast("string"), 2, "0")
+
+
+def hour_start(instant: Column) -> Column:
+    """The full UTC hour in which a time lies."""
+    return F.timestamp_millis((F.floor(F.unix_millis(instant) / HOUR_MILLIS) * HOUR_MILLIS).cast("long"))
 
 
 def day_of(ts: Column) -> Column:

@@ -222,9 +222,7 @@ def fact_rows(parsed: DataFrame, facts: tuple[str, ...] = FACT_TABLES,
               prefix: str = "DWD") -> DataFrame:
     """Rows of routable fact messages (listed table, type and data present) with
     their output ``topic`` and JSON ``value`` (null fields left out)."""
-    ok = parsed.where(F.col("table").isin(*facts) & F.col("type").isNotNull()
-                      & F.col("data").isNotNull())
-    rows = change_rows(ok)
+    rows = change_rows(parsed.where(is_routable(facts)))
     payload = F.to_json(F.map_filter(F.col("row"), lambda k, v: v.isNotNull()))
     return rows.select(
         fact_topic(F.col("table"), F.col("type"), prefix).alias("topic_out"),
@@ -233,22 +231,29 @@ def fact_rows(parsed: DataFrame, facts: tuple[str, ...] = FACT_TABLES,
         primary_key(F.col("row"), F.col("pk_names")).alias("key"))
 
 
-def distinct_messages(parsed: DataFrame) -> DataFrame:
-    """JSON-object messages, archived copies once."""
-    return parsed.where(F.col("is_object")).dropDuplicates(["topic", "partition", "offset"])
+def distinct_messages(parsed: DataFrame, keep: Column | None = None) -> DataFrame:
+    """JSON-object messages that meet ``keep``, archived copies once. The condition comes
+    first, so only the messages that are wanted are shuffled."""
+    wanted = F.col("is_object") if keep is None else F.col("is_object") & keep
+    return parsed.where(wanted).dropDuplicates(["topic", "partition", "offset"])
+
+
+def is_routable(facts: tuple[str, ...]) -> Column:
+    """Whether a message has rows of one of the fact tables to send on."""
+    return F.col("table").isin(*facts) & F.col("type").isNotNull() & F.col("data").isNotNull()
 
 
 def route_facts(records: DataFrame, facts: tuple[str, ...] = FACT_TABLES,
                 prefix: str = "DWD") -> DataFrame:
     """One message per fact row, addressed to its table-and-operation topic."""
-    rows = fact_rows(distinct_messages(parse_changes(records)), facts, prefix)
+    rows = fact_rows(distinct_messages(parse_changes(records), is_routable(facts)), facts, prefix)
     return rows.select(F.col("topic_out").alias("topic"), F.col("payload").alias("value"),
                        "partition", "offset", "row_pos")
 
 
 def fact_topic_counts(records: DataFrame, tz: str = "UTC") -> DataFrame:
     """Fact rows and the distinct records behind them, per topic and commit day."""
-    rows = fact_rows(distinct_messages(parse_changes(records)))
+    rows = fact_rows(distinct_messages(parse_changes(records), is_routable(FACT_TABLES)))
     return (rows.withColumn("dt", day_of_millis(F.col("es"), tz))
             .groupBy(F.col("topic_out").alias("topic"), "dt")
             .agg(F.count(F.lit(1)).alias("rows"),
@@ -257,9 +262,8 @@ def fact_topic_counts(records: DataFrame, tz: str = "UTC") -> DataFrame:
 
 def schema_changes(records: DataFrame) -> DataFrame:
     """Schema-change statements (``isDdl`` true), each distinct record once."""
-    parsed = distinct_messages(parse_changes(records))
-    return (parsed.where(F.lower(F.col("is_ddl")) == "true")
-            .select("partition", "offset", "table", "type", "sql", "es"))
+    parsed = distinct_messages(parse_changes(records), F.lower(F.col("is_ddl")) == "true")
+    return (parsed.select("partition", "offset", "table", "type", "sql", "es"))
 
 
 def latency_quantiles(records: DataFrame, accuracy: int = 1000) -> DataFrame:
@@ -370,7 +374,7 @@ def compacted_topics(records: DataFrame, facts: tuple[str, ...] = FACT_TABLES,
     in change order (partition, offset, row_pos). Rows without a key cannot be
     compacted and are left out. One grouped ``max_by`` per key, combined map-side.
     """
-    rows = fact_rows(distinct_messages(parse_changes(records)), facts, prefix)
+    rows = fact_rows(distinct_messages(parse_changes(records), is_routable(facts)), facts, prefix)
     last = F.max_by(F.struct("payload", "partition", "offset", "row_pos"), seq_col())
     return (rows.where(F.col("key").isNotNull())
             .groupBy(F.col("topic_out").alias("topic"), "key").agg(last.alias("last"))

@@ -124,10 +124,14 @@ def entries_with_copies(records: DataFrame, tz: str = "UTC", parsed: bool = Fals
                     "dt", "hr", "ts"))
 
 
-def distinct_events(records: DataFrame, tz: str = "UTC") -> DataFrame:
+def distinct_events(records: DataFrame, tz: str = "UTC", keep: Column | None = None) -> DataFrame:
     """Decoded events, each archived record once (retried messages stay separate).
 
+    Copies of a record are equal, so ``keep``, a condition on events, is applied before
+    they are removed: the shuffle then carries only the events that a caller wants.
+
     Callers select the columns they need afterwards; Catalyst prunes the
     de-duplication to those columns, so the shuffle carries only them.
     """
-    return decode_events(records, tz).dropDuplicates(["topic", "partition", "offset"])
+    events = decode_events(records, tz)
+    return (events if keep is None else events.where(keep)).dropDuplicates(["topic", "partition", "offset"])

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from shopflow.operators import activity as act
 from shopflow.operators import page_log as pl
 from shopflow.operators import progress as pg
+from shopflow.session import work_root
+from shopflow.sinks.files import write_daily_activity
 from shopflow.sources import topics
 from shopflow.sources.tables import TOPIC_TABLES, load
 
@@ -77,16 +79,22 @@ def resume_and_save(spark: SparkSession, tables_dir: str, out_root: str,
                     group_id: str = DEFAULT_GROUP) -> DataFrame:
     """Continue the daily-activity job after a stop, then save the group's positions.
 
-    Progress is seeded from the saved positions; the resumed activity rows are
-    written first (one folder per event day under ``out_root/activity``) and
-    only then is a new save per partition appended to ``out_root/offset_saves``,
-    so a failure between the two repeats the write (it replaces the same
-    folders) instead of skipping rows. Returns the saved positions.
+    The end of every partition is settled first: records up to there are processed, and
+    just those ends are saved, so records that arrive meanwhile are left for the next run.
+    Activity is merged into the day folders under ``out_root/activity``, which keeps what
+    they hold and changes nothing when repeated. Positions are appended to
+    ``out_root/offset_saves`` last: a failure in between repeats the work and loses none.
+    Returns the saved positions.
     """
-    rows = resume_daily_active_devices(spark, tables_dir, group_id)
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("dt").parquet(f"{out_root.rstrip('/')}/activity"))
-    saves = (pg.offset_ledger(load(spark, tables_dir, "page_log"), "ODS_BASE_LOG", group_id)
-             .withColumn("saved_at", F.current_timestamp()))
-    saves.write.mode("append").parquet(f"{out_root.rstrip('/')}/offset_saves")
-    return saves
+    work_root(spark)
+    records, root = load(spark, tables_dir, "page_log"), out_root.rstrip("/")
+    ends = pg.offset_ledger(records, "ODS_BASE_LOG", group_id).checkpoint()
+    positions = pg.group_positions(load(spark, tables_dir, "offset_saves"), group_id)
+    due = pg.split_at_positions(records, ends).where(~F.col("unread")).drop("unread")
+    split = pg.split_at_positions(due, positions)
+    entries, seen = (pl.entries_with_copies(split.where(part).drop("unread"))
+                     for part in (F.col("unread"), ~F.col("unread")))
+    fresh = entries.join(seen.select("dt", "mid").distinct(), ["dt", "mid"], "left_anti")
+    write_daily_activity(spark, fresh, f"{root}/activity")
+    ends.withColumn("saved_at", F.current_timestamp()).write.mode("append").parquet(f"{root}/offset_saves")
+    return ends

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopflow.functions.keys import row_key
@@ -14,18 +14,18 @@ from shopflow.operators import page_reports as pr
 from shopflow.sources.tables import load
 
 
-def _events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return pl.distinct_events(load(spark, tables_dir, "page_log"))
+def _events(spark: SparkSession, tables_dir: str, keep: Column | None = None) -> DataFrame:
+    return pl.distinct_events(load(spark, tables_dir, "page_log"), keep=keep)
 
 
 def devices_per_user(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Devices and events per logged-in user."""
-    return pr.devices_per_user(_events(spark, tables_dir))
+    return pr.devices_per_user(_events(spark, tables_dir, F.col("uid").isNotNull()))
 
 
 def top_devices(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """The devices with most events."""
-    return pr.top_devices(_events(spark, tables_dir), k)
+    return pr.top_devices(_events(spark, tables_dir, F.col("mid").isNotNull()), k)
 
 
 def device_user_components(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -76,17 +76,17 @@ def approx_top_items(spark: SparkSession, tables_dir: str, k: int = 20) -> DataF
 
 def start_loading_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """App starts and loading times per operating system and version."""
-    return pr.start_loading_stats(_events(spark, tables_dir))
+    return pr.start_loading_stats(_events(spark, tables_dir, F.col("has_start")))
 
 
 def search_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Search keywords per day."""
-    return pr.search_keywords(_events(spark, tables_dir))
+    return pr.search_keywords(_events(spark, tables_dir, F.col("item_type") == "keyword"))
 
 
 def cart_adds_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Add-to-cart actions per day and item."""
-    return pr.cart_adds_daily(_events(spark, tables_dir))
+    return pr.cart_adds_daily(_events(spark, tables_dir, F.col("actions").isNotNull()))
 
 
 def page_log_field_census(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -117,8 +117,8 @@ def active_buyers_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     Both sides become (dt, user, flag) rows; one grouped pass per (dt, user)
     and one per day replace a join of the two user sets.
     """
-    events = _events(spark, tables_dir)
-    active = (events.where(F.col("uid").isNotNull())
+    events = _events(spark, tables_dir, F.col("uid").isNotNull())
+    active = (events
               .select("dt", F.col("uid").alias("user"), F.lit(True).alias("active"),
                       F.lit(False).alias("paying")))
     parsed = ch.distinct_messages(ch.parse_changes(load(spark, tables_dir, "db_changes")))

@@ -7,8 +7,8 @@ writing keyed rows in ``seq`` order keeps change order per key. Kafka output is
 at-least-once; consumers that need exactly-once de-duplicate on the record
 position carried in the payload.
 
-``write_topic_files`` writes the same rows as one folder per topic for offline
-use; rewriting a batch replaces it, so file output is idempotent.
+``write_topic_files`` writes the same rows for offline use, as one folder for each batch
+and topic; rewriting a batch replaces it alone, so file output is idempotent.
 """
 
 from __future__ import annotations
@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shopflow.sinks.files import write_batch
+
 
 def kafka_sink_options(bootstrap_servers: str, extra: dict[str, str] | None = None
                        ) -> dict[str, str]:
@@ -36,8 +38,7 @@ def write_topics(rows: DataFrame, bootstrap_servers: str,
         **kafka_sink_options(bootstrap_servers, extra)).save()
 
 
-def write_topic_files(rows: DataFrame, root: str) -> None:
-    """Write rows as one folder per topic under ``root``, replacing what the
-    written topics held (other topics' folders stay)."""
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("topic").parquet(root))
+def write_topic_files(rows: DataFrame, root: str, batch_id: int) -> None:
+    """Write rows as batch ``batch_id`` under ``root``, one folder per topic. Writing a batch
+    again replaces it; what other batches wrote to the same topics stays."""
+    write_batch(rows, root, batch_id, ["topic"])

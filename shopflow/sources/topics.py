@@ -7,6 +7,8 @@ one. A producer retry is a different record (same value, next offset) and stays.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,38 +55,21 @@ def read_topic_stream(spark: SparkSession, path: str, max_files_per_trigger: int
     return reader.parquet(path)
 
 
-def kafka_stream_options(bootstrap_servers: str, topic: str,
-                         starting_offsets: dict[int, int] | None = None) -> dict[str, str]:
+def kafka_stream_options(bootstrap_servers: str, topic: str, partitions: int,
+                         positions: dict[int, int] | None = None) -> dict[str, str]:
     """Options for the live Kafka source: start at saved positions, else at ``latest``.
 
-    Saved positions are the next offsets to read, so they are used as they are.
-    ``startingOffsets`` only applies to a new checkpoint; afterwards the
-    checkpoint holds the positions.
-    """
-    import json
-    opts = {"kafka.bootstrap.servers": bootstrap_servers, "subscribe": topic,
-            "failOnDataLoss": "false"}
-    if starting_offsets:
-        opts["startingOffsets"] = json.dumps(
-            {topic: {str(p): int(o) for p, o in sorted(starting_offsets.items())}})
-    else:
-        opts["startingOffsets"] = "latest"
-    return opts
-
-
-def from_positions(records: DataFrame, positions: DataFrame) -> DataFrame:
-    """Records at or after each partition's saved position (inclusive).
-
-    ``positions`` has (topic, partition, until_offset), one row per partition; a
-    partition without a position is read from its first offset. Positions are
-    one row per topic partition: their number is bounded by the topic's partition
-    count, never by the data, so they are broadcast.
+    Saved positions are the next offsets to read, so they are used as they are. Spark wants
+    one for each of the topic's ``partitions``: those that were never saved start at the
+    earliest record. ``startingOffsets`` only applies to a new checkpoint; afterwards the
+    checkpoint holds the positions. A record that is gone before it was read fails the query.
     """
-    pos = F.broadcast(positions.select("topic", "partition", "until_offset"))
-    joined = records.join(pos, ["topic", "partition"], "left")
-    return (joined.where(F.col("offset") >= F.coalesce(F.col("until_offset"), F.lit(0)))
-            .drop("until_offset"))
+    start = "latest"
+    if positions:
+        earliest = -2
+        start = json.dumps({topic: {str(p): int(positions.get(p, earliest)) for p in range(partitions)}})
+    return {"kafka.bootstrap.servers": bootstrap_servers, "subscribe": topic, "startingOffsets": start}
 
 
 __all__ = ["RECORD_KEY", "distinct_records", "read_topic", "read_topic_batch",
-           "read_topic_stream", "kafka_stream_options", "from_positions", "table_path"]
+           "read_topic_stream", "kafka_stream_options", "table_path"]

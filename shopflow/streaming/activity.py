@@ -23,9 +23,8 @@ from pyspark.sql.streaming import StreamingQuery
 from shopflow.operators import page_log as pl
 from shopflow.operators.activity import activity_records
 from shopflow.schemas import ACTIVITY_COLUMNS, ACTIVITY_SCHEMA
-from shopflow.sources.tables import spread_scan
 from shopflow.sinks.files import read_batches, write_batch
-from shopflow.streaming.runner import BATCH_INTERVAL, start
+from shopflow.streaming.runner import BATCH_INTERVAL, first_copies, start
 
 REJECT_SCHEMA = T.StructType([
     T.StructField("topic", T.StringType()), T.StructField("partition", T.IntegerType()),
@@ -59,15 +58,14 @@ class DailyActivityJob:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        # A record that an earlier batch had is neither rejected nor counted again.
         # Each message is parsed once per batch; rejects and entries share it.
-        records = pl.parse_page_log(spread_scan(batch, keep=False)).persist()
+        records = pl.parse_page_log(first_copies(batch, f"{self.root}/ledger", batch_id)).persist()
         try:
             write_batch(pl.rejects_of(records), self.rejects_root, batch_id)
             entries = pl.entries_with_copies(records, self.tz, parsed=True)
-            # Entries per event day before de-duplication (archived copies
-            # within the batch once), a small table per batch.
-            counts = (entries.dropDuplicates(["topic", "partition", "offset"])
-                      .groupBy("dt").agg(F.count(F.lit(1)).alias("entries")))
+            # Entries per event day before devices are de-duplicated, a small table per batch.
+            counts = entries.groupBy("dt").agg(F.count(F.lit(1)).alias("entries"))
             write_batch(counts, self.counts_root, batch_id)
             firsts = activity_records(entries).persist()
             # Event days of one batch are few (its lateness spread): listing them
@@ -170,7 +168,7 @@ class FirstSeenJob:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        entries = pl.entries_with_copies(spread_scan(batch, keep=False), self.tz)
+        entries = pl.entries_with_copies(batch, self.tz)
         fields = ["ts", "partition", "offset", "uid", "ar", "ch", "vc", "dt", "hr"]
         best = F.min(F.struct(*[F.col(c) for c in fields])).alias("first")
         firsts = (entries.groupBy("mid").agg(best)

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from shopflow.functions.time import hour_start
 from shopflow.operators import page_log as pl
-from shopflow.sources.tables import spread_scan
 from shopflow.sinks.files import read_batches, write_batch
 from shopflow.streaming.runner import BATCH_INTERVAL, first_copies, start
 
@@ -27,7 +27,7 @@ PARTIAL_SCHEMA = T.StructType([
 def hourly_partials(events: DataFrame) -> DataFrame:
     """Page events reduced to (window_start, page_id, mid, views)."""
     pages = events.where(F.col("has_page"))
-    return (pages.groupBy(F.date_trunc("hour", F.col("event_time")).alias("window_start"),
+    return (pages.groupBy(hour_start(F.col("event_time")).alias("window_start"),
                           "page_id", "mid")
             .agg(F.count(F.lit(1)).alias("views")))
 
@@ -45,7 +45,7 @@ class PageViewsJob:
         self.root = root.rstrip("/")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        raw = spread_scan(batch, keep=False).persist()
+        raw = batch.persist()
         try:
             fresh = first_copies(raw, f"{self.root}/ledger", batch_id)
             partials = hourly_partials(pl.decode_events(fresh))

@@ -55,20 +55,20 @@ def first_copies(records: DataFrame, ledger_root: str, batch_id: int) -> DataFra
     Record keys (topic, partition, offset) of every batch are kept in
     ``ledger_root``, one folder per batch, laid out by topic, partition and
     offset bucket. A batch reads back only the earlier keys of the buckets its
-    own records fall in (a bounded list: topic partitions times buckets), so the
-    check never scans the whole history. Replaying a batch reads only earlier
+    own records span (one range for each topic partition), so the check never scans
+    the whole history. Replaying a batch reads only earlier
     batches and rewrites its own keys, so the answer does not change, and the
     returned frame may be recomputed after the keys are written.
     """
     spark = records.sparkSession
     recs = records.dropDuplicates(["topic", "partition", "offset"]).withColumn(
         "bucket", F.floor(F.col("offset") / F.lit(LEDGER_BUCKET)))
-    touched = recs.select("topic", "partition", "bucket").distinct().collect()
+    touched = recs.groupBy("topic", "partition").agg(F.min("bucket").alias("low"), F.max("bucket").alias("high")).collect()
     if touched:
         cond = None
         for r in touched:
             c = ((F.col("topic") == r["topic"]) & (F.col("partition") == r["partition"])
-                 & (F.col("bucket") == r["bucket"]))
+                 & F.col("bucket").between(r["low"], r["high"]))
             cond = c if cond is None else cond | c
         seen = (read_batches(spark, ledger_root, LEDGER_SCHEMA, before=batch_id).where(cond)
                 .select("topic", "partition", "offset"))

@@ -246,6 +246,19 @@ def test_resume_writes_rows_then_saves_positions(spark, small_dir, tmp_path):
     assert spark.read.parquet(f"{out}/offset_saves").count() == len(ends)
 
 
+def test_resume_keeps_stored_rows_and_can_be_repeated(spark, small_dir, tmp_path):
+    from shopflow.plans import progress
+    from shopflow.sinks.files import read_daily_activity, write_daily_activity
+    entries = activity.session_entries(spark, small_dir)
+    out = str(tmp_path / "resume")
+    write_daily_activity(spark, entries, f"{out}/activity")
+    stored = sorted(map(tuple, read_daily_activity(spark, f"{out}/activity").collect()), key=str)
+    for _ in range(2):
+        progress.resume_and_save(spark, small_dir, out)
+        rows = sorted(map(tuple, read_daily_activity(spark, f"{out}/activity").collect()), key=str)
+        assert rows == stored
+
+
 @pytest.mark.parametrize("which", ["small", "odd"])
 def test_keyed_fact_rows_match_sql(spark, small_dir, odd_dir, which):
     from shopflow.plans.changes_sql import ROUTE_FACTS_KEYED_SQL
@@ -304,3 +317,53 @@ def test_dimension_snapshot_folds_into_the_merged_dimensions(spark, odd_dir):
     merged = {(r["dim_table"], r["rowkey"]): dict(r["cells"])
               for r in changes.sync_dimensions(spark, odd_dir).collect()}
     assert dict(folded) == merged
+
+
+def test_han_characters_are_highlighted_beside_letters(spark):
+    from shopflow.functions.text import highlight
+    row = spark.createDataFrame([("战狼2 Wolf wolfish",)], "name string").select(
+        highlight(F.col("name"), ["狼", "wolf"]).alias("name")).first()
+    assert row["name"] == "战<span>狼</span>2 <span>Wolf</span> wolfish"
+
+
+def test_days_and_hours_ignore_the_session_zone(spark):
+    from shopflow.functions.time import day_of_millis, hour_of_millis, hour_start
+    times = spark.createDataFrame([(1748822340000,), (-1,), (None,)], "ts long")
+    parts = times.select(day_of_millis(F.col("ts")), hour_of_millis(F.col("ts")),
+                         day_of_millis(F.col("ts"), "Asia/Shanghai"), hour_of_millis(F.col("ts"), "Asia/Shanghai"),
+                         F.unix_millis(hour_start(F.timestamp_millis("ts"))))
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("UTC", "Asia/Shanghai", "Asia/Kolkata"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            assert [tuple(r) for r in parts.collect()] == [
+                ("2025-06-01", "23", "2025-06-02", "07", 1748818800000),
+                ("1969-12-31", "23", "1970-01-01", "07", -3600000), (None,) * 5]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_live_source_starts_unsaved_partitions_at_the_earliest_record():
+    import json
+    from shopflow.sources.topics import kafka_stream_options
+    options = kafka_stream_options("host:9092", "T", partitions=3, positions={0: 5, 2: 9})
+    assert json.loads(options["startingOffsets"]) == {"T": {"0": 5, "1": -2, "2": 9}}
+    assert "failOnDataLoss" not in options
+
+
+def test_files_added_to_a_table_are_seen(spark, small_dir, tmp_path):
+    from shopflow.sources.tables import load
+    records = load(spark, small_dir, "page_log")
+    folder = str(tmp_path / "page_log.parquet")
+    records.limit(10).write.parquet(folder)
+    assert load(spark, str(tmp_path), "page_log").count() == 10
+    records.limit(5).write.mode("append").parquet(folder)
+    assert load(spark, str(tmp_path), "page_log").count() == 15
+
+
+def test_messages_are_filtered_before_copies_are_removed(spark, small_dir):
+    from shopflow.plans import changes, reports
+    for job, condition in ((reports.search_keywords, "keyword"), (changes.schema_changes, "= true")):
+        plan = job(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+        scan = plan[plan.rindex("Aggregate [topic"):]
+        assert condition in scan

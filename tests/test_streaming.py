@@ -63,8 +63,7 @@ def test_daily_activity_stream_emits_each_device_day_once(spark, folder):
     want = activity.daily_active_devices(spark, folder)
     assert spark_rows(got.select("dt", "mid")) == spark_rows(want.select("dt", "mid"))
     rejects = sa.read_stream_rejects(spark, root).drop("batch_id")
-    assert spark_rows(rejects.dropDuplicates(["partition", "offset"])) == \
-        spark_rows(pl.page_log_rejects(records))
+    assert spark_rows(rejects) == spark_rows(pl.page_log_rejects(records))
 
 
 def test_daily_activity_batch_replay_leaves_output_unchanged(spark, small_dir):
