@@ -117,3 +117,14 @@ def test_components_of_chains_and_stars(spark):
     rows = connected_components(spark.createDataFrame(edges, "a long, b long")).collect()
     assert {r["node"]: r["root"] for r in rows} == (
         {i: 100 for i in range(101, 161)} | {i: 0 for i in range(1, 50)} | {201: 200})
+
+
+def test_one_document_of_each_class_stays(spark):
+    words = " ".join(f"w{i}" for i in range(60))
+    rows = [(1, words, "a"), (2, words + " end", "b"), (2, words + " end", "b"), (3, "other words", "c"),
+            (4, None, "d"), (5, "", "e"), (None, words, "f")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    kept = jaccard.one_of_each_class(docs)
+    assert kept.columns == docs.columns
+    found = [r["source"] for r in kept.collect()]
+    assert len(found) == 4 and {"c", "d", "e"} < set(found)
