@@ -11,6 +11,11 @@ Unrelated texts are at distance 1 of any pivot, which divides nothing. So the jo
 finds families: the n-grams of a document are dealt into more segments than two linked
 documents can differ in, hence these agree on at least one whole segment. Families are the
 components of "agrees on a segment"; no link leaves a family, and most have one member.
+
+Short documents that share a passage can agree on a segment of nothing else, which joins them
+to one large family. Large families are divided by rare n-grams before pivots are chosen: with
+the n-grams of two linked documents in the same order, rarest first, the first ones of both
+have one in common.
 """
 
 from __future__ import annotations
@@ -30,6 +35,8 @@ from shopflow.llm.components import connected_components
 REGION, PIVOTS = 1600, 6
 #: A region whose parts keep more than this share of it isn't divided by pivots.
 SHRINK = 0.6
+#: Counters of how often n-grams occur in large families. Their number bounds what tasks are sent.
+COUNTERS = 1 << 18
 
 
 def shingles(text: str | None, width: int) -> np.ndarray:
@@ -126,12 +133,63 @@ def distance(one: np.ndarray, other: np.ndarray) -> float:
     return 1 - common / (len(one) + len(other) - common)
 
 
+def families_of(dealt: DataFrame) -> DataFrame:
+    """node and root for the components of nodes that share a key, of rows (key, node).
+    Nodes that share none are left out."""
+    shared = (dealt.groupBy("key").agg(F.min("node").alias("least"), F.max("node").alias("most"))
+              .where("least <> most").select("key", "least"))
+    families = settled(connected_components(
+        dealt.join(shared, "key").where("node <> least").select(F.col("node").alias("a"), F.col("least").alias("b"))))
+    return families.unionByName(families.select(F.col("root").alias("node"), "root").distinct())
+
+
+def divide_by_rare_items(regions: DataFrame, threshold: int) -> DataFrame:
+    """Regions (region, node, items) divided into the components of sets that share one of
+    their rarest items. Sets that share none have no link and are left out."""
+    def flat(batch: pa.RecordBatch) -> np.ndarray:
+        return batch.column("items").flatten().to_numpy().view(np.uint64)
+
+    def count(batches):
+        uses = np.zeros(COUNTERS, np.int64)
+        for batch in batches:
+            uses += np.bincount((flat(batch) % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
+        at = np.flatnonzero(uses)
+        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(uses[at])], names=["counter", "n"])
+
+    found = regions.mapInArrow(count, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n")).toArrow()
+    uses = np.zeros(COUNTERS, np.int64)
+    uses[found["counter"].to_numpy()] = found["n"].to_numpy()
+    shared = regions.sparkSession.sparkContext.broadcast(uses)
+
+    def rarest(batches):
+        for batch in batches:
+            items, sizes = flat(batch), batch.column("items").value_lengths().to_numpy().astype(np.int64)
+            owner = np.repeat(np.arange(len(sizes)), sizes)
+            order = np.lexsort((items, shared.value[(items % np.uint64(COUNTERS)).astype(np.int64)], owner))
+            place = np.arange(len(items)) - np.repeat(sizes.cumsum() - sizes, sizes)
+            # Linked sets have ``threshold`` hundredths of either in common, so the first
+            # common item comes no later than this.
+            first = order[place <= np.repeat(sizes + -threshold * sizes // 100, sizes)]
+            region = batch.column("region").to_numpy().view(np.uint64)[owner[first]]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(mixed(items[first] ^ mixed(region)).view(np.int64)), batch.column("node").take(pa.array(owner[first]))],
+                names=["key", "node"])
+
+    families = families_of(regions.mapInArrow(rarest, "key long, node long"))
+    return regions.join(families, "node").select(F.col("root").alias("region"), "node", "items")
+
+
+def by_size(regions: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Regions that one task can compare, and the others with their ``size``."""
+    sizes = regions.groupBy("region").agg(F.count("*").alias("size"))
+    sized = regions.join(sizes.where(F.col("size") > REGION), "region", "left")
+    return sized.where("size is null").drop("size"), settled(sized.where("size is not null"))
+
+
 def divide(regions: DataFrame, threshold: int) -> tuple[DataFrame, DataFrame]:
     """Regions (region, node, items) that one task can compare, and the rest, divided around
     pivots or, where that doesn't help, into pairs of blocks."""
-    sizes = regions.groupBy("region").agg(F.count("*").alias("size"))
-    sized = regions.join(sizes.where(F.col("size") > REGION), "region", "left")
-    small, large = sized.where("size is null").drop("size"), settled(sized.where("size is not null"))
+    small, large = by_size(regions)
     if large.isEmpty():
         return small, large
     rank = F.row_number().over(Window.partitionBy("region").orderBy(F.xxhash64("node", "region"), "node"))
@@ -188,15 +246,10 @@ def near_duplicate_classes(docs: DataFrame, width: int = 3, threshold: int = 90)
                 found = [segment_keys(s, threshold) if len(s) else s for s in sets]
                 node = np.repeat(np.array([set_key(s) or 0 for s in sets], np.int64), list(map(len, found)))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(found).view(np.int64)), pa.array(node)], names=["segment", "node"])
+                    [pa.array(np.concatenate(found).view(np.int64)), pa.array(node)], names=["key", "node"])
 
     nodes = settled(from_texts(docs, keys, {"n_shingles": "long", "node": "long"}, ["doc_id"]))
-    dealt = docs.select("text").mapInArrow(segments, "segment long, node long")
-    shared = (dealt.groupBy("segment").agg(F.min("node").alias("least"), F.max("node").alias("most"))
-              .where("least <> most").select("segment", "least"))
-    families = settled(connected_components(
-        dealt.join(shared, "segment").where("node <> least").select(F.col("node").alias("a"), F.col("least").alias("b"))))
-    families = families.unionByName(families.select(F.col("root").alias("node"), "root").distinct())
+    families = families_of(docs.select("text").mapInArrow(segments, "key long, node long"))
 
     def items(texts):
         return [(shingles(t, width).view(np.int64),) for t in texts]
@@ -204,7 +257,10 @@ def near_duplicate_classes(docs: DataFrame, width: int = 3, threshold: int = 90)
     chosen = nodes.where("doc_id is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id")).join(families, "node")
     members = from_texts(docs.select("doc_id", "text").join(chosen, "doc_id"), items, {"items": "array<long>"}, ["root", "node"])
     waiting = settled(members.select(F.col("root").alias("region"), "node", "items").dropDuplicates(["region", "node"]))
-    ready = []
+    small, waiting = by_size(waiting)
+    ready = [small]
+    if not waiting.isEmpty():
+        waiting = settled(divide_by_rare_items(waiting, threshold))
     while not waiting.isEmpty():
         small, waiting = divide(waiting, threshold)
         ready.append(small)
@@ -215,12 +271,9 @@ def near_duplicate_classes(docs: DataFrame, width: int = 3, threshold: int = 90)
         at = np.flatnonzero(roots != np.arange(len(roots)))
         return pa.table({"a": names[at], "b": names[roots[at]]})
 
-    placed = nodes.withColumn("root", F.col("node"))
-    if ready:
-        found = [part.groupBy("region").applyInArrow(link, "a long, b long") for part in ready]
-        roots = connected_components(reduce(DataFrame.unionByName, found))
-        placed = (nodes.join(roots, "node", "left")
-                  .withColumn("root", F.coalesce("root", "node")))
+    found = [part.groupBy("region").applyInArrow(link, "a long, b long") for part in ready]
+    roots = connected_components(reduce(DataFrame.unionByName, found))
+    placed = nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     first = placed.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("component_id"))
     return placed.join(first, "root", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))

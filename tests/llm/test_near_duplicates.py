@@ -85,6 +85,25 @@ def test_a_large_family_is_divided(spark, monkeypatch):
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in rows} == all_pairs(texts)
 
 
+def test_documents_with_a_common_passage_are_divided_by_rare_items(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "REGION", 12)
+    rng = random.Random(8)
+    passage = [f"w{i}" for i in range(40)]
+    texts = [" ".join([*passage, *(f"own{rng.random()}" for _ in range(25))]) for _ in range(80)]
+    texts += [edited(rng, text.split(), 1) for text in texts[:20]] + [" ".join(passage)]
+    texts = list(enumerate(texts))
+    rows = near_duplicate_classes(spark.createDataFrame(texts, "doc_id long, text string"), 5, 80).collect()
+    assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in rows} == all_pairs(texts, 5, 80)
+
+    sets = [(1, i, jaccard.shingles(text, 5).view(np.int64).tolist()) for i, text in texts]
+    regions = spark.createDataFrame(sets, "region long, node long, items array<long>")
+    found = jaccard.divide_by_rare_items(regions, 80).collect()
+    together = {}
+    for r in found:
+        together.setdefault(r["region"], set()).add(r["node"])
+    assert sorted(map(sorted, together.values())) == [[i, i + 80] for i in range(20)]
+
+
 def test_linked_sets_share_a_segment_key():
     rng = np.random.default_rng(1)
     for size in [*range(9, 60), 100, 333, 2000]:
