@@ -43,8 +43,7 @@ def top_devices(events: DataFrame, k: int = 10) -> DataFrame:
             .select("rank", "mid", "events", "users"))
 
 
-def device_user_components(events: DataFrame, checkpoint_every: int = 2,
-                           max_rounds: int = 10_000) -> DataFrame:
+def device_user_components(events: DataFrame) -> DataFrame:
     """Connected households of devices and users, labelled by their smallest device id.
 
     Label propagation over the distinct (mid, uid) edges: each round a user takes
@@ -52,17 +51,17 @@ def device_user_components(events: DataFrame, checkpoint_every: int = 2,
     users; then each device jumps to its label's own label (labels are device
     ids), which halves long chains, so the number of rounds grows with the
     logarithm of a household's diameter rather than with the diameter. Rounds
-    repeat until no device label changes. Every round is joins and grouped
-    ``min``s; lineage is cut with reliable checkpoints in the session's
-    checkpoint folder so a lost executor recomputes one round, not all.
-    ``max_rounds`` only guards against a non-terminating loop: reaching it
-    raises instead of returning a partial answer.
+    repeat until no device label changes, which must come, as labels only get
+    smaller. Every round is joins and grouped ``min``s, computed once and cut from
+    its lineage with a reliable checkpoint in the session's checkpoint folder, so a
+    lost executor recomputes one round, not all.
     """
     mids = events.where(F.col("mid").isNotNull()).select("mid").distinct()
     edges = (events.where(F.col("mid").isNotNull() & F.col("uid").isNotNull())
              .select("mid", "uid").distinct().checkpoint())
     labels = mids.select("mid", F.col("mid").alias("label")).checkpoint()
-    for rnd in range(max_rounds):
+    changed = 1
+    while changed:
         user_labels = (edges.join(labels, "mid").groupBy("uid")
                        .agg(F.min("label").alias("label")))
         via_users = (edges.join(user_labels, "uid").groupBy("mid")
@@ -71,16 +70,11 @@ def device_user_components(events: DataFrame, checkpoint_every: int = 2,
                   .select("mid", F.least("label", F.coalesce("ulabel", "label")).alias("label")))
         parent = hooked.select(F.col("mid").alias("label"), F.col("label").alias("grand"))
         new = (hooked.join(parent, "label", "left")
-               .select("mid", F.least("label", F.coalesce("grand", "label")).alias("label")))
-        if (rnd + 1) % checkpoint_every == 0:
-            new = new.checkpoint()
+               .select("mid", F.least("label", F.coalesce("grand", "label")).alias("label"))
+               .checkpoint())
         changed = (new.join(labels.withColumnRenamed("label", "old"), "mid")
                    .where(F.col("label") != F.col("old")).limit(1).count())
         labels = new
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"household labels did not settle in {max_rounds} rounds")
     user_labels = edges.join(labels, "mid").groupBy("uid").agg(F.min("label").alias("label"))
     devices = labels.groupBy("label").agg(F.count(F.lit(1)).alias("devices"))
     users = user_labels.groupBy("label").agg(F.count(F.lit(1)).alias("users"))
