@@ -2,8 +2,8 @@
 resuming from them, lag, producer retries and arrival delay.
 
 Positions are one row per (topic, group, partition): their number is bounded by
-the topics' partition counts, never by the data, which is why joins against a
-single group's positions broadcast them.
+the topics' partition counts, never by the data. Joins against them carry no
+hint: Spark broadcasts them by their measured size.
 """
 
 from __future__ import annotations
@@ -42,7 +42,7 @@ def group_positions(saves: DataFrame, group_id: str) -> DataFrame:
 def split_at_positions(records: DataFrame, positions: DataFrame) -> DataFrame:
     """Add ``unread``: true for records at or after their partition's position,
     and for every record of a partition without one."""
-    pos = F.broadcast(positions.select("topic", "partition", "until_offset"))
+    pos = positions.select("topic", "partition", "until_offset")
     return (records.join(pos, ["topic", "partition"], "left")
             .withColumn("unread", F.col("offset") >= F.coalesce("until_offset", F.lit(0)))
             .drop("until_offset"))
