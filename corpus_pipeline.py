@@ -45,8 +45,8 @@ def mix_domains(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents as SentencePiece ids, with a tenth of the merges passed over."""
-    return encode_pieces(docs, dropout=0.1, seed=1, keep=["doc_id", "lang", "source"])
+    """Documents as SentencePiece ids, with a tenth of the merges passed over, in each copy others."""
+    return encode_pieces(docs, dropout=0.1, seed=1, keep=["doc_id", "lang", "source"], key=["doc_id", "copy"])
 
 
 STAGES = [("toxicity", drop_toxic), ("near duplicates", drop_near_duplicates),

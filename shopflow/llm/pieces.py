@@ -2,9 +2,11 @@
 
 BPE joins neighbouring symbols, best-scored pair first. With dropout, a pair whose turn
 has come is passed over with a fixed probability, so a word gets different splits that
-all decode to the same text. Whether it is passed over follows from a hash keyed with the
-seed, the document's variant, the word, the place and the joined piece: the same call
-always gives the same pieces, on any partitioning and after any retry.
+all decode to the same text. Each occurrence of a word draws anew. Whether a turn is passed
+over follows from a hash keyed with the seed, the document, the word's position in its text
+and the turn: the same call always gives the same pieces, on any partitioning and after any
+retry. What a word becomes when given turns are passed over is the same everywhere, so only
+that is remembered.
 """
 
 from __future__ import annotations
@@ -12,13 +14,14 @@ from __future__ import annotations
 import heapq
 import os
 import re
+from collections.abc import Sequence
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
-from xxhash import xxh3_64_intdigest
 
 from shopflow.llm.common import mixed
 
@@ -30,14 +33,15 @@ OWN_SIGN = "\ud800"
 UNIT = re.compile(rf"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
 #: Rank of two pieces that don't join.
 NEVER = np.iinfo(np.int32).max
-#: Words whose pieces a worker remembers, and the longest that are merged many at a time.
+#: Splits of words that a worker remembers, and the longest words that are merged many at a
+#: time. With dropout, longer ones hardly ever split alike and aren't remembered.
 REMEMBERED, SHORT = 500_000, 24
 
 
 class PieceCodec:
     """Encoder and decoder of one BPE model, for one seed and dropout probability."""
 
-    def __init__(self, model: bytes, dropout: float = 0.0, seed: int = 0, variants: int = 2):
+    def __init__(self, model: bytes, dropout: float = 0.0, seed: int = 0):
         processor = SentencePieceProcessor(model_proto=model)
         ids = range(processor.get_piece_size())
         self.pieces = [processor.id_to_piece(i) for i in ids]
@@ -48,8 +52,8 @@ class PieceCodec:
         self.cost = {piece: -processor.get_score(i) for piece, i in self.id_of.items()}
         if any(re.search(rf"[^{SPACE}]{SPACE}|\n", piece) for piece in self.id_of):
             raise ValueError("the model has pieces that span words")
-        self.limit, self.seed = np.uint64(int(dropout * (1 << 32))), seed
-        self.known: list[dict[str, list[int]]] = [{} for _ in range(variants if dropout else 1)]
+        self.limit, self.seed = np.uint64(int(dropout * (1 << 32))), np.array([seed], np.int64).view(np.uint64)
+        self._forget()
         self._tabulate_joins()
 
     def _tabulate_joins(self) -> None:
@@ -70,47 +74,85 @@ class PieceCodec:
         self.join_keys = np.array(sorted(joins), np.int64)
         self.join_ranks = np.array([joins[k] for k in sorted(joins)] + [NEVER], np.int32)
 
-    def encode(self, texts: list[str | None], keys: list[int | None]) -> list[list[int]]:
-        """Ids of each text's pieces; null and empty texts have none. A text's key chooses one
-        of the variants, each of which splits words in its own way."""
-        if sum(map(len, self.known)) > REMEMBERED:
-            self.known = [{} for _ in self.known]
-        parts, new = [], [set() for _ in self.known]
-        for text, key in zip(texts, keys):
-            variant = xxh3_64_intdigest(str(key), self.seed) % len(self.known)
-            units = UNIT.findall(SPACE + text.replace(SPACE, OWN_SIGN).replace(" ", SPACE)) if text else []
-            new[variant].update(units)
-            parts.append((self.known[variant].__getitem__, units))
-        for variant, units in enumerate(new):
-            self._learn([u for u in units if u not in self.known[variant]], variant)
-        return [list(chain.from_iterable(map(known, units))) for known, units in parts]
-
-    def _learn(self, units: list[str], variant: int) -> None:
-        """Split words that are not known yet."""
-        seed = self.seed * len(self.known) + variant
-        hashed = lambda unit: xxh3_64_intdigest(unit.encode("utf-8", "surrogatepass"), seed)
-        known, short = self.known[variant], []
-        for unit in units:
+    def _forget(self) -> None:
+        """Start with no remembered splits but an empty one, numbered 0. Each has a word, the
+        turns passed over, its pieces and the number of turns that it took."""
+        self.first: dict[str, int] = {}
+        self.after: list[dict[int, int]] = []
+        self.made_from: list[tuple[str, tuple[int, ...]]] = [("", ())]
+        self.split_ids: list[tuple[int, ...]] = [()]
+        self.turns = np.zeros(1, np.int32)
+
+    def encode(self, texts: list[str | None], keys: list[int]) -> list[list[int]]:
+        """Ids of each text's pieces; null and empty texts have none. With dropout, texts with
+        different keys are split independently."""
+        if len(self.split_ids) > REMEMBERED:
+            self._forget()
+        found = [UNIT.findall(SPACE + text.replace(SPACE, OWN_SIGN).replace(" ", SPACE)) if text else []
+                 for text in texts]
+        units, sizes = list(chain.from_iterable(found)), np.array(list(map(len, found)), np.int64)
+        ends = sizes.cumsum()
+        lone = [at for at, unit in enumerate(units) if len(unit) > SHORT] if self.limit else []
+        new = list(set(units) - self.first.keys() - {units[at] for at in lone})
+        self.first.update(zip(new, self._learn([(unit, ()) for unit in new])))
+        splits = np.array([self.first.get(unit, 0) for unit in units], np.int64)
+        if self.limit:
+            places = (np.arange(len(units)) - np.repeat(ends - sizes, sizes)).astype(np.uint64)
+            own = mixed(np.array(keys, np.int64).view(np.uint64) ^ mixed(self.seed))
+            draws = mixed(np.repeat(own, sizes) + places)
+            self._pass_over(splits, draws)
+        pieces = list(map(self.split_ids.__getitem__, splits.tolist()))
+        for at in lone:
+            # Each merge brings up to two new pairs, so there are fewer turns than this.
+            turns = np.arange(3 * len(units[at]), dtype=np.uint64)
+            skipped = np.flatnonzero(self._passed_over(draws[at] + turns))
+            pieces[at] = self.split(units[at], skipped.tolist())[0]
+        return [list(chain.from_iterable(pieces[a:b])) for a, b in zip((ends - sizes).tolist(), ends.tolist())]
+
+    def _passed_over(self, draws: np.ndarray) -> np.ndarray:
+        return mixed(draws) >> np.uint64(32) < self.limit
+
+    def _pass_over(self, splits: np.ndarray, draws: np.ndarray) -> None:
+        """Draw for every turn of each word, and replace its split by the one that results."""
+        rows, turn = np.arange(len(splits)), 0
+        while len(rows := rows[self.turns[splits[rows]] > turn]):
+            skipped = rows[self._passed_over(draws[rows] + np.uint64(turn))]
+            before, which = np.unique(splits[skipped], return_inverse=True)
+            if turn == len(self.after):
+                self.after.append({})
+            before, after = before.tolist(), self.after[turn]
+            new = [b for b in before if b not in after]
+            made = self._learn([(unit, (*skips, turn)) for unit, skips in map(self.made_from.__getitem__, new)])
+            after.update(zip(new, made))
+            splits[skipped] = np.array([after[b] for b in before], np.int64)[which]
+            turn += 1
+
+    def _learn(self, wanted: list[tuple[str, tuple[int, ...]]]) -> range:
+        """Split words with given turns passed over; returns the numbers of the new splits."""
+        made: list[tuple[list[int], int]] = [([], 0)] * len(wanted)
+        short = []
+        for at, (unit, skips) in enumerate(wanted):
             if len(unit) > SHORT or unit.startswith(SPACE * 2) or OWN_SIGN in unit:
-                known[unit] = self.split(unit, hashed(unit))
+                made[at] = self.split(unit, skips)
             else:
-                short.append(unit)
-        short.sort(key=len)
-        for at in range(0, len(short), 4_000):
-            part = short[at:at + 4_000]
-            known.update(zip(part, self.split_all(part, np.array(list(map(hashed, part)), np.uint64))))
-
-    def _passed_over(self, word: np.ndarray, at: np.ndarray, piece: np.ndarray) -> np.ndarray:
-        """Whether the merges to these pieces, at these places of these words, are skipped."""
-        place = at.astype(np.uint64) << np.uint64(32) | piece.astype(np.uint64)
-        return mixed(word ^ mixed(place)) >> np.uint64(32) < self.limit
+                short.append(at)
+        short.sort(key=lambda at: len(wanted[at][0]))
+        for start in range(0, len(short), 4_000):
+            part = short[start:start + 4_000]
+            for at, split in zip(part, self.split_all(*zip(*[wanted[at] for at in part]))):
+                made[at] = split
+        numbers = range(len(self.split_ids), len(self.split_ids) + len(wanted))
+        self.made_from += wanted
+        self.split_ids += [tuple(ids) for ids, _ in made]
+        self.turns = np.r_[self.turns, np.array([turns for _, turns in made], np.int32)]
+        return numbers
 
     def _join_rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         keys = left.astype(np.int64) << 32 | right
         at = np.minimum(np.searchsorted(self.join_keys, keys), len(self.join_keys) - 1)
         return self.join_ranks[np.where((self.join_keys[at] == keys) & (left >= 0) & (right >= 0), at, -1)]
 
-    def split_all(self, units: list[str], words: np.ndarray) -> list[list[int]]:
+    def split_all(self, units: Sequence[str], skips: Sequence[Sequence[int]]) -> list[tuple[list[int], int]]:
         """``split`` for many short words at a time. Each row is a word; a step takes the best
         pair of every row's agenda and merges it or passes it over."""
         sizes = np.array(list(map(len, units)))
@@ -119,31 +161,29 @@ class PieceCodec:
         symbols = np.full((len(units), width), -2, np.int32)  # below zero: no piece, or past the end
         symbols[np.arange(width) < sizes[:, None]] = self.chars[points]
         lone = np.flatnonzero((symbols == -1).any(1))
-        starts = np.tile(np.arange(width, dtype=np.int32), (len(units), 1))
         agenda = np.full((len(units), width), NEVER, np.int32)
         agenda[:, :-1] = self._join_rank(symbols[:, :-1], symbols[:, 1:])
         done, rows = np.full_like(symbols, -2), np.arange(len(units))
         columns = np.arange(width)
+        passed_over = np.zeros((len(units), 3 * width), bool)
+        passed_over[np.repeat(rows, list(map(len, skips))), list(chain.from_iterable(skips))] = True
+        turns, turn = np.zeros(len(units), np.int32), 0
         while len(rows):
             at, every = agenda.argmin(1), np.arange(len(rows))
             best = agenda[every, at]
             ended = best == NEVER
             if ended.any():
-                done[rows[ended]] = symbols[ended]
+                done[rows[ended]], turns[rows[ended]] = symbols[ended], turn
                 left = ~ended
-                rows, symbols, starts, agenda, at, best = (
-                    x[left] for x in (rows, symbols, starts, agenda, at, best))
+                rows, symbols, agenda, at, best = (x[left] for x in (rows, symbols, agenda, at, best))
                 every = np.arange(len(rows))
             piece = self.ranked[best]
             agenda[every, at] = NEVER
-            merge = every
-            if self.limit:
-                merge = every[~self._passed_over(words[rows], starts[every, at], piece)]
-                at, piece = at[merge], piece[merge]
+            merge = every[~passed_over[rows, turn]]
+            at, piece, turn = at[merge], piece[merge], turn + 1
             # Close the gap that the pair's right half leaves.
             source = np.minimum(columns + (columns > at[:, None]), width - 1)
             symbols[merge] = np.take_along_axis(symbols[merge], source, 1)
-            starts[merge] = np.take_along_axis(starts[merge], source, 1)
             agenda[merge] = np.take_along_axis(agenda[merge], np.minimum(columns + (columns >= at[:, None]), width - 1), 1)
             symbols[merge, at] = piece
             agenda[merge, at] = self._join_rank(piece, symbols[merge, at + 1])
@@ -151,14 +191,15 @@ class PieceCodec:
             agenda[merge[inner], at[inner] - 1] = self._join_rank(
                 symbols[merge[inner], at[inner] - 1], piece[inner])
         flat, kept = done[done >= 0].tolist(), (done >= 0).sum(1).cumsum().tolist()
-        found = [flat[a:b] for a, b in zip([0, *kept], kept)]
+        found = [(flat[a:b], n) for a, b, n in zip([0, *kept], kept, turns.tolist())]
         for row in lone:  # characters without a piece become bytes
-            found[row] = self.split(units[row], int(words[row]))
+            found[row] = self.split(units[row], skips[row])
         return found
 
-    def split(self, unit: str, word: int) -> list[int]:
-        """Ids of one word of any length, by merging from an agenda of candidate pairs."""
-        cost = self.cost
+    def split(self, unit: str, skips: Sequence[int]) -> tuple[list[int], int]:
+        """Ids of one word of any length, by merging from an agenda of candidate pairs, of which
+        those whose turns are in ``skips`` are passed over; and the number of turns."""
+        cost, skips, turn = self.cost, set(skips), -1
         symbols: list[str | None] = list(unit)
         size = len(symbols)
         before, after = list(range(-1, size - 1)), list(range(1, size + 1))
@@ -170,8 +211,8 @@ class PieceCodec:
             left, other = symbols[at], after[at]
             if left is None or other >= size or len(left) + len(symbols[other]) != len(pair):
                 continue  # one of the two was merged meanwhile
-            if self.limit and self._passed_over(np.array([word], np.uint64), np.array([at]),
-                                                np.array([self.id_of[pair]]))[0]:
+            turn += 1
+            if turn in skips:
                 continue
             symbols[at], symbols[other] = pair, None
             after[at] = following = after[other]
@@ -189,7 +230,7 @@ class PieceCodec:
                 ids += [self.byte_ids[b] for b in (SPACE if symbol == OWN_SIGN else symbol).encode()]
             else:
                 ids.append(found)
-        return ids
+        return ids, turn + 1
 
     def decode(self, ids: list[int]) -> str:
         """The text that the pieces were made from."""
@@ -216,12 +257,13 @@ def model_bytes(path: str) -> bytes:
 
 
 def encode_pieces(docs: DataFrame, model_path: str | None = None, dropout: float = 0.1, seed: int = 0,
-                  keep: list[str] | None = None) -> DataFrame:
+                  keep: list[str] | None = None, key: Sequence[str] = ("doc_id",)) -> DataFrame:
     """``keep`` (doc_id by default), pieces, n_pieces and ``lossless`` for each row of ``docs``.
 
     ``lossless`` tells that the pieces were decoded again and gave the text. Null and empty
-    texts have no pieces; repeated rows get equal pieces. The model file (a few hundred
-    kilobytes) is read by the caller and travels with the job.
+    texts have no pieces. Rows that differ in a column of ``key`` are split independently, and
+    repeated rows get equal pieces. The model file (a few hundred kilobytes) is read by the
+    caller and travels with the job.
     """
     model, keep = model_bytes(model_path or default_model()), keep or ["doc_id"]
     types = {f.name: f.dataType.simpleString() for f in docs.schema}
@@ -243,5 +285,5 @@ def encode_pieces(docs: DataFrame, model_path: str | None = None, dropout: float
 
     schema = ", ".join([*(f"`{c}` {types[c]}" for c in keep),
                         "pieces array<int>, n_pieces long, lossless boolean"])
-    return (docs.select(*dict.fromkeys([*keep, "text"]), docs["doc_id"].alias("_key"))
+    return (docs.select(*dict.fromkeys([*keep, "text"]), F.xxhash64(*key).alias("_key"))
             .mapInArrow(run, schema))

@@ -10,7 +10,6 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
-from xxhash import xxh3_64_intdigest
 
 from shopflow.llm import queries
 from shopflow.llm.language_model import score_texts
@@ -137,7 +136,27 @@ def test_pieces_decode_to_the_text(odd_docs):
 
 
 def test_short_and_long_words_are_split_alike():
-    codec = PieceCodec(model_bytes(default_model()), dropout=0.2, seed=9, variants=1)
-    words = ["▁thereafter", "▁understanding", "tion", "▁", "▁éclairé", "▁x狼y", "▁aaaaaaaaaaaaaaaa"]
-    hashed = [xxh3_64_intdigest(w.encode(), 9) for w in words]
-    assert codec.split_all(words, np.array(hashed, np.uint64)) == [codec.split(w, h) for w, h in zip(words, hashed)]
+    codec, rng = PieceCodec(model_bytes(default_model())), random.Random(9)
+    words = ["▁thereafter", "▁understanding", "tion", "▁", "▁éclairé", "▁x狼y", "▁aaaaaaaaaaaaaaaa"] * 20
+    skips = [[turn for turn in range(3 * len(w)) if rng.random() < 0.2] for w in words]
+    assert codec.split_all(words, skips) == [codec.split(w, s) for w, s in zip(words, skips)]
+
+
+def test_every_occurrence_of_a_word_is_split_anew(spark):
+    docs = spark.createDataFrame([(i, copy, " understanding" * 200) for i in range(20) for copy in (1, 2)],
+                                 "doc_id long, copy int, text string")
+    rows = encode_pieces(docs, dropout=0.3, seed=5, key=["doc_id", "copy"]).collect()
+    assert all(r["lossless"] for r in rows) and len({tuple(r["pieces"]) for r in rows}) == len(rows)
+    codec = PieceCodec(model_bytes(default_model()))
+    text = "".join(codec.pieces[i] + "|" for i in rows[0]["pieces"])
+    assert len(set(re.findall("▁[^▁]+", text))) > 10
+
+
+def test_turns_are_passed_over_as_often_as_asked():
+    """Against splits whose turns are drawn one by one."""
+    codec, rng = PieceCodec(model_bytes(default_model()), dropout=0.2, seed=3), random.Random(3)
+    made = codec.encode(["thereafter"] * 20_000, list(range(20_000)))
+    drawn = [codec.split("▁thereafter", [t for t in range(40) if rng.random() < 0.2])[0] for _ in range(20_000)]
+    got, wanted = Counter(map(tuple, made)), Counter(map(tuple, drawn))
+    for ids, n in wanted.most_common(10):
+        assert abs(got[ids] - n) < 6 * math.sqrt(2 * n)
