@@ -10,12 +10,12 @@ overwrites them, so a stop or failure neither loses nor repeats rows.
 
 ``watermarked_activity`` is the cheaper, bounded-state form: Spark's state store
 keeps each day's devices until the event-time watermark passes the day, and
-events behind the watermark are dropped.
+events behind the watermark are dropped. Entries from clocks far ahead go to its rejects.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -199,6 +199,18 @@ def read_first_seen(spark: SparkSession, root: str) -> DataFrame:
 MAX_CLOCK_AHEAD = "1 day"
 
 
+def _clock_is_sane() -> Column:
+    latest = F.col("timestamp") + F.expr(f"INTERVAL {MAX_CLOCK_AHEAD}")
+    return F.coalesce(F.col("event_time") <= latest, F.lit(False))
+
+
+def clock_ahead_entries(records: DataFrame, tz: str = "UTC") -> DataFrame:
+    """Session entries that ``watermarked_activity`` leaves out for their clock, as rejects."""
+    return (pl.decode_events(records, tz)
+            .where(F.col("is_entry") & F.col("mid").isNotNull() & ~_clock_is_sane())
+            .select("topic", "partition", "offset", "value", F.lit("clock_ahead").alias("reason")))
+
+
 def watermarked_activity(records: DataFrame, delay: str = "26 hours", tz: str = "UTC"
                          ) -> DataFrame:
     """Session entries deduplicated per (dt, mid) within an event-time watermark.
@@ -209,8 +221,7 @@ def watermarked_activity(records: DataFrame, delay: str = "26 hours", tz: str =
     device seen again after its state expired would be emitted again.
     """
     events = pl.decode_events(records, tz)
-    sane = F.col("event_time") <= F.col("timestamp") + F.expr(f"INTERVAL {MAX_CLOCK_AHEAD}")
-    entries = (events.where(F.col("is_entry") & F.col("mid").isNotNull() & sane)
+    entries = (events.where(F.col("is_entry") & F.col("mid").isNotNull() & _clock_is_sane())
                .select(*ACTIVITY_COLUMNS, "event_time"))
     return (entries.withWatermark("event_time", delay)
             .dropDuplicatesWithinWatermark(["dt", "mid"]))
@@ -218,17 +229,29 @@ def watermarked_activity(records: DataFrame, delay: str = "26 hours", tz: str =
 
 def start_watermarked_activity(records: DataFrame, root: str, trigger: str = BATCH_INTERVAL,
                                delay: str = "26 hours", tz: str = "UTC") -> StreamingQuery:
-    """Append watermarked activity rows to ``root/activity`` split by event day."""
-    rows = watermarked_activity(records, delay, tz).drop("event_time")
-    writer = (rows.writeStream.format("parquet").outputMode("append").partitionBy("dt")
-              .option("path", f"{root.rstrip('/')}/activity"))
-    return start(writer, f"{root.rstrip('/')}/_checkpoint", trigger)
+    """Write watermarked activity rows to ``root/activity/batch_id=N/dt=D`` and entries whose
+    clock is too far ahead to ``root/rejects/batch_id=N``."""
+    base = root.rstrip("/")
+    rows = watermarked_activity(records, delay, tz).select(F.struct(*ACTIVITY_COLUMNS).alias("entry"))
+    ahead = clock_ahead_entries(records, tz).select(F.struct(*REJECT_SCHEMA.names).alias("reject"))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()  # the state is read and updated once
+        try:
+            write_batch(batch.where("entry is not null").select("entry.*"), f"{base}/activity", batch_id, ["dt"])
+            write_batch(batch.where("reject is not null").select("reject.*")
+                        .dropDuplicates(["topic", "partition", "offset"]), f"{base}/rejects", batch_id)
+        finally:
+            batch.unpersist()
+
+    writer = rows.unionByName(ahead, allowMissingColumns=True).writeStream.foreachBatch(write)
+    return start(writer, f"{base}/_checkpoint", trigger)
 
 
 def read_watermarked_activity(spark: SparkSession, root: str) -> DataFrame:
-    """Rows the watermarked stream committed (read through its sink's log)."""
-    return (spark.read.schema(_BATCH_ACTIVITY_SCHEMA).parquet(f"{root.rstrip('/')}/activity")
-            .select(*ACTIVITY_COLUMNS))
+    """All activity rows written so far by the watermarked stream; ``read_stream_rejects``
+    reads its rejects."""
+    return read_stream_activity(spark, root)
 
 
 def state_progress(spark: SparkSession, query: StreamingQuery) -> DataFrame:

@@ -8,6 +8,7 @@ and runs it again from the same checkpoint.
 from __future__ import annotations
 
 import glob
+import json
 import os
 import tempfile
 from collections import defaultdict
@@ -66,6 +67,23 @@ def test_daily_activity_stream_emits_each_device_day_once(spark, folder):
     assert spark_rows(rejects) == spark_rows(pl.page_log_rejects(records))
 
 
+def test_watermarked_stream_accounts_for_every_entry(spark):
+    """Made-up entries, one a minute; every fifth device's clock is three days ahead."""
+    start = 1_700_000_000
+    rows = [("page_log", 0, i, start + 60 * i, json.dumps(
+        {"common": {"mid": f"m{i % 20}"}, "page": {"page_id": "home"},
+         "ts": 1000 * (start + 60 * i + (3 * 86400 if i % 5 == 0 else 0))})) for i in range(100)]
+    records = (spark.createDataFrame(rows, "topic string, partition int, offset long, s long, value string")
+               .select(F.lit(None).cast("string").alias("key"), "value", "topic", "partition", "offset",
+                       F.timestamp_seconds("s").alias("timestamp")))
+    root = replay(spark, records, lambda s, r: sa.start_watermarked_activity(s, r, "available_now"))
+    rejects = sa.read_stream_rejects(spark, root).collect()
+    assert {(r["offset"], r["reason"]) for r in rejects} == {(i, "clock_ahead") for i in range(0, 100, 5)}
+    entries = pl.session_entries(records).where(~F.col("offset").isin([r["offset"] for r in rejects]))
+    got = sa.read_watermarked_activity(spark, root).select("dt", "mid")
+    assert spark_rows(got) == spark_rows(entries.select("dt", "mid").distinct())
+
+
 def test_daily_activity_batch_replay_leaves_output_unchanged(spark, small_dir):
     records = load(spark, small_dir, "page_log")
     root = tempfile.mkdtemp(prefix="replay-")
