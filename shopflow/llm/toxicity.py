@@ -96,7 +96,8 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, per_class: int = 10_000, f
 
     An entry must follow at least ``least_contexts`` different words in toxic documents:
     copies of one document count once in this way. A pair of words that holds an entry and
-    stands in as many harmless documents as toxic ones becomes an exception. Without toxic
+    stands in as many harmless documents as toxic ones becomes an exception; entries are rare
+    in harmless documents, so these pairs are few. Without toxic
     examples the lexicon is empty and every score is low.
     """
     sample = settled(labelled_sample(docs, labels, per_class, folds))
@@ -127,8 +128,8 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, per_class: int = 10_000, f
     exceptions = []
     if weights:
         harmless = (seen.where("other >= 3 and other >= toxic and not startswith(pair, '_')")
-                    .where(F.col("word").isin(list(weights)[:200]))
-                    .orderBy(F.desc("other"), "pair").limit(most_entries).collect())
+                    .join(entries.select("word"), "word", "left_semi")
+                    .orderBy(F.desc("other"), "pair").collect())
         exceptions = [r["pair"].replace("_", " ") for r in harmless]
     lexicon = Lexicon(weights, exceptions)
     fit_curve(lexicon, sample)

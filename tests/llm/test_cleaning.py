@@ -167,6 +167,17 @@ def test_toxicity_of_held_out_documents(spark, data_root):
     assert all(0 <= r["score"] <= 1 for r in scored)
 
 
+def test_every_entry_can_have_exceptions(spark):
+    """Words and labels are made up for the test; "zzz" comes last in a lexicon of over 200 entries."""
+    words = [f"{a}{b}x" for a in "abcdefghijklmnop" for b in "abcdefghijklmnop"] + ["zzz"]
+    toxic = [" ".join(f"before{c} {w}" for w in words) for c in "abcdef"]
+    texts = toxic + ["a safe zzz"] * 3 + ["nothing here"] * 400
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    labels = docs.select("doc_id", (F.col("doc_id") < len(toxic)).cast("int").alias("toxic"))
+    lexicon = learn_lexicon(docs, labels, folds=1 << 30)
+    assert list(lexicon.weights).index("zzz") > 200 and lexicon.exceptions == ["safe zzz"]
+
+
 def test_toxicity_without_labels_or_documents(spark, odd_docs, no_labels):
     lexicon = learn_lexicon(odd_docs, no_labels)
     rows = score_toxicity(odd_docs, lexicon).collect()
