@@ -161,10 +161,9 @@ def mix_documents(docs: DataFrame, labels: DataFrame, targets: dict[str, float],
 
 
 def repeat_by_copies(docs: DataFrame, labels: DataFrame, targets: dict[str, float],
-                     least_rate: float = 1.0, budget: float = 1.25, seed: int = 0) -> DataFrame:
+                     least_rate: float = 1.0, budget: float | None = None, seed: int = 0) -> DataFrame:
     """``docs`` with each row as often as its mixing rate says, all columns as they are, and
-    ``copy``, which numbers the uses of a row from 1. By
-    default no document is left out, and tokens grow by about a quarter: where that can't
-    meet the targets, the rates come as near to them as it allows."""
+    ``copy``, which numbers the uses of a row from 1. By default no document is left out, so
+    tokens grow until the other domains outweigh the one that is farthest above its share."""
     mixed = mix_documents(docs, labels, targets, least_rate, seed, docs.columns, budget)
     return mixed.where("copies > 0").select(*docs.columns, F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+import corpus_pipeline
 from shopflow.llm import queries
 from shopflow.llm.language_model import score_texts
 from shopflow.llm.mixing import DOMAINS, fit_rates, mix_documents
@@ -84,6 +85,24 @@ def test_rates_meet_the_targets(spark, data_root):
     assert min(r["rate"] for r in rows) >= 0
 
 
+def test_mixed_documents_meet_the_targets(spark, tmp_path):
+    """Shares of the tokens that come out of the stage, with every document used. Texts and
+    labels are made up for the test."""
+    rng, sizes = random.Random(1), {"good": 800, "poor": 160, "toxic": 40}
+    kinds = [name for name, n in sizes.items() for _ in range(n)]
+    docs = [(i, " ".join(rng.choices([f"{kind}{k}" for k in range(30)], k=30))) for i, kind in enumerate(kinds)]
+    labels = [(i, int(kind == "good"), int(kind == "toxic")) for i, kind in enumerate(kinds)]
+    spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    mixed = corpus_pipeline.mix_domains(spark, spark.createDataFrame(docs, "doc_id long, text string"), str(tmp_path))
+    uses = Counter(r["doc_id"] for r in mixed.select("doc_id").collect())
+    assert len(uses) == len(docs)
+    tokens_of = Counter()
+    for i, n in uses.items():
+        tokens_of[kinds[i]] += n
+    shares = {name: n / uses.total() for name, n in tokens_of.items()}
+    assert shares == pytest.approx(corpus_pipeline.TARGETS, abs=0.01)
+
+
 def test_rates_never_fall_below_the_least(spark):
     rng = np.random.default_rng(0)
     docs = spark.createDataFrame([(i, int(rng.integers(0, 500)), [float(x) for x in rng.dirichlet([1, .3, .1])])
