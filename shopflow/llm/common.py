@@ -85,6 +85,32 @@ def words_of(text: str | None) -> list[bytes]:
     return text.encode("utf-8", "replace").lower().split() if text else []
 
 
+#: Lower-cases A-Z and turns every other ASCII character that isn't a digit or letter into a space.
+TERM_BYTES = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256)).lower()
+
+
+def terms_of(text: str | None) -> list[bytes]:
+    """Runs of digits, letters and characters beyond ASCII as UTF-8, with A-Z lower-cased."""
+    return text.encode("utf-8", "replace").translate(TERM_BYTES).split() if text else []
+
+
+def item_blocks(items: DataFrame, most: int) -> Iterator[dict[str, list[str]]]:
+    """Texts of ``items`` (item_id, text) by id as text, in blocks of about ``most`` characters
+    each, so that what is sent to tasks at once has a bound. Rows that share an id belong to one
+    item. Rows without an id or text are left out."""
+    block: dict[str, list[str]] = {}
+    size = 0
+    rows = items.select(F.col("item_id").cast("string").alias("item_id"), "text").where("item_id is not null and text is not null")
+    for row in rows.distinct().orderBy("item_id", "text").toLocalIterator():
+        if size >= most and row["item_id"] not in block:
+            yield block
+            block, size = {}, 0
+        block.setdefault(row["item_id"], []).append(row["text"])
+        size += len(row["text"])
+    if block:
+        yield block
+
+
 def hashes(items: list[bytes]) -> np.ndarray:
     return np.fromiter(map(xxh3_64_intdigest, items), np.uint64, len(items))
 

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopflow.llm.clustering import cluster_vectors
 from shopflow.llm.common import in_fold, read_table
+from shopflow.llm.decontamination import find_benchmark
 from shopflow.llm.jaccard import near_duplicate_classes
 from shopflow.llm.language_model import score_texts
 from shopflow.llm.mixing import DOMAINS, mix_documents
@@ -14,6 +16,7 @@ from shopflow.llm.pieces import encode_pieces
 from shopflow.llm.pii import find_personal_data
 from shopflow.llm.quality import judge_quality
 from shopflow.llm.repeats import remove_repeats
+from shopflow.llm.search import search_ranked
 from shopflow.llm.toxicity import learn_lexicon, score_toxicity
 from shopflow.llm.warc import read_archives, write_archives
 from shopflow.session import new_run_dir
@@ -84,3 +87,21 @@ def document_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of every document without passages of 50 bytes that an earlier one holds."""
     return remove_repeats(read_table(spark, tables_dir, "documents"), length=50)
+
+
+def embedding_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Eight clusters of the embeddings after ten rounds, with exact distances."""
+    return cluster_vectors(read_table(spark, tables_dir, "embeddings"), count=8, rounds=10)
+
+
+def benchmark_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that rank highest for each benchmark item."""
+    return search_ranked(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"), k=10)
+
+
+def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents hold ten words in a row of a benchmark item, and how much of them."""
+    found = find_benchmark(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"), width=10)
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+                        (F.col("n_hit") > 0).alias("contaminated"), "items", "spans")
