@@ -5,8 +5,7 @@ has come is passed over with a fixed probability, so a word gets different split
 all decode to the same text. Each occurrence of a word draws anew. Whether a turn is passed
 over follows from a hash keyed with the seed, the document, the word's position in its text
 and the turn: the same call always gives the same pieces, on any partitioning and after any
-retry. What a word becomes when given turns are passed over is the same everywhere, so only
-that is remembered.
+retry. Workers remember what a word becomes when no turn is passed over.
 """
 
 from __future__ import annotations
@@ -15,10 +14,13 @@ import heapq
 import os
 import re
 from collections.abc import Sequence
-from itertools import chain
+from functools import lru_cache
+from itertools import chain, repeat
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -33,9 +35,40 @@ OWN_SIGN = "\ud800"
 UNIT = re.compile(rf"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
 #: Rank of two pieces that don't join.
 NEVER = np.iinfo(np.int32).max
-#: Splits of words that a worker remembers, and the longest words that are merged many at a
-#: time. With dropout, longer ones hardly ever split alike and aren't remembered.
-REMEMBERED, SHORT = 500_000, 24
+#: Words whose undisturbed split a worker remembers, and the longest words that are merged many
+#: at a time: their turns fit 64 bits, as each merge brings up to two new pairs.
+REMEMBERED, SHORT = 500_000, 22
+#: Characters encoded at a time, unless a single text has more.
+SLICE = 2_000_000
+
+
+class Splits(NamedTuple):
+    """Pieces of many words: those of a word are ``sizes`` ids from ``starts`` on. ``turns`` is
+    how many pairs had their turn."""
+    ids: np.ndarray
+    starts: np.ndarray
+    sizes: np.ndarray
+    turns: np.ndarray
+
+    def plus(self, more: Splits) -> Splits:
+        """These words and then ``more``."""
+        return Splits(*map(np.concatenate, zip(self, more._replace(starts=more.starts + len(self.ids)))))
+
+    def of(self, words: np.ndarray) -> np.ndarray:
+        """Ids of the given words, one after another."""
+        return self.ids[runs(self.starts[words], self.sizes[words])]
+
+
+def runs(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """start, start + 1, ... for ``sizes`` numbers of every start, one run after another."""
+    return np.repeat(starts - (sizes.cumsum() - sizes), sizes) + np.arange(sizes.sum())
+
+
+def sums(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Sums of runs of ``values`` of the given sizes."""
+    total = np.concatenate([np.zeros(1, values.dtype), values.cumsum(dtype=values.dtype)])
+    ends = sizes.cumsum()
+    return total[ends] - total[ends - sizes]
 
 
 class PieceCodec:
@@ -46,16 +79,23 @@ class PieceCodec:
         ids = range(processor.get_piece_size())
         self.pieces = [processor.id_to_piece(i) for i in ids]
         self.byte_ids = [processor.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
-        self.byte_of = {i: b for b, i in enumerate(self.byte_ids)}
-        self.id_of = {self.pieces[i]: i for i in ids if i not in self.byte_of and not (
+        self.id_of = {self.pieces[i]: i for i in ids if not (processor.is_byte(i) or
             processor.is_control(i) or processor.is_unknown(i) or processor.is_unused(i))}
         self.cost = {piece: -processor.get_score(i) for piece, i in self.id_of.items()}
         if any(re.search(rf"[^{SPACE}]{SPACE}|\n", piece) for piece in self.id_of):
             raise ValueError("the model has pieces that span words")
         self.limit, self.seed = np.uint64(int(dropout * (1 << 32))), np.array([seed], np.int64).view(np.uint64)
+        # Bytes above 127 are written as Python escapes them, until their neighbours complete them.
+        self.written = [piece.replace(SPACE, " ") for piece in self.pieces]
+        for byte, i in enumerate(self.byte_ids):
+            self.written[i] = bytes([byte]).decode("utf-8", "surrogateescape")
         self._forget()
         self._tabulate_joins()
 
+    def _forget(self) -> None:
+        """Know no word but the empty one, numbered 0, which stands for words that are too long."""
+        self.known, self.splits = {"": 0}, listed([([], 0)])
+
     def _tabulate_joins(self) -> None:
         """The piece of each single character, and for every two pieces that join, the rank
         of the joined one: tables for merging many words at once."""
@@ -74,100 +114,82 @@ class PieceCodec:
         self.join_keys = np.array(sorted(joins), np.int64)
         self.join_ranks = np.array([joins[k] for k in sorted(joins)] + [NEVER], np.int32)
 
-    def _forget(self) -> None:
-        """Start with no remembered splits but an empty one, numbered 0. Each has a word, the
-        turns passed over, its pieces and the number of turns that it took."""
-        self.first: dict[str, int] = {}
-        self.after: list[dict[int, int]] = []
-        self.made_from: list[tuple[str, tuple[int, ...]]] = [("", ())]
-        self.split_ids: list[tuple[int, ...]] = [()]
-        self.turns = np.zeros(1, np.int32)
-
-    def encode(self, texts: list[str | None], keys: list[int]) -> list[list[int]]:
+    def encode(self, texts: list[str | None], keys: list[int]) -> pa.ListArray:
         """Ids of each text's pieces; null and empty texts have none. With dropout, texts with
         different keys are split independently."""
-        if len(self.split_ids) > REMEMBERED:
-            self._forget()
         found = [UNIT.findall(SPACE + text.replace(SPACE, OWN_SIGN).replace(" ", SPACE)) if text else []
                  for text in texts]
-        units, sizes = list(chain.from_iterable(found)), np.array(list(map(len, found)), np.int64)
-        ends = sizes.cumsum()
-        lone = [at for at, unit in enumerate(units) if len(unit) > SHORT] if self.limit else []
-        new = list(set(units) - self.first.keys() - {units[at] for at in lone})
-        self.first.update(zip(new, self._learn([(unit, ()) for unit in new])))
-        splits = np.array([self.first.get(unit, 0) for unit in units], np.int64)
-        if self.limit:
-            places = (np.arange(len(units)) - np.repeat(ends - sizes, sizes)).astype(np.uint64)
-            own = mixed(np.array(keys, np.int64).view(np.uint64) ^ mixed(self.seed))
-            draws = mixed(np.repeat(own, sizes) + places)
-            self._pass_over(splits, draws)
-        pieces = list(map(self.split_ids.__getitem__, splits.tolist()))
-        for at in lone:
-            # Each merge brings up to two new pairs, so there are fewer turns than this.
-            turns = np.arange(3 * len(units[at]), dtype=np.uint64)
-            skipped = np.flatnonzero(self._passed_over(draws[at] + turns))
-            pieces[at] = self.split(units[at], skipped.tolist())[0]
-        return [list(chain.from_iterable(pieces[a:b])) for a, b in zip((ends - sizes).tolist(), ends.tolist())]
-
-    def _passed_over(self, draws: np.ndarray) -> np.ndarray:
-        return mixed(draws) >> np.uint64(32) < self.limit
-
-    def _pass_over(self, splits: np.ndarray, draws: np.ndarray) -> None:
-        """Draw for every turn of each word, and replace its split by the one that results."""
-        rows, turn = np.arange(len(splits)), 0
-        while len(rows := rows[self.turns[splits[rows]] > turn]):
-            skipped = rows[self._passed_over(draws[rows] + np.uint64(turn))]
-            before, which = np.unique(splits[skipped], return_inverse=True)
-            if turn == len(self.after):
-                self.after.append({})
-            before, after = before.tolist(), self.after[turn]
-            new = [b for b in before if b not in after]
-            made = self._learn([(unit, (*skips, turn)) for unit, skips in map(self.made_from.__getitem__, new)])
-            after.update(zip(new, made))
-            splits[skipped] = np.array([after[b] for b in before], np.int64)[which]
-            turn += 1
+        words, sizes = list(chain.from_iterable(found)), np.array(list(map(len, found)), np.int64)
+        if len(self.known) > REMEMBERED:
+            self._forget()
+        new = [word for word in set(words) - self.known.keys() if len(word) <= SHORT]
+        self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
+        self.splits = self.splits.plus(self.split_all(new))
+        places = (np.arange(len(words)) - np.repeat(sizes.cumsum() - sizes, sizes)).astype(np.uint64)
+        own = mixed(np.array(keys, np.int64).view(np.uint64) ^ mixed(self.seed))
+        at, splits = self._draw(words, mixed(np.repeat(own, sizes) + places))
+        ends = np.r_[0, sums(splits.sizes[at], sizes).cumsum()]
+        return pa.ListArray.from_arrays(ends.astype(np.int32), splits.of(at))
 
-    def _learn(self, wanted: list[tuple[str, tuple[int, ...]]]) -> range:
-        """Split words with given turns passed over; returns the numbers of the new splits."""
-        made: list[tuple[list[int], int]] = [([], 0)] * len(wanted)
-        short = []
-        for at, (unit, skips) in enumerate(wanted):
-            if len(unit) > SHORT or unit.startswith(SPACE * 2) or OWN_SIGN in unit:
-                made[at] = self.split(unit, skips)
-            else:
-                short.append(at)
-        short.sort(key=lambda at: len(wanted[at][0]))
-        for start in range(0, len(short), 4_000):
-            part = short[start:start + 4_000]
-            for at, split in zip(part, self.split_all(*zip(*[wanted[at] for at in part]))):
-                made[at] = split
-        numbers = range(len(self.split_ids), len(self.split_ids) + len(wanted))
-        self.made_from += wanted
-        self.split_ids += [tuple(ids) for ids, _ in made]
-        self.turns = np.r_[self.turns, np.array([turns for _, turns in made], np.int32)]
-        return numbers
+    def _passed_over(self, draws: np.ndarray, turns: np.ndarray) -> np.ndarray:
+        return mixed(draws + turns.astype(np.uint64)) >> np.uint64(32) < self.limit
+
+    def _draw(self, words: list[str], draws: np.ndarray) -> tuple[np.ndarray, Splits]:
+        """Draw for every turn of each word. Words of which no turn is passed over keep the split
+        that is known; the others are split anew, equal ones with equal draws once. Returns
+        splits and the place of each word's there."""
+        at = np.fromiter(map(self.known.get, words, repeat(0)), np.int64, len(words))
+        turns = self.splits.turns[at]
+        drawn = self._passed_over(np.repeat(draws, turns), runs(np.zeros_like(turns), turns))
+        anew = np.flatnonzero(sums(drawn.astype(np.int64), turns))
+        most = 3 * np.fromiter((len(words[i]) for i in anew.tolist()), np.int64, len(anew)) - 3
+        turn = runs(np.zeros_like(most), most)
+        skips = sums(self._passed_over(np.repeat(draws[anew], most), turn).astype(np.uint64) << turn.astype(np.uint64), most)
+        order = np.lexsort((skips, at[anew]))
+        anew, skips = anew[order], skips[order]
+        first = np.r_[True, (np.diff(at[anew]) != 0) | (skips[1:] != skips[:-1])][:len(anew)]
+        made = self.split_all([words[i] for i in anew[first].tolist()], skips[first])
+        at[anew] = len(self.splits.sizes) + first.cumsum() - 1
+        long = np.flatnonzero(np.fromiter(map(len, words), np.int64, len(words)) > SHORT)
+        at[long] = len(self.splits.sizes) + len(made.sizes) + np.arange(len(long))
+        alone = [self.split(words[i], np.flatnonzero(self._passed_over(draws[i], np.arange(3 * len(words[i])))).tolist())
+                 for i in long.tolist()]
+        return at, self.splits.plus(made).plus(listed(alone))
 
     def _join_rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         keys = left.astype(np.int64) << 32 | right
         at = np.minimum(np.searchsorted(self.join_keys, keys), len(self.join_keys) - 1)
         return self.join_ranks[np.where((self.join_keys[at] == keys) & (left >= 0) & (right >= 0), at, -1)]
 
-    def split_all(self, units: Sequence[str], skips: Sequence[Sequence[int]]) -> list[tuple[list[int], int]]:
-        """``split`` for many short words at a time. Each row is a word; a step takes the best
-        pair of every row's agenda and merges it or passes it over."""
-        sizes = np.array(list(map(len, units)))
-        width = sizes.max() + 1
-        points = np.frombuffer("".join(units).encode("utf-32-le"), np.uint32)
-        symbols = np.full((len(units), width), -2, np.int32)  # below zero: no piece, or past the end
-        symbols[np.arange(width) < sizes[:, None]] = self.chars[points]
-        lone = np.flatnonzero((symbols == -1).any(1))
-        agenda = np.full((len(units), width), NEVER, np.int32)
+    def split_all(self, words: Sequence[str], skips: np.ndarray | None = None) -> Splits:
+        """``split`` for many words at a time. The turns to pass over are bits of ``skips``."""
+        skips = np.zeros(len(words), np.uint64) if skips is None else skips
+        lengths = np.fromiter(map(len, words), np.int64, len(words))
+        points = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), np.uint32)
+        # Characters without a piece become bytes, and such words are split one by one.
+        alone = (sums((self.chars[points] < 0).astype(np.int64), lengths) > 0) | (lengths > SHORT)
+        alone |= np.fromiter((word.startswith(SPACE * 2) for word in words), bool, len(words))
+        single = np.flatnonzero(alone)
+        made = listed([self.split(words[i], [t for t in range(64) if int(skips[i]) >> t & 1]) for i in single.tolist()])
+        rows = np.flatnonzero(~alone)
+        rows = rows[np.argsort(lengths[rows], kind="stable")]
+        starts, order = lengths.cumsum() - lengths, [single]
+        for first in range(0, len(rows), 4_000):
+            part = rows[first:first + 4_000]
+            symbols = np.full((len(part), lengths[part].max() + 1), -2, np.int32)  # below zero: past the end
+            symbols[np.arange(symbols.shape[1]) < lengths[part][:, None]] = self.chars[points[runs(starts[part], lengths[part])]]
+            made = made.plus(self._merge(symbols, skips[part]))
+            order.append(part)
+        place = np.argsort(np.concatenate(order), kind="stable")
+        return Splits(made.ids, made.starts[place], made.sizes[place], made.turns[place])
+
+    def _merge(self, symbols: np.ndarray, skips: np.ndarray) -> Splits:
+        """Merge the pieces in each row. A step takes the best pair of every row's agenda and
+        merges it or passes it over."""
+        width, rows = symbols.shape[1], np.arange(len(symbols))
+        agenda = np.full(symbols.shape, NEVER, np.int32)
         agenda[:, :-1] = self._join_rank(symbols[:, :-1], symbols[:, 1:])
-        done, rows = np.full_like(symbols, -2), np.arange(len(units))
-        columns = np.arange(width)
-        passed_over = np.zeros((len(units), 3 * width), bool)
-        passed_over[np.repeat(rows, list(map(len, skips))), list(chain.from_iterable(skips))] = True
-        turns, turn = np.zeros(len(units), np.int32), 0
+        done, turns, columns, turn = np.full_like(symbols, -2), np.zeros(len(rows), np.int64), np.arange(width), 0
         while len(rows):
             at, every = agenda.argmin(1), np.arange(len(rows))
             best = agenda[every, at]
@@ -175,12 +197,11 @@ class PieceCodec:
             if ended.any():
                 done[rows[ended]], turns[rows[ended]] = symbols[ended], turn
                 left = ~ended
-                rows, symbols, agenda, at, best = (x[left] for x in (rows, symbols, agenda, at, best))
+                rows, symbols, agenda, skips, at, best = (x[left] for x in (rows, symbols, agenda, skips, at, best))
                 every = np.arange(len(rows))
-            piece = self.ranked[best]
             agenda[every, at] = NEVER
-            merge = every[~passed_over[rows, turn]]
-            at, piece, turn = at[merge], piece[merge], turn + 1
+            merge = every[skips >> np.uint64(turn) & np.uint64(1) == 0]
+            at, piece, turn = at[merge], self.ranked[best[merge]], turn + 1
             # Close the gap that the pair's right half leaves.
             source = np.minimum(columns + (columns > at[:, None]), width - 1)
             symbols[merge] = np.take_along_axis(symbols[merge], source, 1)
@@ -190,11 +211,8 @@ class PieceCodec:
             inner = at > 0
             agenda[merge[inner], at[inner] - 1] = self._join_rank(
                 symbols[merge[inner], at[inner] - 1], piece[inner])
-        flat, kept = done[done >= 0].tolist(), (done >= 0).sum(1).cumsum().tolist()
-        found = [(flat[a:b], n) for a, b, n in zip([0, *kept], kept, turns.tolist())]
-        for row in lone:  # characters without a piece become bytes
-            found[row] = self.split(units[row], skips[row])
-        return found
+        sizes = (done >= 0).sum(1)
+        return Splits(done[done >= 0], sizes.cumsum() - sizes, sizes, turns)
 
     def split(self, unit: str, skips: Sequence[int]) -> tuple[list[int], int]:
         """Ids of one word of any length, by merging from an agenda of candidate pairs, of which
@@ -234,17 +252,20 @@ class PieceCodec:
 
     def decode(self, ids: list[int]) -> str:
         """The text that the pieces were made from."""
-        out, pending = [], bytearray()
-        for i in ids:
-            byte = self.byte_of.get(i)
-            if byte is not None:
-                pending.append(byte)
-                continue
-            if pending:
-                out.append(pending.decode())
-                pending = bytearray()
-            out.append(self.pieces[i].replace(SPACE, " "))
-        return ("".join(out) + pending.decode())[1:]
+        return "".join(map(self.written.__getitem__, ids)).encode("utf-8", "surrogateescape").decode("utf-8", "replace")[1:]
+
+
+def listed(found: list[tuple[list[int], int]]) -> Splits:
+    """Splits given as ids and turns of each word."""
+    sizes = np.array([len(ids) for ids, _ in found], np.int64)
+    ids = np.fromiter(chain.from_iterable(ids for ids, _ in found), np.int32, int(sizes.sum()))
+    return Splits(ids, sizes.cumsum() - sizes, sizes, np.array([turns for _, turns in found], np.int64))
+
+
+@lru_cache(1)
+def worker_codec(model: bytes, dropout: float, seed: int) -> PieceCodec:
+    """The codec of this worker process, which its next tasks find with all it remembers."""
+    return PieceCodec(model, dropout, seed)
 
 
 def default_model() -> str:
@@ -269,18 +290,18 @@ def encode_pieces(docs: DataFrame, model_path: str | None = None, dropout: float
     types = {f.name: f.dataType.simpleString() for f in docs.schema}
 
     def run(batches):
-        codec = PieceCodec(model, dropout, seed)
+        codec = worker_codec(model, dropout, seed)
         for batch in batches:
-            for at in range(0, batch.num_rows, 1000):
-                part = batch.slice(at, 1000)
+            sizes = pc.fill_null(pc.utf8_length(batch.column("text")), 0).to_numpy()
+            cuts = np.flatnonzero(np.diff(sizes.cumsum() // SLICE, prepend=0)).tolist()
+            for start, end in zip([0, *cuts], [*cuts, batch.num_rows]):
+                part = batch.slice(start, end - start)
                 texts = part.column("text").to_pylist()
                 made = codec.encode(texts, part.column("_key").to_pylist())
-                equal = [codec.decode(ids) == (text or "") for ids, text in zip(made, texts)]
-                sizes = np.array([0, *map(len, made)], np.int32).cumsum(dtype=np.int32)
-                flat = np.fromiter(chain.from_iterable(made), np.int32, int(sizes[-1]))
+                ids, ends = made.values.to_numpy().tolist(), made.offsets.to_numpy().tolist()
+                equal = [codec.decode(ids[a:b]) == (text or "") for a, b, text in zip(ends, ends[1:], texts)]
                 yield pa.RecordBatch.from_arrays(
-                    [*(part.column(c) for c in keep), pa.ListArray.from_arrays(sizes, flat),
-                     pa.array(np.diff(sizes).astype(np.int64)), pa.array(equal, pa.bool_())],
+                    [*(part.column(c) for c in keep), made, made.value_lengths().cast(pa.int64()), pa.array(equal, pa.bool_())],
                     names=[*keep, "pieces", "n_pieces", "lossless"])
 
     schema = ", ".join([*(f"`{c}` {types[c]}" for c in keep),

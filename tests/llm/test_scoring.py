@@ -141,7 +141,7 @@ def test_pieces_without_dropout_are_the_models_own(spark, data_root):
     own, codec = SentencePieceProcessor(model_proto=model), PieceCodec(model)
     texts = [r["text"] for r in spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").collect()]
     texts += ["", " ", "   x", "a" * 5000, "狼 é\n\n\t"]
-    assert codec.encode(texts, [0] * len(texts)) == [own.encode(t) for t in texts]
+    assert codec.encode(texts, [0] * len(texts)).to_pylist() == [own.encode(t) for t in texts]
 
 
 def test_pieces_decode_to_the_text(odd_docs):
@@ -158,7 +158,9 @@ def test_short_and_long_words_are_split_alike():
     codec, rng = PieceCodec(model_bytes(default_model())), random.Random(9)
     words = ["▁thereafter", "▁understanding", "tion", "▁", "▁éclairé", "▁x狼y", "▁aaaaaaaaaaaaaaaa"] * 20
     skips = [[turn for turn in range(3 * len(w)) if rng.random() < 0.2] for w in words]
-    assert codec.split_all(words, skips) == [codec.split(w, s) for w, s in zip(words, skips)]
+    made = codec.split_all(words, np.array([sum(1 << t for t in s) for s in skips], np.uint64))
+    got = [(made.of(np.array([i])).tolist(), made.turns[i]) for i in range(len(words))]
+    assert got == [codec.split(w, s) for w, s in zip(words, skips)]
 
 
 def test_every_occurrence_of_a_word_is_split_anew(spark):
@@ -174,7 +176,7 @@ def test_every_occurrence_of_a_word_is_split_anew(spark):
 def test_turns_are_passed_over_as_often_as_asked():
     """Against splits whose turns are drawn one by one."""
     codec, rng = PieceCodec(model_bytes(default_model()), dropout=0.2, seed=3), random.Random(3)
-    made = codec.encode(["thereafter"] * 20_000, list(range(20_000)))
+    made = codec.encode(["thereafter"] * 20_000, list(range(20_000))).to_pylist()
     drawn = [codec.split("▁thereafter", [t for t in range(40) if rng.random() < 0.2])[0] for _ in range(20_000)]
     got, wanted = Counter(map(tuple, made)), Counter(map(tuple, drawn))
     for ids, n in wanted.most_common(10):
