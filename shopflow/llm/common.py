@@ -43,6 +43,22 @@ def bound(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
+def set_aside(docs: DataFrame, used: tuple[str, ...] = ("doc_id", "text")) -> tuple[DataFrame, list[Column]]:
+    """``docs`` with all columns but the ``used`` ones renamed, so that none clashes with a column
+    that an operator adds, and the expressions that give the columns of ``docs`` back."""
+    names = {c: c if c in used else f"column {i}" for i, c in enumerate(docs.columns)}
+    return docs.toDF(*names.values()), [F.col(f"`{new}`").alias(c) for c, new in names.items()]
+
+
+def slices(batch: pa.RecordBatch, sizes: np.ndarray, most: int) -> Iterator[pa.RecordBatch]:
+    """``batch`` cut where the ``sizes`` of its rows add up to ``most``. A larger row is alone
+    or ends its slice."""
+    cuts = np.flatnonzero(np.diff(sizes.cumsum() // most, prepend=0)).tolist()
+    for start, end in zip([0, *cuts], [*cuts, batch.num_rows]):
+        if end > start:
+            yield batch.slice(start, end - start)
+
+
 ARROW_TYPES = {"long": pa.int64(), "int": pa.int32(), "double": pa.float64(),
                "string": pa.string(), "array<int>": pa.list_(pa.int32()), "array<double>": pa.list_(pa.float64()),
                "array<long>": pa.list_(pa.int64())}

@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopflow.llm.common import from_texts, hashes, mixed, settled, words_of
+from shopflow.llm.common import from_texts, hashes, mixed, set_aside, settled, slices, words_of
 from shopflow.llm.components import connected_components
 
 #: Most documents that one task compares with each other, and pivots of a larger region.
@@ -37,6 +37,8 @@ REGION, PIVOTS = 1600, 6
 SHRINK = 0.6
 #: Counters of how often n-grams occur in large families. Their number bounds what tasks are sent.
 COUNTERS = 1 << 18
+#: Items that a task sorts at a time, unless a single set has more.
+SLICE = 500_000
 
 
 def shingles(text: str | None, width: int) -> np.ndarray:
@@ -146,12 +148,17 @@ def families_of(dealt: DataFrame) -> DataFrame:
 def divide_by_rare_items(regions: DataFrame, threshold: int) -> DataFrame:
     """Regions (region, node, items) divided into the components of sets that share one of
     their rarest items. Sets that share none have no link and are left out."""
+    def parts(batches):
+        for batch in batches:
+            sizes = batch.column("items").value_lengths().to_numpy().astype(np.int64)
+            yield from slices(batch, sizes, SLICE)
+
     def flat(batch: pa.RecordBatch) -> np.ndarray:
         return batch.column("items").flatten().to_numpy().view(np.uint64)
 
     def count(batches):
         uses = np.zeros(COUNTERS, np.int64)
-        for batch in batches:
+        for batch in parts(batches):
             uses += np.bincount((flat(batch) % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
         at = np.flatnonzero(uses)
         yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(uses[at])], names=["counter", "n"])
@@ -162,7 +169,7 @@ def divide_by_rare_items(regions: DataFrame, threshold: int) -> DataFrame:
     shared = regions.sparkSession.sparkContext.broadcast(uses)
 
     def rarest(batches):
-        for batch in batches:
+        for batch in parts(batches):
             items, sizes = flat(batch), batch.column("items").value_lengths().to_numpy().astype(np.int64)
             owner = np.repeat(np.arange(len(sizes)), sizes)
             order = np.lexsort((items, shared.value[(items % np.uint64(COUNTERS)).astype(np.int64)], owner))
@@ -282,7 +289,8 @@ def near_duplicate_classes(docs: DataFrame, width: int = 3, threshold: int = 90)
 def one_of_each_class(docs: DataFrame, width: int = 5, threshold: int = 80) -> DataFrame:
     """``docs`` with one document of each near-duplicate class. Texts without words have no
     duplicates; of rows that repeat both doc_id and text, one stays. Other columns stay."""
-    keyed = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
-    classes = near_duplicate_classes(keyed.select(F.col("_row").alias("doc_id"), "text"), width, threshold)
-    first = classes.where("doc_id = component_id").select(F.col("doc_id").alias("_row"))
-    return keyed.join(first, "_row", "left_semi").dropDuplicates(["_row"]).select(*docs.columns)
+    docs, columns = set_aside(docs)
+    keyed = docs.withColumn("row", F.xxhash64("doc_id", "text"))
+    classes = near_duplicate_classes(keyed.select(F.col("row").alias("doc_id"), "text"), width, threshold)
+    first = classes.where("doc_id = component_id").select(F.col("doc_id").alias("row"))
+    return keyed.join(first, "row", "left_semi").dropDuplicates(["row"]).select(*columns)

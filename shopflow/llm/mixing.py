@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopflow.llm.common import from_texts, hashes, settled, words_of
+from shopflow.llm.common import from_texts, hashes, set_aside, settled, words_of
 
 #: Domains that the labels tell apart.
 DOMAINS = ("good", "poor", "toxic")
@@ -91,56 +91,63 @@ def train_domains(docs: DataFrame, labels: DataFrame, most: int = 8_000, passes:
     return model
 
 
-def rate_of(posterior: Column, steps: list[np.ndarray], least: float) -> Column:
+def mostly(domain: str) -> Column:
+    """1 for documents that belong to ``domain`` rather than not, and 0 for others."""
+    return F.when(F.get("posterior", F.lit(DOMAINS.index(domain))) >= 0.5, 1.0).otherwise(0.0)
+
+
+def rate_of(posterior: Column, steps: list[np.ndarray], least: Column) -> Column:
     """A document's rate after ``steps``: each lowers it by the step's errors, weighted by
     its domains, and then lifts it to ``least`` if it fell below."""
     moves = F.array(*[F.array(*map(F.lit, map(float, step))) for step in steps])
-    moved = lambda rate, step: F.greatest(F.lit(float(least)), rate - sum(
+    moved = lambda rate, step: F.greatest(least, rate - sum(
         F.get(posterior, F.lit(d)) * F.get(step, F.lit(d)) for d in range(len(DOMAINS))))
-    return F.aggregate(moves, F.lit(1.0), moved) if steps else F.lit(max(1.0, float(least)))
+    return F.aggregate(moves, F.lit(1.0), moved) if steps else F.greatest(least, F.lit(1.0))
 
 
-def fit_rates(docs: DataFrame, targets: dict[str, float], least_rate: float = 0.0,
-              budget: float | None = None, tolerance: float = 1e-4, most_steps: int = 60) -> DataFrame:
+def fit_rates(docs: DataFrame, targets: dict[str, float], least_rate: float | Column = 0.0,
+              budget: float | None = None, tolerance: float = 1e-4) -> DataFrame:
     """``docs`` (n_tokens, posterior) with ``rate``.
 
     ``targets`` gives each domain's share of the tokens; they are scaled to add up to 1.
+    No rate is below ``least_rate``, a number or an expression over the columns of ``docs``.
     ``budget`` is the wanted number of tokens as a multiple of the corpus. By default it is 1,
-    or, where ``least_rate`` rules that out, the least at which no domain need shrink. Steps
-    end when the targets are met, or when rates settle because no rates meet them better.
+    or more where the documents used at their least rates rule that out. Steps end when the
+    targets are met, or when rates settle because no rates meet them better.
     """
     share = np.array([targets.get(d, 0.0) for d in DOMAINS], float)
     share /= share.sum()
     part = lambda d: F.get("posterior", F.lit(d))
     size = range(len(DOMAINS))
+    least = (least_rate if isinstance(least_rate, Column) else F.lit(float(least_rate))).cast("double")
     found = docs.agg(F.sum("n_tokens").alias("n"), *[F.sum(F.col("n_tokens") * part(d)).alias(f"t{d}") for d in size],
+                     *[F.sum(F.col("n_tokens") * least * part(d)).alias(f"l{d}") for d in size],
                      *[F.sum(F.col("n_tokens") * part(d) * part(e)).alias(f"m{d}{e}") for d in size for e in size]).head()
     if not found["n"]:
         return docs.withColumn("rate", F.lit(1.0))
     total = float(found["n"])
     now = np.array([found[f"t{d}"] for d in size]) / total
     if budget is None:
-        budget = 1.0
-        if least_rate > 0:
-            budget = max(1.0, float((least_rate * now / np.maximum(share, 1e-9))[share > 0].max()))
+        needed = np.array([found[f"l{d}"] for d in size]) / total
+        budget = max(1.0, float((needed[share > 0] / share[share > 0]).max()))
     # The inverse of the domains' overlap turns errors into steps that work on all of them alike.
     overlap = np.array([[found[f"m{d}{e}"] for e in size] for d in size]) / total
     scale = np.linalg.inv(overlap + 1e-6 * np.eye(len(DOMAINS)))
     steps: list[np.ndarray] = []
-    for _ in range(most_steps):
-        error = now - share * budget
-        if np.abs(error).max() < tolerance * budget:
-            break
+    error = now - share * budget
+    while np.abs(error).max() >= tolerance * budget:
         steps.append(scale @ error)
-        rated = docs.select("n_tokens", "posterior", rate_of(F.col("posterior"), steps, least_rate).alias("rate"))
+        rated = docs.select("n_tokens", "posterior", rate_of(F.col("posterior"), steps, least).alias("rate"))
         sums = rated.agg(*[F.sum(F.col("n_tokens") * F.col("rate") * part(d)).alias(f"t{d}") for d in size]).head()
-        last, now = now, np.array([sums[f"t{d}"] for d in size]) / total
-        if np.abs(now - last).max() < tolerance * budget:
+        last, error = error, np.array([sums[f"t{d}"] for d in size]) / total - share * budget
+        if np.abs(error - last).max() < tolerance * budget:
             break
-    return docs.withColumn("rate", rate_of(F.col("posterior"), steps, least_rate))
+        if np.linalg.norm(error) >= np.linalg.norm(last):
+            scale = scale / 2  # the step went too far
+    return docs.withColumn("rate", rate_of(F.col("posterior"), steps, least))
 
 
-def mix_documents(docs: DataFrame, labels: DataFrame, targets: dict[str, float], least_rate: float = 0.0,
+def mix_documents(docs: DataFrame, labels: DataFrame, targets: dict[str, float], least_rate: float | Column = 0.0,
                   seed: int = 0, keep: list[str] | None = None, budget: float | None = None) -> DataFrame:
     """``keep`` (doc_id by default), n_tokens (words), posterior, rate and copies of each row.
 
@@ -161,9 +168,12 @@ def mix_documents(docs: DataFrame, labels: DataFrame, targets: dict[str, float],
 
 
 def repeat_by_copies(docs: DataFrame, labels: DataFrame, targets: dict[str, float],
-                     least_rate: float = 1.0, budget: float | None = None, seed: int = 0) -> DataFrame:
+                     least_rate: float | Column | None = None, budget: float | None = None, seed: int = 0) -> DataFrame:
     """``docs`` with each row as often as its mixing rate says, all columns as they are, and
-    ``copy``, which numbers the uses of a row from 1. By default no document is left out, so
-    tokens grow until the other domains outweigh the one that is farthest above its share."""
+    ``copy``, which numbers the uses of a row from 1 (a column of that name is replaced). By
+    default every good document is used at least once, and poor and toxic ones as the targets
+    allow. Null and empty texts have no say in the rates; repeated rows get the same one."""
+    docs, columns = set_aside(docs.drop("copy"))
+    least_rate = mostly("good") if least_rate is None else least_rate
     mixed = mix_documents(docs, labels, targets, least_rate, seed, docs.columns, budget)
-    return mixed.where("copies > 0").select(*docs.columns, F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
+    return mixed.where("copies > 0").select(*columns, F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))

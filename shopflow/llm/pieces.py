@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from shopflow.llm.common import mixed
+from shopflow.llm.common import mixed, slices
 
 SPACE = "▁"
 #: Stands for a space sign that the text itself holds; no valid text has a lone surrogate.
@@ -293,9 +293,7 @@ def encode_pieces(docs: DataFrame, model_path: str | None = None, dropout: float
         codec = worker_codec(model, dropout, seed)
         for batch in batches:
             sizes = pc.fill_null(pc.utf8_length(batch.column("text")), 0).to_numpy()
-            cuts = np.flatnonzero(np.diff(sizes.cumsum() // SLICE, prepend=0)).tolist()
-            for start, end in zip([0, *cuts], [*cuts, batch.num_rows]):
-                part = batch.slice(start, end - start)
+            for part in slices(batch, sizes, SLICE):
                 texts = part.column("text").to_pylist()
                 made = codec.encode(texts, part.column("_key").to_pylist())
                 ids, ends = made.values.to_numpy().tolist(), made.offsets.to_numpy().tolist()

@@ -24,6 +24,8 @@ from shopflow.llm.common import WORD_GAP, bound, settled
 
 #: Characters that count as symbols.
 SYMBOLS = "#*$%&|<>"
+#: Words among which repeated single words are counted.
+STRETCH = 1000
 
 #: Ladder of cutoffs of each rule, most lenient first. A text fails the rule when its
 #: measure is above the cutoff.
@@ -60,6 +62,14 @@ def repeated_window_words(words: Column, width: int = 8) -> Column:
         F.transform(words, lambda w: F.xxhash64(w)), counted)).otherwise(0)
 
 
+def distinct_by_stretch(words: Column) -> Column:
+    """Distinct words of every stretch of ``STRETCH`` words, added up. The longer a text, the more
+    its words repeat by nature; within a stretch, texts of all lengths compare."""
+    stretches = F.sequence(F.lit(0), F.floor(F.size(words) / STRETCH).cast("int"))
+    return F.aggregate(stretches, F.lit(0), lambda n, i: n + F.size(
+        F.array_distinct(F.slice(words, i * STRETCH + 1, STRETCH))))
+
+
 def measure_texts(docs: DataFrame) -> DataFrame:
     """doc_id, lang and the measures of every text; a null text counts as empty."""
     text = F.coalesce(F.col("text"), F.lit(""))
@@ -71,7 +81,7 @@ def measure_texts(docs: DataFrame) -> DataFrame:
         bound(words, lambda w: F.struct(
             F.size(w).cast("long").alias("n_words"),
             repeated_window_words(w).cast("long").alias("n_repeat_words"),
-            F.size(F.array_distinct(w)).alias("n_distinct"))).alias("w"),
+            distinct_by_stretch(w).alias("n_distinct"))).alias("w"),
         bound(lines, lambda x: F.size(x) - F.size(F.array_distinct(x)))
         .cast("long").alias("n_dup_lines"),
         kept(WORD_GAP).alias("word_chars"), kept(f"[^{SYMBOLS}]+").alias("n_symbols"),
@@ -87,9 +97,7 @@ def rule_measures() -> dict[str, Column]:
         "capital_share": share("n_capitals", "word_chars"),
         "bangs_per_word": share("n_bangs", "n_words"),
         "repeat_share": share("n_repeat_words", "n_words"),
-        # Long texts repeat words by nature: the share is judged up to 2,000 words only.
-        "same_word_share": F.when(F.col("n_words") <= 2000, 1 - share("n_distinct", "n_words"))
-                            .otherwise(0.0),
+        "same_word_share": F.when(F.col("n_words") > 0, 1 - share("n_distinct", "n_words")).otherwise(0.0),
     }
 
 

@@ -19,7 +19,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopflow.llm.common import from_texts, in_fold, settled
+from shopflow.llm.common import from_texts, in_fold, set_aside, settled
 from shopflow.llm.pii import FULL_WIDTH, LOOKALIKES
 
 #: Digits and signs that are written in the place of a letter.
@@ -90,15 +90,14 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, per_class: int, folds: i
 
 
 def learn_lexicon(docs: DataFrame, labels: DataFrame, per_class: int = 10_000, folds: int = 5,
-                  least_contexts: int = 5, least_weight: float = 4.0,
-                  most_entries: int = 2_000) -> Lexicon:
+                  least_contexts: int = 5, least_weight: float = 4.0) -> Lexicon:
     """Learn a lexicon from at most ``per_class`` documents of either label.
 
     An entry must follow at least ``least_contexts`` different words in toxic documents:
     copies of one document count once in this way. A pair of words that holds an entry and
     stands in as many harmless documents as toxic ones becomes an exception; entries are rare
-    in harmless documents, so these pairs are few. Without toxic
-    examples the lexicon is empty and every score is low.
+    in harmless documents, so these pairs are few. The sample bounds the lexicon. Without toxic
+    examples, or without a word that tells them apart, it is empty and every score is low.
     """
     sample = settled(labelled_sample(docs, labels, per_class, folds))
     sizes = {r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()}
@@ -122,9 +121,8 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, per_class: int = 10_000, f
         F.sum("toxic").alias("toxic"), F.sum("other").alias("other"),
         F.count(F.when(F.col("toxic") > 0, 1)).alias("contexts"))
         .withColumn("weight", ratio)
-        .where((F.col("contexts") >= least_contexts) & (F.col("weight") >= least_weight))
-        .orderBy(F.desc("contexts"), "word").limit(most_entries))
-    weights = {r["word"]: r["weight"] for r in entries.select("word", "weight").collect()}
+        .where((F.col("contexts") >= least_contexts) & (F.col("weight") >= least_weight)))
+    weights = {r["word"]: r["weight"] for r in entries.orderBy("word").select("word", "weight").collect()}
     exceptions = []
     if weights:
         harmless = (seen.where("other >= 3 and other >= toxic and not startswith(pair, '_')")
@@ -140,7 +138,7 @@ def fit_curve(lexicon: Lexicon, sample: DataFrame) -> None:
     """Set the logistic curve from strengths to labels, by Newton steps with a small penalty."""
     rows = score_strengths(sample, lexicon, ["toxic"]).select("toxic", "strength").toPandas()
     x, y = rows["strength"].to_numpy(float), rows["toxic"].to_numpy(float)
-    if not len(y) or y.min() == y.max():
+    if not x.any() or y.min() == y.max():
         lexicon.slope, lexicon.offset = 1.0, -3.0
         return
     design, beta = np.stack([x, np.ones_like(x)], 1), np.zeros(2)
@@ -172,3 +170,10 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon, keep: list[str] | None = N
     keep = keep or ["doc_id"]
     return (score_strengths(docs, lexicon, keep).withColumn("score", score)
             .select(*keep, "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "n_hits"))
+
+
+def without_toxic(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """The rows of ``docs`` whose text isn't predicted to be toxic, with all their columns. Null
+    and empty texts stay, and so do repeated rows."""
+    docs, columns = set_aside(docs)
+    return score_toxicity(docs, lexicon, keep=docs.columns).where("predicted = 0").select(*columns)

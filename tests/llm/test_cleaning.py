@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from shopflow.llm import queries
 from shopflow.llm.pii import find_plain, find_spans, luhn, masked, written, KINDS
-from shopflow.llm.quality import judge_quality, log_binomial_tail
-from shopflow.llm.toxicity import Lexicon, learn_lexicon, score_toxicity, strength
+from shopflow.llm.quality import STRETCH, judge_quality, log_binomial_tail, measure_texts, rule_measures
+from shopflow.llm.toxicity import Lexicon, learn_lexicon, score_toxicity, strength, without_toxic
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 #: Odd texts, made up for the tests: null, empty, blank, repeated, one very long word, many lines.
@@ -183,3 +183,29 @@ def test_toxicity_without_labels_or_documents(spark, odd_docs, no_labels):
     rows = score_toxicity(odd_docs, lexicon).collect()
     assert len(rows) == odd_docs.count() and not any(r["predicted"] for r in rows)
     assert score_toxicity(odd_docs.limit(0), lexicon).count() == 0
+
+
+def test_toxicity_without_telling_words(spark):
+    """Both labels have the same words, so no text is toxic. Made up for the test."""
+    docs = spark.createDataFrame([(i, f"the same few words {i % 3}") for i in range(60)], "doc_id long, text string")
+    labels = docs.select("doc_id", (F.col("doc_id") % 2).cast("int").alias("toxic"))
+    lexicon = learn_lexicon(docs, labels)
+    assert not lexicon.weights and without_toxic(docs, lexicon).count() == 60
+
+
+def test_lexicons_have_no_most_entries(spark):
+    """Over 2,000 telling words, made up for the test."""
+    words = [f"vile{chr(97 + i // 26 % 26)}{chr(97 + i % 26)}{chr(97 + i // 676)}" for i in range(2_100)]
+    toxic = [" ".join(f"before{c} {w}" for w in words) for c in "abcdef"]
+    docs = spark.createDataFrame(list(enumerate(toxic + ["nothing here"] * 400)), "doc_id long, text string")
+    labels = docs.select("doc_id", (F.col("doc_id") < len(toxic)).cast("int").alias("toxic"))
+    assert set(words) <= learn_lexicon(docs, labels, folds=1 << 30).weights.keys()
+
+
+def test_repeated_words_count_in_texts_of_any_length(spark):
+    texts = ["a b " * n for n in (0, 10, 1_000, 20_000)] + [" ".join(map(str, range(5_000)))]
+    docs = spark.createDataFrame([(i, t, "en") for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+    rows = measure_texts(docs).select("doc_id", "n_words", "n_distinct", rule_measures()["same_word_share"].alias("share")).collect()
+    shares = {r["doc_id"]: r["share"] for r in rows}
+    assert shares[0] == 0 and shares[1] == 0.9 and shares[4] == 0
+    assert shares[2] == shares[3] == 1 - 2 / STRETCH

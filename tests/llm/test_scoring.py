@@ -86,20 +86,22 @@ def test_rates_meet_the_targets(spark, data_root):
 
 
 def test_mixed_documents_meet_the_targets(spark, tmp_path):
-    """Shares of the tokens that come out of the stage, with every document used. Texts and
-    labels are made up for the test."""
+    """Shares of the tokens that come out of the stage, with every good document used, and no
+    column lost. Texts and labels are made up for the test."""
     rng, sizes = random.Random(1), {"good": 800, "poor": 160, "toxic": 40}
     kinds = [name for name, n in sizes.items() for _ in range(n)]
     docs = [(i, " ".join(rng.choices([f"{kind}{k}" for k in range(30)], k=30))) for i, kind in enumerate(kinds)]
     labels = [(i, int(kind == "good"), int(kind == "toxic")) for i, kind in enumerate(kinds)]
     spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
-    mixed = corpus_pipeline.mix_domains(spark, spark.createDataFrame(docs, "doc_id long, text string"), str(tmp_path))
+    given = spark.createDataFrame([(*d, d[0], "x", 0.5) for d in docs], "doc_id long, text string, n_tokens long, copy string, rate double")
+    mixed = corpus_pipeline.mix_domains(spark, given, str(tmp_path))
+    assert sorted(mixed.columns) == sorted(given.columns) and mixed.where("n_tokens <> doc_id or rate <> 0.5").isEmpty()
     uses = Counter(r["doc_id"] for r in mixed.select("doc_id").collect())
-    assert len(uses) == len(docs)
+    assert {i for i, kind in enumerate(kinds) if kind == "good"} <= uses.keys()
     tokens_of = Counter()
     for i, n in uses.items():
         tokens_of[kinds[i]] += n
-    shares = {name: n / uses.total() for name, n in tokens_of.items()}
+    shares = {name: tokens_of[name] / uses.total() for name in DOMAINS}
     assert shares == pytest.approx(corpus_pipeline.TARGETS, abs=0.01)
 
 
@@ -181,3 +183,12 @@ def test_turns_are_passed_over_as_often_as_asked():
     got, wanted = Counter(map(tuple, made)), Counter(map(tuple, drawn))
     for ids, n in wanted.most_common(10):
         assert abs(got[ids] - n) < 6 * math.sqrt(2 * n)
+
+
+def test_slow_targets_are_met(spark):
+    """Nearly all text is of one domain, and the others are only told apart a little."""
+    docs = spark.createDataFrame([(10, [0.9, 0.06, 0.04])] * 400 + [(10, [0.5, 0.3, 0.2]), (10, [0.4, 0.1, 0.5])],
+                                 "n_tokens long, posterior array<double>")
+    rows = fit_rates(docs, {"good": 0.55, "poor": 0.2, "toxic": 0.25}).collect()
+    got = [sum(r["n_tokens"] * r["rate"] * r["posterior"][d] for r in rows) / 4020 for d in range(3)]
+    assert got == pytest.approx([0.55, 0.2, 0.25], abs=5e-3)
