@@ -15,18 +15,17 @@ from shopflow.llm.jaccard import one_of_each_class
 from shopflow.llm.mixing import repeat_by_copies
 from shopflow.llm.pieces import encode_pieces
 from shopflow.llm.pii import mask_personal_data
-from shopflow.llm.toxicity import learn_lexicon, score_toxicity
+from shopflow.llm.toxicity import learn_lexicon, without_toxic
 from shopflow.session import new_run_dir
 
-#: Shares of tokens that training should see, by domain.
-TARGETS = {"good": 0.92, "poor": 0.06, "toxic": 0.02}
+#: Shares of tokens that training should see, by domain. What the lexicon left of toxic text goes.
+TARGETS = {"good": 0.94, "poor": 0.06, "toxic": 0.0}
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that a lexicon learned from the labels doesn't call toxic."""
     lexicon = learn_lexicon(docs, read_table(spark, tables_dir, "labels"))
-    scored = score_toxicity(docs, lexicon, keep=docs.columns)
-    return scored.where("predicted = 0").select(*docs.columns)
+    return without_toxic(docs, lexicon)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -40,7 +39,7 @@ def mask_identifiers(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Every document at least once, and those of domains that fall short several times."""
+    """Every good document at least once, and as much poor text as the targets allow."""
     return repeat_by_copies(docs, read_table(spark, tables_dir, "labels"), TARGETS)
 
 
