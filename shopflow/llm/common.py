@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
@@ -59,6 +60,16 @@ def slices(batch: pa.RecordBatch, sizes: np.ndarray, most: int) -> Iterator[pa.R
             yield batch.slice(start, end - start)
 
 
+#: Characters of text that a task holds as Python strings at a time, unless a single text has more.
+TEXT_SLICE = 2_000_000
+
+
+def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
+    """``batches`` cut so that none has much more text than ``TEXT_SLICE`` characters."""
+    for batch in batches:
+        yield from slices(batch, pc.fill_null(pc.utf8_length(batch.column(column)), 0).to_numpy(), TEXT_SLICE)
+
+
 ARROW_TYPES = {"long": pa.int64(), "int": pa.int32(), "double": pa.float64(),
                "string": pa.string(), "array<int>": pa.list_(pa.int32()), "array<double>": pa.list_(pa.float64()),
                "array<long>": pa.list_(pa.int64())}
@@ -69,7 +80,7 @@ def from_texts(docs: DataFrame, compute: Callable[[list[str | None]], list[tuple
     """Columns ``keep`` of ``docs`` untouched, then the columns ``made`` (name to type),
     which ``compute`` returns as one tuple for each text of a batch."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in text_slices(batches):
             rows = compute(batch.column("text").to_pylist())
             columns = list(zip(*rows)) or [()] * len(made)
             yield pa.RecordBatch.from_arrays(

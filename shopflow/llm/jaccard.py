@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopflow.llm.common import from_texts, hashes, mixed, set_aside, settled, slices, words_of
+from shopflow.llm.common import from_texts, hashes, mixed, set_aside, settled, slices, text_slices, words_of
 from shopflow.llm.components import connected_components
 
 #: Most documents that one task compares with each other, and pivots of a larger region.
@@ -247,13 +247,12 @@ def near_duplicate_classes(docs: DataFrame, width: int = 3, threshold: int = 90)
         return [(len(s), set_key(s)) for s in sets]
 
     def segments(batches):
-        for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                sets = [shingles(t, width) for t in batch.column("text").slice(at, 500).to_pylist()]
-                found = [segment_keys(s, threshold) if len(s) else s for s in sets]
-                node = np.repeat(np.array([set_key(s) or 0 for s in sets], np.int64), list(map(len, found)))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(found).view(np.int64)), pa.array(node)], names=["key", "node"])
+        for batch in text_slices(batches):
+            sets = [shingles(t, width) for t in batch.column("text").to_pylist()]
+            found = [segment_keys(s, threshold) if len(s) else s for s in sets]
+            node = np.repeat(np.array([set_key(s) or 0 for s in sets], np.int64), list(map(len, found)))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.concatenate(found).view(np.int64)), pa.array(node)], names=["key", "node"])
 
     nodes = settled(from_texts(docs, keys, {"n_shingles": "long", "node": "long"}, ["doc_id"]))
     families = families_of(docs.select("text").mapInArrow(segments, "key long, node long"))

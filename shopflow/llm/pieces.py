@@ -20,12 +20,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from shopflow.llm.common import mixed, slices
+from shopflow.llm.common import mixed, text_slices
 
 SPACE = "▁"
 #: Stands for a space sign that the text itself holds; no valid text has a lone surrogate.
@@ -38,8 +37,6 @@ NEVER = np.iinfo(np.int32).max
 #: Words whose undisturbed split a worker remembers, and the longest words that are merged many
 #: at a time: their turns fit 64 bits, as each merge brings up to two new pairs.
 REMEMBERED, SHORT = 500_000, 22
-#: Characters encoded at a time, unless a single text has more.
-SLICE = 2_000_000
 
 
 class Splits(NamedTuple):
@@ -291,16 +288,14 @@ def encode_pieces(docs: DataFrame, model_path: str | None = None, dropout: float
 
     def run(batches):
         codec = worker_codec(model, dropout, seed)
-        for batch in batches:
-            sizes = pc.fill_null(pc.utf8_length(batch.column("text")), 0).to_numpy()
-            for part in slices(batch, sizes, SLICE):
-                texts = part.column("text").to_pylist()
-                made = codec.encode(texts, part.column("_key").to_pylist())
-                ids, ends = made.values.to_numpy().tolist(), made.offsets.to_numpy().tolist()
-                equal = [codec.decode(ids[a:b]) == (text or "") for a, b, text in zip(ends, ends[1:], texts)]
-                yield pa.RecordBatch.from_arrays(
-                    [*(part.column(c) for c in keep), made, made.value_lengths().cast(pa.int64()), pa.array(equal, pa.bool_())],
-                    names=[*keep, "pieces", "n_pieces", "lossless"])
+        for part in text_slices(batches):
+            texts = part.column("text").to_pylist()
+            made = codec.encode(texts, part.column("_key").to_pylist())
+            ids, ends = made.values.to_numpy().tolist(), made.offsets.to_numpy().tolist()
+            equal = [codec.decode(ids[a:b]) == (text or "") for a, b, text in zip(ends, ends[1:], texts)]
+            yield pa.RecordBatch.from_arrays(
+                [*(part.column(c) for c in keep), made, made.value_lengths().cast(pa.int64()), pa.array(equal, pa.bool_())],
+                names=[*keep, "pieces", "n_pieces", "lossless"])
 
     schema = ", ".join([*(f"`{c}` {types[c]}" for c in keep),
                         "pieces array<int>, n_pieces long, lossless boolean"])
