@@ -1,4 +1,5 @@
-"""Row numbering within groups that stays balanced when one group is huge.
+"""Ordered operations that stay balanced when one group is huge: numbering rows, matching each
+row with the last earlier event, and exact ranks over a whole table.
 
 A plain ``row_number().over(Window.partitionBy(key))`` sends a whole group to
 one task. Here each group is first cut into ordered slices (for topic records,
@@ -40,3 +41,50 @@ def numbered(df: DataFrame, keys: list[str], slice_cols: list[Column],
     inner = Window.partitionBy(*group).orderBy(*order_cols)
     return (sliced.join(starts, cond)
             .select(*df.columns, (F.col("_base") + F.row_number().over(inner)).alias(name)))
+
+
+def last_event_before(rows: DataFrame, events: DataFrame, key: str, at: str, tie: list[str],
+                      slice_size: int) -> DataFrame:
+    """``rows`` with ``event``, the last row of ``events`` with the same ``key`` whose ``at`` is
+    no larger (among equal ones, the last by ``tie``), as a struct; null without one.
+
+    Both sides meet in one sort, without forming pairs. A key's time is cut into slices of
+    ``slice_size``, which different tasks sort. Each slice's last event is carried into the later
+    ones by a window over one row a slice, so a key with very many events is never in one task.
+    """
+    order = [at, *tie]
+    own = F.struct(*order, *[c for c in events.columns if c not in [*order, key]]).alias("event")
+    slot = F.floor(F.col(at) / F.lit(slice_size)).alias("slot")
+    both = (rows.select(F.col(key).alias("key"), slot, F.col(at).alias("at"), F.struct("*").alias("row"))
+            .unionByName(events.where(F.col(key).isNotNull()).select(F.col(key).alias("key"), slot, F.col(at).alias("at"), own),
+                         allowMissingColumns=True))
+    earlier = Window.partitionBy("key").orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (both.groupBy("key", "slot").agg(F.max("event").alias("event"))
+               .select("key", "slot", F.last("event", ignorenulls=True).over(earlier).alias("carried")))
+    # Events come before the rows of their time, as a null row sorts first.
+    within = (Window.partitionBy("key", "slot").orderBy("at", F.col("row").isNotNull(), "event")
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    found = both.withColumn("event", F.last("event", ignorenulls=True).over(within)).where("row is not null")
+    return (found.join(carried.where("carried is not null"), ["key", "slot"], "left")
+            .select("row.*", F.coalesce("event", "carried").alias("event")))
+
+
+def score_by_rank(rows: DataFrame, column: str, scores: int = 5) -> Column:
+    """An expression that scores ``column`` from 1 to ``scores`` by its rank among all ``rows``:
+    1 + scores * (rows with a smaller value) / rows, rounded down. Null is smaller than any value.
+
+    Distinct values are dealt out by range and counted; a running sum over the ranges gives each
+    its first rank, so no task sorts the whole table. What comes back is the smallest value of
+    each score.
+    """
+    counts = (rows.groupBy(column).agg(F.count(F.lit(1)).alias("n")).repartitionByRange(column)
+              .select(F.col(column).alias("value"), "n", F.spark_partition_id().alias("part")).checkpoint())
+    before = lambda window: F.coalesce(F.sum("n").over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    parts = counts.groupBy("part").agg(F.sum("n").alias("n"))
+    starts = parts.select("part", before(Window.orderBy("part")).alias("start"))
+    smaller = F.col("start") + before(Window.partitionBy("part").orderBy("value"))
+    total = F.lit(parts.agg(F.coalesce(F.sum("n"), F.lit(1))).head()[0])
+    score = (1 + F.floor(scores * smaller / total)).cast("int").alias("score")
+    least = counts.join(starts, "part").select("value", score).groupBy("score").agg(F.min("value").alias("value")).collect()
+    reached = [F.when(F.col(column) >= F.lit(r["value"]), r["score"]) for r in least if r["value"] is not None]
+    return F.greatest(F.lit(1), F.lit(1), *reached)

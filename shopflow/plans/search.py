@@ -3,13 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shopflow.operators import search as se
+from shopflow.session import new_run_dir
+from shopflow.sinks.documents import DocumentIndex
 from shopflow.sources.jdbc import read_jdbc_query, rows_as_json, sql_as_json
 from shopflow.sources.tables import load
 
 DEFAULT_QUERY = "operation red sea"
 DEFAULT_SQL = "select * from base_province"
+#: Writes from this time on are the batch that ``upsert_documents`` loads.
+DEFAULT_CUTOFF = "2025-06-15 00:00:00 UTC"
 
 
 def _current(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -54,6 +59,17 @@ def document_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return se.document_history(load(spark, tables_dir, "movie_docs"))
 
 
+def upsert_documents(spark: SparkSession, tables_dir: str, cutoff: str = DEFAULT_CUTOFF,
+                     root: str | None = None) -> DataFrame:
+    """Store the writes before ``cutoff`` as an index under ``root`` (a new folder by default), load
+    the later ones into it by id, and return the index with what happened to each document."""
+    writes = load(spark, tables_dir, "movie_docs")
+    index = DocumentIndex(spark, root or new_run_dir(spark, "documents"))
+    late = F.col("written_at") >= F.lit(cutoff).cast("timestamp")
+    index.upsert(writes.where(~late))
+    return index.upsert(writes.where(late))
+
+
 def read_sql_as_json(spark: SparkSession, tables_dir: str, sql: str = DEFAULT_SQL,
                      jdbc_url: str | None = None,
                      jdbc_properties: dict[str, str] | None = None) -> DataFrame:

@@ -16,6 +16,13 @@ cur AS (
 
 READ_DOCUMENTS_SQL = "WITH " + CURRENT_CTE + "SELECT * FROM cur"
 
+UPSERT_DOCUMENTS_SQL = "WITH " + CURRENT_CTE + """
+SELECT cur.*, CASE WHEN first_at >= TIMESTAMPTZ '2025-06-15 00:00:00+00' THEN 'created'
+                   WHEN last_at >= TIMESTAMPTZ '2025-06-15 00:00:00+00' THEN 'updated' ELSE 'kept' END AS result
+FROM cur JOIN (SELECT doc_id, min(written_at) AS first_at, max(written_at) AS last_at FROM movie_docs GROUP BY doc_id)
+USING (doc_id)
+"""
+
 #: Query tokens of the default query 'operation red sea'.
 MATCH_CTE = CURRENT_CTE + """,
 toks AS (
