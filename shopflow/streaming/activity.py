@@ -23,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shopflow.operators import page_log as pl
 from shopflow.operators.activity import activity_records
 from shopflow.schemas import ACTIVITY_COLUMNS, ACTIVITY_SCHEMA
-from shopflow.sinks.files import read_batches, write_batch
+from shopflow.sinks.files import MergedBatches, read_batches, write_batch
 from shopflow.streaming.runner import BATCH_INTERVAL, first_copies, start
 
 REJECT_SCHEMA = T.StructType([
@@ -40,9 +40,10 @@ class DailyActivityJob:
     """``foreachBatch`` function of the daily-activity stream writing under ``root``:
     ``activity/batch_id=N/dt=D`` and ``rejects/batch_id=N``."""
 
-    def __init__(self, root: str, tz: str = "UTC"):
+    def __init__(self, root: str, tz: str = "UTC", merge_every: int = 16):
         self.root = root.rstrip("/")
         self.tz = tz
+        self.emitted = MergedBatches(self.activity_root, "mid string, dt string", partition_by=["dt"], every=merge_every)
 
     @property
     def activity_root(self) -> str:
@@ -73,11 +74,9 @@ class DailyActivityJob:
             days = [r["dt"] for r in firsts.select("dt").distinct().collect()]
             fresh = firsts
             if days:
-                emitted = (read_batches(spark, self.activity_root, _BATCH_ACTIVITY_SCHEMA,
-                                        before=batch_id)
-                           .where(F.col("dt").isin(days)).select("dt", "mid"))
+                emitted = self.emitted.before(spark, batch_id).where(F.col("dt").isin(days))
                 fresh = firsts.join(emitted, ["dt", "mid"], "left_anti")
-            write_batch(fresh, self.activity_root, batch_id, ["dt"])
+            self.emitted.write(fresh, batch_id)
             firsts.unpersist()
         finally:
             records.unpersist()
@@ -125,7 +124,6 @@ def write_counts(spark: SparkSession, root: str) -> DataFrame:
 
 #: First-seen rows: the activity columns of a device's first entry ever.
 FIRST_SEEN_SCHEMA = ACTIVITY_SCHEMA
-_SEEN_SCHEMA = T.StructType([T.StructField("mid", T.StringType())])
 
 
 class FirstSeenJob:
@@ -135,57 +133,28 @@ class FirstSeenJob:
     Within a batch the device's entry with the smallest (ts, partition, offset)
     is kept, chosen by a grouped ``min`` that combines map-side, so a hot device
     collapses before the shuffle. Devices emitted by earlier batches are removed
-    by an anti join on ``mid``. That seen set is the newest snapshot written
-    before batch N (``seen/batch_id=S``, the distinct devices of batches up to S,
-    written every ``snapshot_every`` batches) plus the device folders of batches
-    S < b < N, so a batch reads a bounded number of folders however old the
-    stream is, and a replayed batch reads exactly what it read the first time
-    (never the folders it rewrites).
+    by an anti join on ``mid`` with what those wrote, older batches merged.
     """
 
-    def __init__(self, root: str, tz: str = "UTC", snapshot_every: int = 10):
-        self.root = root.rstrip("/")
+    def __init__(self, root: str, tz: str = "UTC", merge_every: int = 16):
         self.tz = tz
-        self.snapshot_every = snapshot_every
-
-    @property
-    def devices_root(self) -> str:
-        return f"{self.root}/devices"
-
-    @property
-    def seen_root(self) -> str:
-        return f"{self.root}/seen"
-
-    def seen_devices(self, spark: SparkSession, upto: int) -> DataFrame:
-        """Distinct devices emitted by batches ``< upto`` (``mid`` only)."""
-        snaps = read_batches(spark, self.seen_root, _SEEN_SCHEMA, before=upto)
-        last = snaps.agg(F.max("batch_id")).first()[0]
-        devices = read_batches(spark, self.devices_root, FIRST_SEEN_SCHEMA, before=upto)
-        if last is None:
-            return devices.select("mid")
-        return (devices.where(F.col("batch_id") > last).select("mid")
-                .unionByName(snaps.where(F.col("batch_id") == last).select("mid")))
+        self.devices = MergedBatches(f"{root.rstrip('/')}/devices", "mid string", every=merge_every)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         entries = pl.entries_with_copies(batch, self.tz)
         fields = ["ts", "partition", "offset", "uid", "ar", "ch", "vc", "dt", "hr"]
         best = F.min(F.struct(*[F.col(c) for c in fields])).alias("first")
         firsts = (entries.groupBy("mid").agg(best)
                   .select("mid", *[F.col("first")[c].alias(c) for c in fields])
                   .select(*ACTIVITY_COLUMNS))
-        seen = self.seen_devices(spark, batch_id)
-        write_batch(firsts.join(seen, "mid", "left_anti"), self.devices_root, batch_id)
-        if batch_id % self.snapshot_every == 0:
-            snap = self.seen_devices(spark, batch_id + 1).distinct()
-            write_batch(snap, self.seen_root, batch_id)
+        self.devices.write(firsts.join(self.devices.before(batch.sparkSession, batch_id), "mid", "left_anti"), batch_id)
 
 
 def start_first_seen(records: DataFrame, root: str, trigger: str = BATCH_INTERVAL,
-                     tz: str = "UTC", snapshot_every: int = 10) -> StreamingQuery:
+                     tz: str = "UTC", merge_every: int = 16) -> StreamingQuery:
     """Run the first-seen device job on a stream of topic records; its checkpoint
     is ``root/_checkpoint``."""
-    writer = records.writeStream.foreachBatch(FirstSeenJob(root, tz, snapshot_every))
+    writer = records.writeStream.foreachBatch(FirstSeenJob(root, tz, merge_every))
     return start(writer, f"{root.rstrip('/')}/_checkpoint", trigger, None)
 
 

@@ -3,9 +3,8 @@ cells, fact topics, rejects and ignored messages, with enriched order facts.
 
 Every output is a folder per micro-batch (``<root>/<output>/batch_id=N``),
 replaced whole when a batch is replayed; consumer positions are written last,
-after all other outputs of the batch. Dimension readers resolve the cell log:
-the latest snapshot (a compacted cell log written every few batches) plus the
-cells of later batches, merged cell by cell in change order.
+after all other outputs of the batch. Dimension readers resolve the cell log,
+in which older batches are compacted, cell by cell in change order.
 """
 
 from __future__ import annotations
@@ -18,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shopflow.functions.keys import row_key
 from shopflow.operators import changes as ch
 from shopflow.operators.progress import offset_ledger
-from shopflow.sinks.files import read_batches, write_batch
+from shopflow.sinks.files import MergedBatches, read_batches, write_batch
 from shopflow.streaming.runner import BATCH_INTERVAL, first_copies, start
 
 SEQ_TYPE = T.StructType([T.StructField("partition", T.IntegerType()),
@@ -63,31 +62,15 @@ def _path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}"
 
 
-def resolved_cells(spark: SparkSession, root: str, upto: int | None = None,
-                   keys: DataFrame | None = None) -> DataFrame:
-    """Compacted cells as of batch ``upto`` (all batches when None): the newest
-    snapshot written before it plus the cells of the batches after that
-    snapshot, up to ``upto``. Snapshot ``upto`` itself is never read, so writing
-    it (again, on a replay) never reads the folder it replaces. With ``keys``
-    (dim_table, rowkey), only those keys are resolved."""
-    snaps = read_batches(spark, _path(root, "snapshots"), CELL_SCHEMA, before=upto)
-    last = snaps.agg(F.max("batch_id")).first()[0]
-    cells = read_batches(spark, _path(root, "cells"), CELL_SCHEMA)
-    if upto is not None:
-        cells = cells.where(F.col("batch_id") <= upto)
-    if last is not None:
-        cells = cells.where(F.col("batch_id") > last).unionByName(
-            snaps.where(F.col("batch_id") == last))
-    cells = cells.drop("batch_id")
-    if keys is not None:
-        cells = cells.join(keys.select("dim_table", "rowkey").distinct(),
-                           ["dim_table", "rowkey"], "left_semi")
-    return ch.latest_cells(cells)
-
-
-def read_dimensions(spark: SparkSession, root: str) -> DataFrame:
+def cell_batches(root: str, merge_every: int = 16) -> MergedBatches:
+    """The cell log of a stream, of which older batches are kept compacted."""
+    columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in CELL_SCHEMA.fields)
+    return MergedBatches(_path(root, "cells"), columns, ch.latest_cells, every=merge_every)
+
+
+def read_dimensions(spark: SparkSession, root: str, merge_every: int = 16) -> DataFrame:
     """Current dimension rows (dim_table, rowkey, cells) from a stream's outputs."""
-    return ch.merge_cells(resolved_cells(spark, root))
+    return ch.merge_cells(cell_batches(root, merge_every).all(spark))
 
 
 def _cells(parsed: DataFrame, dims: tuple[str, ...], facts: tuple[str, ...]) -> DataFrame:
@@ -98,18 +81,17 @@ def _cells(parsed: DataFrame, dims: tuple[str, ...], facts: tuple[str, ...]) ->
 class ChangeFanOutJob:
     """``foreachBatch`` function of the change-log stream.
 
-    With ``fan_out`` False it keeps dimension tables only (cells, rejects,
-    snapshots). With ``fan_out`` True one read also feeds fact topics, ignored
+    With ``fan_out`` False it keeps dimension tables only (cells and rejects). With ``fan_out`` True one read also feeds fact topics, ignored
     tables, enriched order facts, and finally the consumer positions.
     """
 
-    def __init__(self, root: str, fan_out: bool = True, snapshot_every: int = 10,
+    def __init__(self, root: str, fan_out: bool = True, merge_every: int = 16,
                  group_id: str = "base_db_canal_group", topic: str = "ODS_BASE_DB_C",
                  dims: tuple[str, ...] = ch.DIMENSION_TABLES,
                  facts: tuple[str, ...] = ch.FACT_TABLES):
         self.root = root.rstrip("/")
         self.fan_out = fan_out
-        self.snapshot_every = snapshot_every
+        self.cells = cell_batches(root, merge_every)
         self.group_id = group_id
         self.topic = topic
         self.dims = dims
@@ -125,14 +107,9 @@ class ChangeFanOutJob:
                                      ch.reject_reason(self.dims, self.facts).alias("reason"))
                        .where(F.col("reason").isNotNull()))
             write_batch(rejects, _path(self.root, "rejects"), batch_id)
-            write_batch(_cells(parsed, self.dims, self.facts), _path(self.root, "cells"),
-                        batch_id)
+            self.cells.write(_cells(parsed, self.dims, self.facts), batch_id)
             if self.fan_out:
                 self._facts_and_more(spark, parsed, batch_id)
-            if batch_id % self.snapshot_every == 0:
-                snap = resolved_cells(spark, self.root, batch_id).select(
-                    *[f.name for f in CELL_SCHEMA.fields])
-                write_batch(snap, _path(self.root, "snapshots"), batch_id)
             parsed.unpersist()
             if self.fan_out:
                 positions = offset_ledger(raw, self.topic, self.group_id)
@@ -173,7 +150,8 @@ class ChangeFanOutJob:
                          F.col("user_key").alias("rowkey"))
                 .unionByName(o.select(F.lit("DIM_BASE_PROVINCE").alias("dim_table"),
                                       F.col("province_key").alias("rowkey"))))
-        dims = ch.merge_cells(resolved_cells(spark, self.root, batch_id, keys))
+        cells = self.cells.before(spark, batch_id + 1)
+        dims = ch.merge_cells(cells.join(keys.distinct(), ["dim_table", "rowkey"], "left_semi"))
         users = dims.where(F.col("dim_table") == "DIM_USER_INFO").select(
             F.col("rowkey").alias("user_key"), F.col("cells")["user_level"].alias("user_level"),
             F.col("cells")["gender"].alias("gender"))
@@ -185,11 +163,11 @@ class ChangeFanOutJob:
 
 
 def start_change_stream(records: DataFrame, root: str, fan_out: bool = True,
-                        trigger: str = BATCH_INTERVAL, snapshot_every: int = 10
+                        trigger: str = BATCH_INTERVAL, merge_every: int = 16
                         ) -> StreamingQuery:
     """Run the change-log job on a stream of topic records; checkpoint in
     ``root/_checkpoint``."""
-    job = ChangeFanOutJob(root, fan_out, snapshot_every)
+    job = ChangeFanOutJob(root, fan_out, merge_every)
     return start(records.writeStream.foreachBatch(job), _path(root, "_checkpoint"), trigger)
 
 

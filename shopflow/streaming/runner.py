@@ -9,11 +9,10 @@ query's checkpoint; a restarted query continues after the last committed batch.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from shopflow.sinks.files import read_batches, write_batch
+from shopflow.operators.ranges import RANGES, merge_ranges, outside_ranges, ranges_of
+from shopflow.sinks.files import read_batch, write_batch
 
 #: The micro-batch interval of the live jobs.
 BATCH_INTERVAL = "5 seconds"
@@ -41,41 +40,18 @@ def run_available(query: StreamingQuery) -> StreamingQuery:
     return query
 
 
-#: Offsets per ledger bucket; a batch reads only the buckets its records touch.
-LEDGER_BUCKET = 1 << 20
-
-LEDGER_SCHEMA = T.StructType([
-    T.StructField("topic", T.StringType()), T.StructField("partition", T.IntegerType()),
-    T.StructField("bucket", T.LongType()), T.StructField("offset", T.LongType())])
-
-
 def first_copies(records: DataFrame, ledger_root: str, batch_id: int) -> DataFrame:
     """Records of this batch not already processed by an earlier batch, once each.
 
-    Record keys (topic, partition, offset) of every batch are kept in
-    ``ledger_root``, one folder per batch, laid out by topic, partition and
-    offset bucket. A batch reads back only the earlier keys of the buckets its
-    own records span (one range for each topic partition), so the check never scans
-    the whole history. Replaying a batch reads only earlier
-    batches and rewrites its own keys, so the answer does not change, and the
-    returned frame may be recomputed after the keys are written.
+    ``ledger_root`` keeps, for each batch, the ranges of offsets processed up to it. A batch reads
+    only those of the batch before, and writes its own: the cost follows the gaps in what was
+    read, not the history. Replaying a batch gives the same answer, and the returned frame may be
+    recomputed after the ranges are written.
     """
-    spark = records.sparkSession
-    recs = records.dropDuplicates(["topic", "partition", "offset"]).withColumn(
-        "bucket", F.floor(F.col("offset") / F.lit(LEDGER_BUCKET)))
-    touched = recs.groupBy("topic", "partition").agg(F.min("bucket").alias("low"), F.max("bucket").alias("high")).collect()
-    if touched:
-        cond = None
-        for r in touched:
-            c = ((F.col("topic") == r["topic"]) & (F.col("partition") == r["partition"])
-                 & F.col("bucket").between(r["low"], r["high"]))
-            cond = c if cond is None else cond | c
-        seen = (read_batches(spark, ledger_root, LEDGER_SCHEMA, before=batch_id).where(cond)
-                .select("topic", "partition", "offset"))
-        recs = recs.join(seen, ["topic", "partition", "offset"], "left_anti")
-    write_batch(recs.select("offset", "topic", "partition", "bucket"), ledger_root, batch_id,
-                ["topic", "partition", "bucket"])
-    return recs.drop("bucket")
+    done = read_batch(records.sparkSession, ledger_root, batch_id - 1, RANGES)
+    fresh = outside_ranges(records.dropDuplicates(["topic", "partition", "offset"]), done)
+    write_batch(merge_ranges(done.unionByName(ranges_of(records))), ledger_root, batch_id)
+    return fresh
 
 
 def start_preview(rows: DataFrame, trigger: str = BATCH_INTERVAL, num_rows: int = 20

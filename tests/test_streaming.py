@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from shopflow.operators import changes as ch
 from shopflow.plans import activity, changes, reports_sql
-from shopflow.sinks.files import read_daily_activity, write_daily_activity
+from shopflow.operators.ranges import merge_ranges, outside_ranges, ranges_of
+from shopflow.sinks.files import MergedBatches, read_daily_activity, write_daily_activity
 from shopflow.operators import page_log as pl
 from shopflow.sources.tables import load
 from shopflow.sources.topics import read_topic_stream
@@ -155,7 +156,7 @@ def test_write_counts_add_up_to_the_batch_jobs(spark, small_dir):
 def test_first_seen_devices_once_from_their_first_batch(spark, folder):
     records = load(spark, folder, "page_log")
     root = replay(spark, records,
-                  lambda s, r: sa.start_first_seen(s, r, "available_now", snapshot_every=2))
+                  lambda s, r: sa.start_first_seen(s, r, "available_now", merge_every=2))
     # One source file per micro-batch, read in the order written.
     files = sorted(glob.glob(os.path.join(root, "source", "*.parquet")), key=os.path.getmtime)
     batch_of = {os.path.basename(f): i for i, f in enumerate(files)}
@@ -179,3 +180,37 @@ def test_first_seen_devices_once_from_their_first_batch(spark, folder):
     assert {r["mid"]: (r["batch_id"], r["ts"], (r["uid"], r["ar"], r["ch"], r["vc"], r["dt"],
                                                 r["hr"])) for r in got} == \
         {m: (c[0], c[1], c[4]) for m, c in want.items()}
+
+
+def test_offset_ranges_leave_out_what_was_read(spark):
+    """Offsets are made up for the test; both partitions have gaps."""
+    def records(*spans):
+        rows = [("t", p, o) for p, low, high in spans for o in range(low, high)]
+        return spark.createDataFrame(rows, "topic string, partition int, offset long")
+
+    first = records((0, 0, 40), (0, 50, 60), (1, 7, 9))
+    done = merge_ranges(ranges_of(first).unionByName(ranges_of(records((0, 40, 45), (1, 0, 3)))))
+    assert sorted(map(tuple, done.collect())) == [("t", 0, 0, 45), ("t", 0, 50, 60), ("t", 1, 0, 3), ("t", 1, 7, 9)]
+    left = outside_ranges(records((0, 42, 52), (1, 2, 8), (2, 0, 2)), done)
+    assert sorted((r["partition"], r["offset"]) for r in left.collect()) == [
+        *((0, o) for o in range(45, 50)), *((1, o) for o in range(3, 7)), (2, 0), (2, 1)]
+
+
+def test_merged_batches_read_few_folders(spark, tmp_path):
+    log = MergedBatches(str(tmp_path / "log"), "v long", every=3)
+    for n in range(11):
+        assert sorted(r["v"] for r in log.before(spark, n).collect()) == list(range(n))
+        log.write(spark.createDataFrame([(n,)], "v long"), n)
+        if n in (4, 8):  # a replay changes nothing
+            log.write(spark.createDataFrame([(n,)], "v long"), n)
+    assert sorted(r["v"] for r in log.all(spark).collect()) == list(range(11))
+    assert max(sum(map(len, MergedBatches("x", "v long").blocks(n).values())) for n in (1_000, 4_095, 100_000)) <= 60
+
+
+def test_no_batch_reads_all_earlier_folders(spark, small_dir, tmp_path, monkeypatch):
+    """After 1,000 earlier batches, the daily job opens few of their folders."""
+    job = sa.DailyActivityJob(str(tmp_path))
+    opened = []
+    monkeypatch.setattr(job.emitted, "_read", lambda spark, size, first: opened.extend(first) or spark.createDataFrame([], job.emitted.schema))
+    job(load(spark, small_dir, "page_log").limit(50), 1_000)
+    assert len(opened) < 40
