@@ -11,13 +11,16 @@ from pyspark.sql import functions as F
 
 
 DAY_MILLIS, HOUR_MILLIS = 86_400_000, 3_600_000
+#: First and last epoch ms of the years 1 to 9999.
+MILLIS_RANGE = (-62_135_596_800_000, 253_402_300_799_999)
 
 
 def _local_millis(ts_millis: Column, tz: str) -> Column:
     """Milliseconds that the clocks of zone ``tz`` show, counted as if they were UTC."""
     if tz == "UTC":
         return ts_millis
-    return F.unix_millis(F.from_utc_timestamp(F.timestamp_millis(ts_millis), tz))
+    known = F.when(ts_millis.between(*MILLIS_RANGE), ts_millis)
+    return F.unix_millis(F.from_utc_timestamp(F.timestamp_millis(known), tz))
 
 
 def day_of_millis(ts_millis: Column, tz: str = "UTC") -> Column:

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shopflow.functions.time import day_of_millis
 from shopflow.schemas import ACTIVITY_COLUMNS
 
 _ORDER = ["ts", "partition", "offset"]
@@ -129,8 +130,7 @@ def by_processing_day(entries: DataFrame, tz: str = "UTC") -> DataFrame:
     """
     arrival = ["timestamp", "partition", "offset"]
     emitted = first_daily_visit(entries, arrival, ["uid", "ar", "ch", "vc", "hr", "ts"])
-    day = F.date_format(F.from_utc_timestamp(F.col("timestamp"), tz) if tz != "UTC"
-                        else F.col("timestamp"), "yyyyMMdd")
+    day = F.replace(day_of_millis(F.unix_millis("timestamp"), tz), F.lit("-"), F.lit(""))
     fields = arrival + ["uid", "ar", "ch", "vc", "dt", "hr", "ts"]
     last = F.max(F.struct(*[F.col(c) for c in fields])).alias("w")
     return (emitted.groupBy(day.alias("index_day"), "mid").agg(last)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from shopflow.functions.json import parse_json_object, whole_number
 from shopflow.functions.keys import dimension_name, fact_topic, primary_key, row_key
 from shopflow.functions.time import day_of_millis
-from shopflow.schemas import CHANGE_SCHEMA
+from shopflow.schemas import CHANGE_DATA_VARIANT, CHANGE_SCHEMA
 
 #: Tables merged into keyed dimension tables, and tables routed as fact streams.
 DIMENSION_TABLES = ("user_info", "base_province")
@@ -221,9 +221,13 @@ def dimension_history(records: DataFrame, dims: tuple[str, ...] = DIMENSION_TABL
 def fact_rows(parsed: DataFrame, facts: tuple[str, ...] = FACT_TABLES,
               prefix: str = "DWD") -> DataFrame:
     """Rows of routable fact messages (listed table, type and data present) with
-    their output ``topic`` and JSON ``value`` (null fields left out)."""
-    rows = change_rows(parsed.where(is_routable(facts)))
-    payload = F.to_json(F.map_filter(F.col("row"), lambda k, v: v.isNotNull()))
+    their output ``topic`` and JSON ``value`` (null fields left out). Values keep their JSON
+    types: a number that was sent bare stays bare."""
+    images = F.from_json("value", CHANGE_DATA_VARIANT)["data"]
+    pairs = F.arrays_zip(F.col("data").alias("row"), images.alias("image"))
+    rows = (parsed.where(is_routable(facts)).select("*", F.posexplode(pairs).alias("row_pos", "pair"))
+            .withColumns({"row": F.col("pair.row"), "image": F.col("pair.image")}))
+    payload = F.to_json(F.map_filter("image", lambda k, v: v.isNotNull() & ~F.is_variant_null(v)))
     return rows.select(
         fact_topic(F.col("table"), F.col("type"), prefix).alias("topic_out"),
         payload.alias("payload"), "partition", "offset",

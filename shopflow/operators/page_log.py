@@ -7,20 +7,26 @@ actually reads. Nothing here shuffles.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopflow.functions.json import parse_json_object, whole_number
-from shopflow.functions.time import day_of_millis, hour_of_millis
+from shopflow.functions.time import MILLIS_RANGE, day_of_millis, hour_of_millis
 from shopflow.schemas import PAGE_EVENT_SCHEMA
 
 
 def parse_page_log(records: DataFrame) -> DataFrame:
-    """Add ``msg`` (the parsed event), ``is_object`` and ``ts`` (whole epoch ms or null)."""
+    """Add ``msg`` (the parsed event), ``is_object`` and ``ts`` (whole epoch ms or null).
+
+    A number outside the years 1 to 9999, such as a time in nanoseconds, is no time in ms.
+    """
     msg = parse_json_object(F.col("value"), PAGE_EVENT_SCHEMA)
+    ts = whole_number(F.col("msg.ts"))
     return (records.withColumn("msg", msg)
             .withColumn("is_object", F.col("msg").isNotNull())
-            .withColumn("ts", F.when(F.col("is_object"), whole_number(F.col("msg.ts")))))
+            .withColumn("ts", F.when(F.col("is_object") & ts.between(*MILLIS_RANGE), ts)))
 
 
 def is_entry(page: Column, empty_is_entry: bool = False) -> Column:
@@ -86,7 +92,7 @@ def page_log_rejects(records: DataFrame) -> DataFrame:
     """Records the daily-activity job cannot use, with the first failing reason.
 
     ``bad_json``: not one JSON object. ``no_ts``: ``ts`` absent or not a whole
-    number. ``no_mid``: a session entry without ``common.mid``. Other records,
+    number of ms. ``no_mid``: a session entry without ``common.mid``. Other records,
     including non-entries without a device, are not rejects.
     """
     return rejects_of(parse_page_log(records))
@@ -113,15 +119,15 @@ def session_entries(records: DataFrame, tz: str = "UTC", empty_is_entry: bool =
             .dropDuplicates(["partition", "offset"]))
 
 
-def entries_with_copies(records: DataFrame, tz: str = "UTC", parsed: bool = False
-                        ) -> DataFrame:
+def entries_with_copies(records: DataFrame, tz: str = "UTC", parsed: bool = False,
+                        keep: Sequence[str] = ()) -> DataFrame:
     """Session entries with a device id, archived copies kept (cheaper when copies
     cannot change the result, as in first-visit selection). With ``parsed`` the
-    input already went through ``parse_page_log``."""
+    input already went through ``parse_page_log``; ``keep`` names further event columns."""
     events = events_of(records, tz) if parsed else decode_events(records, tz)
     return (events.where(F.col("is_entry") & F.col("mid").isNotNull())
             .select("topic", "partition", "offset", "mid", "uid", "ar", "ch", "vc", "is_new",
-                    "dt", "hr", "ts"))
+                    "dt", "hr", "ts", *keep))
 
 
 def distinct_events(records: DataFrame, tz: str = "UTC", keep: Column | None = None) -> DataFrame:

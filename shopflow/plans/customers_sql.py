@@ -63,3 +63,16 @@ SELECT order_id, order_amount, coalesce(payments, 0) AS payments, paid_amount,
             WHEN order_amount = paid_amount THEN 'same' ELSE 'differs' END AS status
 FROM paid FULL JOIN sums USING (order_id)
 """
+
+#: Orders that no change settled within half an hour.
+UNPAID_ORDERS_SQL = "WITH " + CHANGES_CTE + """,
+changes AS (
+  SELECT elem->>'id' AS order_id, es, typ = 'DELETE' OR coalesce(elem->>'order_status' <> '1001', false) AS settles
+  FROM el WHERE tbl = 'order_info' AND typ IN ('INSERT', 'UPDATE', 'DELETE') AND es IS NOT NULL AND elem->>'id' IS NOT NULL
+),
+times AS (
+  SELECT order_id, min(es) AS created_es, min(es) + 1800000 AS due_es, min(es) FILTER (settles) AS settled_es
+  FROM changes GROUP BY order_id
+)
+SELECT * FROM times WHERE due_es < (SELECT max(es) FROM changes) AND coalesce(settled_es > due_es, true)
+"""

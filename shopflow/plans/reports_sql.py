@@ -190,6 +190,15 @@ FROM page_log r LEFT JOIN pos p ON p.group_id = 'dau_app_group' AND p."topic" =
 WHERE r."offset" >= coalesce(p.until_offset, 0)
 """
 
+#: Rows of the fact tables in the change records that the default group hasn't processed.
+RESUME_CHANGES_SQL = "WITH " + CHANGES_CTE + "," + POSITIONS_CTE + """
+SELECT 'DWD' || upper(tbl) || '_' || CASE typ WHEN 'INSERT' THEN 'I' WHEN 'UPDATE' THEN 'U' WHEN 'DELETE' THEN 'D'
+       ELSE 'null' END AS topic, el."partition", el."offset", CAST(row_pos AS INT) AS row_pos,
+       map_from_entries([(k, elem->>k) FOR k IN json_keys(elem) IF (elem->>k) IS NOT NULL]) AS "row"
+FROM el LEFT JOIN pos ON pos.group_id = 'base_db_canal_group' AND pos."topic" = el."topic" AND pos."partition" = el."partition"
+WHERE tbl IN ('order_info', 'order_detail') AND typ IS NOT NULL AND el."offset" >= coalesce(until_offset, 0)
+"""
+
 CONSUMER_LAG_SQL = "WITH " + POSITIONS_CTE + """,
 ends AS (
   SELECT "topic", "partition", max("offset") + 1 AS end_offset FROM (

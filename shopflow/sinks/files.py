@@ -51,7 +51,7 @@ def last_batch(spark: SparkSession, root: str) -> int:
     return max((int(name.split("=")[1]) for name in names if name.startswith("batch_id=")), default=-1)
 
 
-def read_batch(spark: SparkSession, root: str, batch_id: int, schema: str) -> DataFrame:
+def read_batch(spark: SparkSession, root: str, batch_id: int, schema: str | T.StructType) -> DataFrame:
     """One batch of ``root``, which lists no other folder; empty when it wasn't written."""
     path = batch_path(root, batch_id)
     return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)

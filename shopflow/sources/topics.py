@@ -8,8 +8,9 @@ one. A producer retry is a different record (same value, next offset) and stays.
 from __future__ import annotations
 
 import json
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopflow.schemas import RECORD_SCHEMA
@@ -55,6 +56,15 @@ def read_topic_stream(spark: SparkSession, path: str, max_files_per_trigger: int
     return reader.parquet(path)
 
 
+def from_positions(records: DataFrame, positions: dict[int, int]) -> DataFrame:
+    """Records of one topic, batch or stream, from each partition's position on (the next offset to
+    read). Partitions without a position are read from their first record. The condition
+    reaches the Parquet scan, which skips row groups that lie before the positions."""
+    partition, offset = F.col("partition"), F.col("offset")
+    parts = [(partition == p) & (offset >= start) for p, start in sorted(positions.items())]
+    return records.where(reduce(Column.__or__, parts, ~partition.isin(list(positions)))) if positions else records
+
+
 def kafka_stream_options(bootstrap_servers: str, topic: str, partitions: int,
                          positions: dict[int, int] | None = None) -> dict[str, str]:
     """Options for the live Kafka source: start at saved positions, else at ``latest``.
@@ -72,4 +82,4 @@ def kafka_stream_options(bootstrap_servers: str, topic: str, partitions: int,
 
 
 __all__ = ["RECORD_KEY", "distinct_records", "read_topic", "read_topic_batch",
-           "read_topic_stream", "kafka_stream_options", "table_path"]
+           "read_topic_stream", "from_positions", "kafka_stream_options", "table_path"]

@@ -221,19 +221,3 @@ def read_watermarked_activity(spark: SparkSession, root: str) -> DataFrame:
     """All activity rows written so far by the watermarked stream; ``read_stream_rejects``
     reads its rejects."""
     return read_stream_activity(spark, root)
-
-
-def state_progress(spark: SparkSession, query: StreamingQuery) -> DataFrame:
-    """Per finished batch of ``query``: input rows, rows kept in state, rows
-    dropped behind the watermark, and the watermark (Spark keeps the most recent
-    progress reports; their number is a setting, not a function of the data)."""
-    rows = []
-    for p in query.recentProgress:
-        ops = p.get("stateOperators") or [{}]
-        rows.append((int(p["batchId"]), int(p.get("numInputRows", 0)),
-                     int(sum(o.get("numRowsTotal", 0) for o in ops)),
-                     int(sum(o.get("numRowsDroppedByWatermark", 0) for o in ops)),
-                     (p.get("eventTime") or {}).get("watermark")))
-    schema = "batch_id bigint, input_rows bigint, state_rows bigint, " \
-             "late_rows_dropped bigint, watermark string"
-    return spark.createDataFrame(rows, schema)

@@ -16,9 +16,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shopflow.functions.keys import row_key
 from shopflow.operators import changes as ch
-from shopflow.operators.progress import offset_ledger
-from shopflow.sinks.files import MergedBatches, read_batches, write_batch
-from shopflow.streaming.runner import BATCH_INTERVAL, first_copies, start
+from shopflow.operators.progress import group_positions
+from shopflow.operators.ranges import RANGES
+from shopflow.schemas import OFFSET_SAVES_SCHEMA
+from shopflow.sinks.files import (MergedBatches, last_batch, path_exists, read_batch, read_batches,
+                                  write_batch)
+from shopflow.sources.topics import from_positions
+from shopflow.streaming.runner import BATCH_INTERVAL, first_copies
+from shopflow.streaming.runner import start as run
 
 SEQ_TYPE = T.StructType([T.StructField("partition", T.IntegerType()),
                          T.StructField("offset", T.LongType()),
@@ -44,10 +49,6 @@ IGNORED_SCHEMA = T.StructType([
     T.StructField("partition", T.IntegerType()), T.StructField("offset", T.LongType()),
     T.StructField("table", T.StringType())])
 
-POSITION_SCHEMA = T.StructType([
-    T.StructField("topic", T.StringType()), T.StructField("group_id", T.StringType()),
-    T.StructField("partition", T.IntegerType()), T.StructField("until_offset", T.LongType())])
-
 ORDER_WIDE_SCHEMA = T.StructType([
     T.StructField("order_id", T.StringType()), T.StructField("type", T.StringType()),
     T.StructField("es", T.LongType()), T.StructField("user_id", T.StringType()),
@@ -112,11 +113,18 @@ class ChangeFanOutJob:
                 self._facts_and_more(spark, parsed, batch_id)
             parsed.unpersist()
             if self.fan_out:
-                positions = offset_ledger(raw, self.topic, self.group_id)
-                write_batch(positions, _path(self.root, "positions"), batch_id)
+                write_batch(self._positions(spark, batch_id), _path(self.root, "positions"), batch_id)
         finally:
             raw.unpersist()
 
+    def _positions(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """The next offset of every partition after this batch, as a save of the group. A source
+        gives a partition's records in order, so copies of old ones move nothing back."""
+        done = read_batch(spark, _path(self.root, "ledger"), batch_id, RANGES)
+        return (done.groupBy("topic", "partition").agg(F.max("high").alias("until_offset"))
+                .select("topic", F.lit(self.group_id).alias("group_id"), "partition", "until_offset",
+                        F.current_timestamp().alias("saved_at")))
+
     def _facts_and_more(self, spark: SparkSession, parsed: DataFrame, batch_id: int) -> None:
         ok = parsed.where(F.col("is_object"))
         facts = ch.fact_rows(ok, self.facts).select(
@@ -168,7 +176,7 @@ def start_change_stream(records: DataFrame, root: str, fan_out: bool = True,
     """Run the change-log job on a stream of topic records; checkpoint in
     ``root/_checkpoint``."""
     job = ChangeFanOutJob(root, fan_out, merge_every)
-    return start(records.writeStream.foreachBatch(job), _path(root, "_checkpoint"), trigger)
+    return run(records.writeStream.foreachBatch(job), _path(root, "_checkpoint"), trigger)
 
 
 def destination_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -194,8 +202,33 @@ def read_enriched_orders(spark: SparkSession, root: str) -> DataFrame:
     return read_batches(spark, _path(root, "orders_wide"), ORDER_WIDE_SCHEMA)
 
 
+def read_fact_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Published fact rows: topic, partition, offset, row_pos and ``row``, the fields as text."""
+    facts = read_batches(spark, _path(root, "facts"), FACT_SCHEMA)
+    return facts.select("topic", "partition", "offset", "row_pos", F.from_json("value", "map<string,string>").alias("row"))
+
+
 def read_positions(spark: SparkSession, root: str) -> DataFrame:
-    """Positions saved by the stream, latest batch per partition."""
-    pos = read_batches(spark, _path(root, "positions"), POSITION_SCHEMA)
-    return (pos.groupBy("topic", "group_id", "partition")
-            .agg(F.max("until_offset").alias("until_offset")))
+    """Positions saved by the stream's newest batch, as rows of the table of saved positions."""
+    path = _path(root, "positions")
+    return read_batch(spark, path, last_batch(spark, path), OFFSET_SAVES_SCHEMA)
+
+
+def resume_change_stream(records: DataFrame, saves: DataFrame, root: str, group_id: str = "base_db_canal_group",
+                         topic: str = "ODS_BASE_DB_C", trigger: str = BATCH_INTERVAL) -> StreamingQuery:
+    """Run the fan-out of the change log on the ``records`` that a consumer group hasn't processed.
+
+    ``saves`` are the positions saved so far. ``root`` belongs to this run: on its first start, what
+    lies before the group's positions is noted as processed; started again, it goes on from its
+    checkpoint. Positions are saved under ``root`` after all other outputs of a batch
+    (``read_positions``), and a later run that is given them reads nothing twice.
+    """
+    spark, ledger = records.sparkSession, _path(root, "ledger")
+    positions = group_positions(saves, group_id).where(F.col("topic") == topic)
+    if not path_exists(spark, ledger):
+        write_batch(positions.select("topic", "partition", F.lit(0).cast("long").alias("low"),
+                                     F.col("until_offset").alias("high")), ledger, -1)
+    # One row for each partition of the topic.
+    start = {r["partition"]: r["high"] for r in read_batch(spark, ledger, -1, RANGES).collect()}
+    job = ChangeFanOutJob(root, group_id=group_id, topic=topic)
+    return run(from_positions(records, start).writeStream.foreachBatch(job), _path(root, "_checkpoint"), trigger)

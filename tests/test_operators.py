@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from shopflow.functions.json import parse_json_object, whole_number
 from shopflow.functions.keys import fact_topic, row_key
 from shopflow.functions.text import highlight, query_tokens
+from shopflow.operators import changes as ch
 from shopflow.operators import search as se
 from shopflow.operators.activity import first_daily_visit
 from shopflow.operators.changes import publish_layout
@@ -367,3 +368,26 @@ def test_messages_are_filtered_before_copies_are_removed(spark, small_dir):
         plan = job(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
         scan = plan[plan.rindex("Aggregate [topic"):]
         assert condition in scan
+
+
+def test_fact_values_keep_their_json_types(spark):
+    """A made-up change message with bare numbers, a nested value and nulls."""
+    row = {"id": 7, "total_amount": 12.50, "paid": True, "note": None, "user_id": "u7", "tags": ["a", 1]}
+    value = json.dumps({"table": "order_info", "type": "INSERT", "pkNames": ["id"], "data": [row]})
+    records = spark.createDataFrame([("t", 0, 1, value)], "topic string, partition int, offset long, value string").withColumn(
+        "timestamp", F.current_timestamp())
+    facts = ch.fact_rows(ch.parse_changes(records)).collect()
+    assert [json.loads(r["payload"]) for r in facts] == [{k: v for k, v in row.items() if v is not None}] and facts[0]["key"] == "7"
+
+
+def test_processing_days_ignore_the_session_zone(spark, small_dir):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        days = []
+        for zone in ("UTC", "Asia/Shanghai"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            days.append(sorted((r["index_day"], r["mid"], r["ts"]) for r in
+                               activity.daily_active_devices_by_processing_day(spark, small_dir).collect()))
+        assert days[0] == days[1] and days[0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)

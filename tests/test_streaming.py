@@ -17,7 +17,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shopflow.operators import changes as ch
-from shopflow.plans import activity, changes, reports_sql
+from shopflow.plans import activity, changes, customers_sql, reports_sql
 from shopflow.operators.ranges import merge_ranges, outside_ranges, ranges_of
 from shopflow.sinks.files import MergedBatches, read_daily_activity, write_daily_activity
 from shopflow.operators import page_log as pl
@@ -25,6 +25,8 @@ from shopflow.sources.tables import load
 from shopflow.sources.topics import read_topic_stream
 from shopflow.streaming import activity as sa
 from shopflow.streaming import changes as sc
+from shopflow.streaming import device_days as dd
+from shopflow.streaming import orders as so
 from shopflow.streaming import pages as sp
 from shopflow.streaming.runner import run_available
 from tests.helpers import assert_same_rows, duck, spark_rows
@@ -214,3 +216,66 @@ def test_no_batch_reads_all_earlier_folders(spark, small_dir, tmp_path, monkeypa
     monkeypatch.setattr(job.emitted, "_read", lambda spark, size, first: opened.extend(first) or spark.createDataFrame([], job.emitted.schema))
     job(load(spark, small_dir, "page_log").limit(50), 1_000)
     assert len(opened) < 40
+
+
+def test_changes_resume_from_saved_positions(spark, folder, tmp_path):
+    records, saves = load(spark, folder, "db_changes"), load(spark, folder, "offset_saves")
+    root = replay(spark, records, lambda s, r: sc.resume_change_stream(s, saves, r, trigger="available_now"))
+    assert_same_rows(sc.read_fact_rows(spark, root), duck(folder), reports_sql.RESUME_CHANGES_SQL)
+    later = saves.unionByName(sc.read_positions(spark, root))
+    again = str(tmp_path / "again")
+    run_available(sc.resume_change_stream(read_topic_stream(spark, os.path.join(root, "source")), later, again,
+                                          trigger="available_now"))
+    assert sc.read_fact_rows(spark, again).isEmpty() and sc.destination_counts(spark, again).isEmpty()
+
+
+@pytest.mark.parametrize("parts", [2, 5])
+def test_unpaid_orders_whatever_the_batches(spark, folder, parts):
+    root = replay(spark, load(spark, folder, "db_changes"), lambda s, r: so.start_unpaid_orders(s, r, "available_now"), parts)
+    assert_same_rows(so.read_unpaid_orders(spark, root), duck(folder), customers_sql.UNPAID_ORDERS_SQL)
+
+
+def test_late_changes_withdraw_alerts(spark, tmp_path):
+    """Changes are made up for the test; the payment of order 1 is read long after it happened."""
+    def log(*changes):
+        rows = [("t", 0, i, json.dumps({"table": "order_info", "type": "UPDATE", "es": es, "data": [{"id": o, "order_status": status}]}))
+                for i, (o, status, es) in enumerate(changes)]
+        return (spark.createDataFrame(rows, "topic string, partition int, offset long, value string")
+                .select(F.lit(None).cast("string").alias("key"), "value", "topic", "partition", "offset", F.current_timestamp().alias("timestamp")))
+
+    source, root = str(tmp_path / "source"), str(tmp_path / "out")
+    seen = []
+    for part in (log(("1", "1001", 0), ("2", "1001", 10)), log(("3", "1001", 5_000_000)), log(("1", "1002", 1_000), ("2", "1003", 4_000_000))):
+        part.write.mode("append").parquet(source)
+        run_available(so.start_unpaid_orders(read_topic_stream(spark, source, 1), root, "available_now"))
+        seen.append({r["order_id"]: r["settled_es"] for r in so.read_unpaid_orders(spark, root).collect()})
+    assert seen == [{}, {"1": None, "2": None}, {"2": 4_000_000}]
+
+
+def test_days_of_devices_expire_and_late_entries_are_reported(spark, folder):
+    records, keep = load(spark, folder, "page_log"), 2 * 3_600_000
+    root = replay(spark, records, lambda s, r: dd.start_device_days(s, r, "available_now", keep_ms=keep))
+    entries = (pl.session_entries(records).join(records.select("partition", "offset", F.unix_millis("timestamp").alias("at"))
+                                                .distinct(), ["partition", "offset"]).collect())
+    closes = lambda e: (e["ts"] // 86_400_000 + 1) * 86_400_000 + keep
+    end = max(e["at"] for e in entries) - 600_000
+    late = {("late", e["dt"], e["mid"], e["ts"], e["partition"], e["offset"]) for e in entries if e["at"] > closes(e)}
+    first = {}
+    for e in entries:
+        if e["at"] <= closes(e) < end:
+            row = (e["ts"], e["partition"], e["offset"])
+            first[e["dt"], e["mid"]] = min(first.get((e["dt"], e["mid"]), row), row)
+    want = late | {("expired", *key, *row) for key, row in first.items()}
+    got = {(r["kind"], r["dt"], r["mid"], r["ts"], r["partition"], r["offset"]) for r in dd.read_device_days(spark, root).collect()}
+    assert got == want and late and first
+
+
+def test_one_odd_time_stops_nothing(spark, small_dir):
+    """A made-up record in nanoseconds among real ones is rejected, and the others come out."""
+    records = load(spark, small_dir, "page_log").limit(200)
+    odd = records.limit(1).withColumns({"offset": F.lit(10 ** 9), "value": F.lit('{"common":{"mid":"m"},"page":{},"ts":1750000000000000000}')})
+    both = records.unionByName(odd)
+    assert spark_rows(pl.decode_page_log(both)) == spark_rows(pl.decode_page_log(records))
+    root = replay(spark, both, lambda s, r: sa.start_watermarked_activity(s, r, "available_now"), 2)
+    assert sa.read_watermarked_activity(spark, root).count() > 0
+    assert [r["reason"] for r in pl.page_log_rejects(both).where(f"offset = {10 ** 9}").collect()] == ["no_ts"]
