@@ -4,8 +4,8 @@ Jaccard distance is a metric, so documents can be divided around pivots: each be
 the region of its nearest pivot, and also to every region whose pivot is less than twice
 the join radius farther away. By the triangle inequality, two documents within the radius
 then share a region. Regions are divided again until one task can compare a region's
-documents exactly; a region that pivots don't divide, because its documents are all about
-equally far from each other, is compared in blocks instead.
+documents exactly. A region that pivots don't divide is compared in pairs of blocks instead,
+without those pairs of which all documents are linked already through the pivots.
 
 Unrelated texts are at distance 1 of any pivot, which divides nothing. So the join first
 finds families: the n-grams of a document are dealt into more segments than two linked
@@ -25,7 +25,7 @@ from functools import lru_cache, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopflow.llm.common import from_texts, hashes, mixed, set_aside, settled, slices, text_slices, words_of
@@ -130,11 +130,6 @@ def linked_roots(sets: list[np.ndarray], threshold: int) -> np.ndarray:
         roots = least
 
 
-def distance(one: np.ndarray, other: np.ndarray) -> float:
-    common = len(np.intersect1d(one, other, assume_unique=True))
-    return 1 - common / (len(one) + len(other) - common)
-
-
 def families_of(dealt: DataFrame) -> DataFrame:
     """node and root for the components of nodes that share a key, of rows (key, node).
     Nodes that share none are left out."""
@@ -193,12 +188,22 @@ def by_size(regions: DataFrame) -> tuple[DataFrame, DataFrame]:
     return sized.where("size is null").drop("size"), settled(sized.where("size is not null"))
 
 
-def divide(regions: DataFrame, threshold: int) -> tuple[DataFrame, DataFrame]:
-    """Regions (region, node, items) that one task can compare, and the rest, divided around
-    pivots or, where that doesn't help, into pairs of blocks."""
+def numbers(count: Column) -> Column:
+    """0, 1, ... for ``count`` numbers."""
+    return F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(F.array().cast("array<int>"))
+
+
+def divide(regions: DataFrame, threshold: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Regions (region, node, items) that one task can compare, the rest, divided around pivots,
+    and links (a, b) found on the way.
+
+    In a region of near copies, most sets link to a pivot, and sets that link to several join
+    these. Sets of the largest such component, its core, need no comparison with each other; they
+    are compared with the others by pairs of blocks. So is a region that pivots don't divide.
+    """
     small, large = by_size(regions)
     if large.isEmpty():
-        return small, large
+        return small, large, small.sparkSession.createDataFrame([], "a long, b long")
     rank = F.row_number().over(Window.partitionBy("region").orderBy(F.xxhash64("node", "region"), "node"))
     pivots = (large.withColumn("rank", rank).where(F.col("rank") <= PIVOTS).groupBy("region")
               .agg(F.collect_list("items").alias("pivots")))
@@ -206,32 +211,47 @@ def divide(regions: DataFrame, threshold: int) -> tuple[DataFrame, DataFrame]:
 
     def near(batches):
         for batch in batches:
-            found = []
+            found, links = [], []
             for items, around in zip(batch.column("items"), batch.column("pivots")):
-                own = items.values.to_numpy()
-                far = np.array([distance(own, p.values.to_numpy()) for p in around])
+                own, others = items.values.to_numpy(), [p.values.to_numpy() for p in around]
+                common = np.array([len(np.intersect1d(own, p, assume_unique=True)) for p in others])
+                total = len(own) + np.array(list(map(len, others))) - common
+                far = 1 - common / total
                 found.append(np.flatnonzero(far <= far.min() + reach).astype(np.int32))
+                links.append(int((100 * common >= threshold * total) @ (1 << np.arange(len(others)))))
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(c) for c in ("region", "size", "node", "items")),
-                 pa.array(found, pa.list_(pa.int32()))], names=["region", "size", "node", "items", "near"])
-
-    placed = settled(large.join(pivots, "region").select("region", "size", "node", "items", "pivots")
-                     .mapInArrow(near, "region long, size long, node long, items array<long>, near array<int>"))
-    largest = (placed.select("region", F.explode("near").alias("pivot")).groupBy("region", "pivot").count()
+                 pa.array(found, pa.list_(pa.int32())), pa.array(links, pa.int32())],
+                names=["region", "size", "node", "items", "near", "linked"])
+
+    placed = settled(large.join(pivots, "region").select("region", "size", "node", "items", "pivots").mapInArrow(
+        near, "region long, size long, node long, items array<long>, near array<int>, linked int"))
+    # Pivots are bits: the core grows from the most common bits by all that share one with it.
+    grown = lambda core, _: F.aggregate("masks", core, lambda c, m: F.when(c.bitwiseAND(m) != 0, c.bitwiseOR(m)).otherwise(c))
+    cores = (placed.where("linked > 0").groupBy("region", "linked").count()
+             .groupBy("region").agg(F.max_by("linked", "count").alias("core"), F.collect_list("linked").alias("masks"))
+             .select("region", F.aggregate(F.sequence(F.lit(1), F.lit(PIVOTS)), "core", grown).alias("core")))
+    marked = placed.join(cores, "region").withColumn("central", F.col("linked").bitwiseAND(F.col("core")) != 0)
+    largest = (marked.select("region", F.explode("near").alias("pivot")).groupBy("region", "pivot").count()
                .groupBy("region").agg(F.max("count").alias("most")))
-    placed = placed.join(largest, "region")
-    divides = F.col("most") <= SHRINK * F.col("size")
-    around = placed.where(divides).select(
+    central = marked.groupBy("region").agg(F.count_if("central").alias("n_central"),
+                                           F.min(F.when(F.col("central"), F.col("node"))).alias("first"))
+    marked = marked.join(settled(largest.join(central, "region")), "region")
+    links = marked.where("central and node <> first").select(F.col("node").alias("a"), F.col("first").alias("b"))
+    divides = (F.col("most") <= SHRINK * F.col("size")) & (2 * F.col("n_central") < F.col("size"))
+    around = marked.where(divides).select(
         F.explode("near").alias("part"), "region", "node", "items") \
         .select(F.xxhash64("region", "part").alias("region"), "node", "items")
-    # Each pair of blocks is a region of its own.
-    blocks = F.ceil(F.col("size") * 2 / REGION).cast("int")
-    block = F.pmod(F.xxhash64("node"), blocks).cast("int")
-    paired = (placed.where(~divides).withColumn("block", block)
-              .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-              .select(F.xxhash64("region", F.least("block", "other"), F.greatest("block", "other"),
-                                 F.lit("blocks")).alias("region"), "node", "items"))
-    return small.unionByName(settled(paired)), settled(around)
+    # Each pair of blocks is a region of its own, unless both are of the core.
+    blocks = lambda n: F.ceil(n * 2 / REGION).cast("int")
+    inner, outer = blocks(F.col("n_central")), blocks(F.col("size") - F.col("n_central"))
+    own = F.pmod(F.xxhash64("node"), F.when(F.col("central"), inner).otherwise(outer)).cast("int")
+    pair = lambda kind, a, b: F.xxhash64("region", F.lit(kind), a, b)
+    places = F.when(F.col("central"), F.transform(numbers(outer), lambda b: pair("core", b, F.col("own")))).otherwise(F.concat(
+        F.transform(numbers(inner), lambda b: pair("core", F.col("own"), b)),
+        F.transform(numbers(outer), lambda b: pair("others", F.least("own", b), F.greatest("own", b)))))
+    paired = marked.where(~divides).withColumn("own", own).select(F.explode(places).alias("region"), "node", "items")
+    return small.unionByName(paired), settled(around), links
 
 
 def near_duplicate_classes(docs: DataFrame, width: int = 3, threshold: int = 90) -> DataFrame:
@@ -264,12 +284,13 @@ def near_duplicate_classes(docs: DataFrame, width: int = 3, threshold: int = 90)
     members = from_texts(docs.select("doc_id", "text").join(chosen, "doc_id"), items, {"items": "array<long>"}, ["root", "node"])
     waiting = settled(members.select(F.col("root").alias("region"), "node", "items").dropDuplicates(["region", "node"]))
     small, waiting = by_size(waiting)
-    ready = [small]
+    ready, found = [small], []
     if not waiting.isEmpty():
         waiting = settled(divide_by_rare_items(waiting, threshold))
     while not waiting.isEmpty():
-        small, waiting = divide(waiting, threshold)
+        small, waiting, links = divide(waiting, threshold)
         ready.append(small)
+        found.append(links)
 
     def link(region: pa.Table) -> pa.Table:
         names = region["node"].to_numpy()
@@ -277,7 +298,7 @@ def near_duplicate_classes(docs: DataFrame, width: int = 3, threshold: int = 90)
         at = np.flatnonzero(roots != np.arange(len(roots)))
         return pa.table({"a": names[at], "b": names[roots[at]]})
 
-    found = [part.groupBy("region").applyInArrow(link, "a long, b long") for part in ready]
+    found += [part.groupBy("region").applyInArrow(link, "a long, b long") for part in ready]
     roots = connected_components(reduce(DataFrame.unionByName, found))
     placed = nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     first = placed.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("component_id"))
