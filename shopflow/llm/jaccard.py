@@ -178,14 +178,13 @@ def divide_by_rare_items(regions: DataFrame, threshold: int) -> DataFrame:
                 names=["key", "node"])
 
     families = families_of(regions.mapInArrow(rarest, "key long, node long"))
-    return regions.join(families, "node").select(F.col("root").alias("region"), "node", "items")
+    return (regions.select("node", "items").join(with_sizes(families, "root"), "node")
+            .select(F.col("root").alias("region"), "size", "node", "items"))
 
 
-def by_size(regions: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Regions that one task can compare, and the others with their ``size``."""
-    sizes = regions.groupBy("region").agg(F.count("*").alias("size"))
-    sized = regions.join(sizes.where(F.col("size") > REGION), "region", "left")
-    return sized.where("size is null").drop("size"), settled(sized.where("size is not null"))
+def with_sizes(groups: DataFrame, name: str) -> DataFrame:
+    """``groups`` with ``size``, the number of rows that share a value of column ``name``."""
+    return groups.join(groups.groupBy(name).agg(F.count("*").alias("size")), name)
 
 
 def numbers(count: Column) -> Column:
@@ -194,14 +193,14 @@ def numbers(count: Column) -> Column:
 
 
 def divide(regions: DataFrame, threshold: int) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Regions (region, node, items) that one task can compare, the rest, divided around pivots,
-    and links (a, b) found on the way.
+    """Regions (region, size, node, items) that one task can compare, the rest, divided around
+    pivots, and links (a, b) found on the way.
 
     In a region of near copies, most sets link to a pivot, and sets that link to several join
     these. Sets of the largest such component, its core, need no comparison with each other; they
     are compared with the others by pairs of blocks. So is a region that pivots don't divide.
     """
-    small, large = by_size(regions)
+    small, large = regions.where(F.col("size") <= REGION).drop("size"), regions.where(F.col("size") > REGION)
     if large.isEmpty():
         return small, large, small.sparkSession.createDataFrame([], "a long, b long")
     rank = F.row_number().over(Window.partitionBy("region").orderBy(F.xxhash64("node", "region"), "node"))
@@ -251,7 +250,7 @@ def divide(regions: DataFrame, threshold: int) -> tuple[DataFrame, DataFrame, Da
         F.transform(numbers(inner), lambda b: pair("core", F.col("own"), b)),
         F.transform(numbers(outer), lambda b: pair("others", F.least("own", b), F.greatest("own", b)))))
     paired = marked.where(~divides).withColumn("own", own).select(F.explode(places).alias("region"), "node", "items")
-    return small.unionByName(paired), settled(around), links
+    return small.unionByName(paired), settled(with_sizes(around, "region")), links
 
 
 def near_duplicate_classes(docs: DataFrame, width: int = 3, threshold: int = 90) -> DataFrame:
@@ -280,11 +279,12 @@ def near_duplicate_classes(docs: DataFrame, width: int = 3, threshold: int = 90)
     def items(texts):
         return [(shingles(t, width).view(np.int64),) for t in texts]
 
-    chosen = nodes.where("doc_id is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id")).join(families, "node")
-    members = from_texts(docs.select("doc_id", "text").join(chosen, "doc_id"), items, {"items": "array<long>"}, ["root", "node"])
-    waiting = settled(members.select(F.col("root").alias("region"), "node", "items").dropDuplicates(["region", "node"]))
-    small, waiting = by_size(waiting)
-    ready, found = [small], []
+    chosen = (nodes.where("doc_id is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
+              .join(with_sizes(families, "root"), "node"))
+    members = from_texts(docs.select("doc_id", "text").join(chosen, "doc_id"), items, {"items": "array<long>"}, ["root", "size", "node"])
+    regions = settled(members.withColumnRenamed("root", "region").dropDuplicates(["region", "node"]))
+    ready, found = [regions.where(F.col("size") <= REGION).drop("size")], []
+    waiting = regions.where(F.col("size") > REGION)
     if not waiting.isEmpty():
         waiting = settled(divide_by_rare_items(waiting, threshold))
     while not waiting.isEmpty():
