@@ -230,12 +230,13 @@ def divide(regions: DataFrame, threshold: int) -> tuple[DataFrame, DataFrame, Da
     cores = (placed.where("linked > 0").groupBy("region", "linked").count()
              .groupBy("region").agg(F.max_by("linked", "count").alias("core"), F.collect_list("linked").alias("masks"))
              .select("region", F.aggregate(F.sequence(F.lit(1), F.lit(PIVOTS)), "core", grown).alias("core")))
-    marked = placed.join(cores, "region").withColumn("central", F.col("linked").bitwiseAND(F.col("core")) != 0)
-    largest = (marked.select("region", F.explode("near").alias("pivot")).groupBy("region", "pivot").count()
+    central = F.col("linked").bitwiseAND(F.col("core")) != 0
+    largest = (placed.select("region", F.explode("near").alias("pivot")).groupBy("region", "pivot").count()
                .groupBy("region").agg(F.max("count").alias("most")))
-    central = marked.groupBy("region").agg(F.count_if("central").alias("n_central"),
-                                           F.min(F.when(F.col("central"), F.col("node"))).alias("first"))
-    marked = marked.join(settled(largest.join(central, "region")), "region")
+    sums = placed.select("region", "node", "linked").join(cores, "region").groupBy("region", "core").agg(
+        F.count_if(central).alias("n_central"), F.min(F.when(central, F.col("node"))).alias("first"))
+    # The sets themselves are joined once, with all that is known of their regions.
+    marked = placed.join(settled(largest.join(sums, "region")), "region").withColumn("central", central)
     links = marked.where("central and node <> first").select(F.col("node").alias("a"), F.col("first").alias("b"))
     divides = (F.col("most") <= SHRINK * F.col("size")) & (2 * F.col("n_central") < F.col("size"))
     around = marked.where(divides).select(
