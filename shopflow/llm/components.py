@@ -15,7 +15,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Every round hangs the neighbours of each node on its smallest neighbour, first the larger
     ones and then the smaller ones, so long chains shrink by a constant factor. Neighbours
     are reduced to their minimum before anything is joined; a node with very many of them is
-    an ordinary skewed join key. Rounds end when the edges stay as they are.
+    an ordinary skewed join key. Rounds end when every node hangs on a root.
     """
     def star(pairs: DataFrame, larger: bool) -> DataFrame:
         """Hang the neighbours b of each a (larger ones, or smaller ones and a) on the least."""
@@ -26,14 +26,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
         return (ends if larger else ends.unionByName(least.select("a", F.col("least").alias("b")))) \
             .where("a <> b").distinct()
 
-    def state(pairs: DataFrame) -> tuple:
-        return tuple(pairs.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).head())
+    def unfinished(pairs: DataFrame) -> bool:
+        """Whether some node hangs on two others, or on one that hangs on another itself."""
+        ends = pairs.select(F.col("a").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")).unionByName(
+            pairs.select(F.col("b").alias("node"), F.lit(0).alias("up"), F.lit(1).alias("down")))
+        return not ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down")).where("up + down > 1 and up > 0").isEmpty()
 
     pairs = settled(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
                     .where("a <> b").distinct())
-    last, now = None, state(pairs)
-    while now != last and now[0]:
+    while unfinished(pairs):
         both = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
         pairs = settled(star(star(both, True), False))
-        last, now = now, state(pairs)
     return pairs.select(F.col("a").alias("node"), F.col("b").alias("root"))
