@@ -10,7 +10,7 @@ from shopflow.operators import activity as act
 from shopflow.operators import page_log as pl
 from shopflow.operators import progress as pg
 from shopflow.session import work_root
-from shopflow.sinks.files import write_daily_activity
+from shopflow.sinks.files import path_exists, write_daily_activity
 from shopflow.sources import topics
 from shopflow.sources.tables import TOPIC_TABLES, load
 
@@ -83,13 +83,16 @@ def resume_and_save(spark: SparkSession, tables_dir: str, out_root: str,
     just those ends are saved, so records that arrive meanwhile are left for the next run.
     Activity is merged into the day folders under ``out_root/activity``, which keeps what
     they hold and changes nothing when repeated. Positions are appended to
-    ``out_root/offset_saves`` last: a failure in between repeats the work and loses none.
-    Returns the saved positions.
+    ``out_root/offset_saves`` last: a failure in between repeats the work and loses none. The next
+    run goes on from there. Returns the saved positions.
     """
     work_root(spark)
     records, root = load(spark, tables_dir, "page_log"), out_root.rstrip("/")
     ends = pg.offset_ledger(records, "ODS_BASE_LOG", group_id).checkpoint()
-    positions = pg.group_positions(load(spark, tables_dir, "offset_saves"), group_id)
+    saves = load(spark, tables_dir, "offset_saves")
+    if path_exists(spark, f"{root}/offset_saves"):
+        saves = saves.unionByName(spark.read.schema(saves.schema).parquet(f"{root}/offset_saves"))
+    positions = pg.group_positions(saves, group_id).checkpoint()
     due = pg.split_at_positions(records, ends).where(~F.col("unread")).drop("unread")
     split = pg.split_at_positions(due, positions)
     entries, seen = (pl.entries_with_copies(split.where(part).drop("unread"))

@@ -245,6 +245,10 @@ def test_resume_writes_rows_then_saves_positions(spark, small_dir, tmp_path):
             for r in progress.offset_ledger(spark, small_dir).collect()}
     assert saved == ends
     assert spark.read.parquet(f"{out}/offset_saves").count() == len(ends)
+    # Another run finds nothing to do, so every stored file stays.
+    files = set(spark.read.parquet(f"{out}/activity").inputFiles())
+    progress.resume_and_save(spark, small_dir, out)
+    assert set(spark.read.parquet(f"{out}/activity").inputFiles()) == files
 
 
 def test_resume_keeps_stored_rows_and_can_be_repeated(spark, small_dir, tmp_path):
