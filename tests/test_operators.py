@@ -14,11 +14,12 @@ from shopflow.functions.json import parse_json_object, whole_number
 from shopflow.functions.keys import fact_topic, row_key
 from shopflow.functions.text import highlight, query_tokens
 from shopflow.operators import changes as ch
+from shopflow.operators import page_log as pl
 from shopflow.operators import search as se
 from shopflow.operators.activity import first_daily_visit
 from shopflow.operators.changes import publish_layout
 from shopflow.plans import activity, changes, reports, search
-from shopflow.schemas import PAGE_EVENT_SCHEMA
+from shopflow.schemas import PAGE_EVENT_SCHEMA, RECORD_SCHEMA
 from shopflow.sources.tables import load
 from tests.helpers import duck
 
@@ -395,3 +396,13 @@ def test_processing_days_ignore_the_session_zone(spark, small_dir):
         assert days[0] == days[1] and days[0]
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def _parses(df) -> int:
+    return df._jdf.queryExecution().optimizedPlan().toString().count("from_json")
+
+
+def test_filters_on_page_events_parse_each_message_once(spark):
+    records = spark.createDataFrame([], RECORD_SCHEMA)
+    assert _parses(pl.entries_with_copies(records)) == 1
+    assert _parses(pl.page_log_rejects(records)) == 1
