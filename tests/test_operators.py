@@ -21,6 +21,7 @@ from shopflow.operators.changes import publish_layout
 from shopflow.plans import activity, changes, reports, search
 from shopflow.schemas import PAGE_EVENT_SCHEMA, RECORD_SCHEMA
 from shopflow.sources.tables import load
+from shopflow.streaming.orders import order_times
 from tests.helpers import duck
 
 
@@ -406,3 +407,8 @@ def test_filters_on_page_events_parse_each_message_once(spark):
     records = spark.createDataFrame([], RECORD_SCHEMA)
     assert _parses(pl.entries_with_copies(records)) == 1
     assert _parses(pl.page_log_rejects(records)) == 1
+
+
+def test_filters_on_changes_parse_each_message_once(spark):
+    records = spark.createDataFrame([], RECORD_SCHEMA)
+    assert _parses(order_times(records)) == 1
