@@ -37,6 +37,8 @@ REGION, PIVOTS = 1600, 6
 SHRINK = 0.6
 #: Counters of how often n-grams occur in large families. Their number bounds what tasks are sent.
 COUNTERS = 1 << 18
+#: An item whose counter exceeds this, and four times the average, is common.
+COMMON = 1000
 #: Items that a task sorts at a time, unless a single set has more.
 SLICE = 500_000
 
@@ -130,19 +132,38 @@ def linked_roots(sets: list[np.ndarray], threshold: int) -> np.ndarray:
         roots = least
 
 
+def combined(keys: np.ndarray, nodes: np.ndarray) -> pa.RecordBatch:
+    """Rows (key, node) with one row for each of ``keys``. Nodes that shared one share a key of
+    their own with its smallest node instead, so they stay linked and no key has many rows."""
+    order = np.argsort(keys)
+    keys, nodes = keys[order], nodes[order]
+    first = np.diff(keys, prepend=~keys[:1]) != 0
+    starts = np.flatnonzero(first)
+    least = np.minimum.reduceat(nodes, starts) if len(nodes) else nodes
+    other = least[np.cumsum(first) - 1]
+    apart = nodes != other
+    pair, at = np.unique(mixed(nodes[apart].view(np.uint64) ^ mixed(other[apart].view(np.uint64))), return_index=True)
+    return pa.RecordBatch.from_arrays(
+        [pa.array(np.concatenate([keys[starts], pair, pair]).view(np.int64)),
+         pa.array(np.concatenate([least, nodes[apart][at], other[apart][at]]))], names=["key", "node"])
+
+
 def families_of(dealt: DataFrame) -> DataFrame:
-    """node and root for the components of nodes that share a key, of rows (key, node).
-    Nodes that share none are left out."""
-    shared = (dealt.groupBy("key").agg(F.min("node").alias("least"), F.max("node").alias("most"))
-              .where("least <> most").select("key", "least"))
+    """node and root for the components of nodes that share a key, of rows (key, node) that
+    ``combined`` made. Nodes that share none are left out."""
+    least = F.min("node").over(Window.partitionBy("key"))
     families = settled(connected_components(
-        dealt.join(shared, "key").where("node <> least").select(F.col("node").alias("a"), F.col("least").alias("b"))))
+        dealt.select(F.col("node").alias("a"), least.alias("b")).where("a <> b")))
     return families.unionByName(families.select(F.col("root").alias("node"), "root").distinct())
 
 
 def divide_by_rare_items(regions: DataFrame, threshold: int) -> DataFrame:
     """Regions (region, node, items) divided into the components of sets that share one of
-    their rarest items. Sets that share none have no link and are left out."""
+    their rarest items. Sets that share none have no link and are left out.
+
+    Items are counted exactly, as most are in one set only and these say at once that a set
+    has no link. Very common ones are told by rough counters before, and come last.
+    """
     def parts(batches):
         for batch in batches:
             sizes = batch.column("items").value_lengths().to_numpy().astype(np.int64)
@@ -161,23 +182,35 @@ def divide_by_rare_items(regions: DataFrame, threshold: int) -> DataFrame:
     found = regions.mapInArrow(count, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n")).toArrow()
     uses = np.zeros(COUNTERS, np.int64)
     uses[found["counter"].to_numpy()] = found["n"].to_numpy()
+    uses[uses <= max(COMMON, 4 * uses.mean())] = 0
     shared = regions.sparkSession.sparkContext.broadcast(uses)
 
-    def rarest(batches):
+    def deal(batches):
         for batch in parts(batches):
             items, sizes = flat(batch), batch.column("items").value_lengths().to_numpy().astype(np.int64)
             owner = np.repeat(np.arange(len(sizes)), sizes)
-            order = np.lexsort((items, shared.value[(items % np.uint64(COUNTERS)).astype(np.int64)], owner))
-            place = np.arange(len(items)) - np.repeat(sizes.cumsum() - sizes, sizes)
-            # Linked sets have ``threshold`` hundredths of either in common, so the first
-            # common item comes no later than this.
-            first = order[place <= np.repeat(sizes + -threshold * sizes // 100, sizes)]
-            region = batch.column("region").to_numpy().view(np.uint64)[owner[first]]
+            region, node = (batch.column(c).to_numpy()[owner] for c in ("region", "node"))
+            common = shared.value[(items % np.uint64(COUNTERS)).astype(np.int64)]
+            # Linked sets have ``threshold`` hundredths of either in common.
             yield pa.RecordBatch.from_arrays(
-                [pa.array(mixed(items[first] ^ mixed(region)).view(np.int64)), batch.column("node").take(pa.array(owner[first]))],
-                names=["key", "node"])
+                [pa.array(mixed(items ^ mixed(region.view(np.uint64))).view(np.int64)), pa.array(node),
+                 pa.array((-(-threshold * sizes // 100))[owner]), pa.array(common), pa.array(np.where(common > 0, node, 0))],
+                names=["key", "node", "needed", "common", "apart"])
+
+    # A common item isn't counted again: each of its rows is apart.
+    counted = F.count("*").over(Window.partitionBy("key", "apart"))
+    rarest = (regions.mapInArrow(deal, "key long, node long, needed long, common long, apart long")
+              .withColumn("uses", F.greatest("common", counted)).where("uses > 1")
+              .groupBy("node", "needed").agg(F.sort_array(F.collect_list(F.struct("uses", "key"))).alias("shared"))
+              .where(F.size("shared") >= F.col("needed"))
+              .select("node", F.explode(F.slice("shared", F.lit(1), (F.size("shared") - F.col("needed") + 1).cast("int"))).alias("item"))
+              .select("item.key", "node"))
+
+    def combine(batches):
+        for batch in batches:
+            yield combined(batch.column("key").to_numpy().view(np.uint64), batch.column("node").to_numpy())
 
-    families = families_of(regions.mapInArrow(rarest, "key long, node long"))
+    families = families_of(rarest.mapInArrow(combine, "key long, node long"))
     return (regions.select("node", "items").join(with_sizes(families, "root"), "node")
             .select(F.col("root").alias("region"), "size", "node", "items"))
 
@@ -271,8 +304,7 @@ def near_duplicate_classes(docs: DataFrame, width: int = 3, threshold: int = 90)
             sets = [shingles(t, width) for t in batch.column("text").to_pylist()]
             found = [segment_keys(s, threshold) if len(s) else s for s in sets]
             node = np.repeat(np.array([set_key(s) or 0 for s in sets], np.int64), list(map(len, found)))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate(found).view(np.int64)), pa.array(node)], names=["key", "node"])
+            yield combined(np.concatenate(found), node)
 
     nodes = settled(from_texts(docs, keys, {"n_shingles": "long", "node": "long"}, ["doc_id"]))
     families = families_of(docs.select("text").mapInArrow(segments, "key long, node long"))

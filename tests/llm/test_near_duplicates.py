@@ -104,6 +104,29 @@ def test_documents_with_a_common_passage_are_divided_by_rare_items(spark, monkey
     assert sorted(map(sorted, together.values())) == [[i, i + 80] for i in range(20)]
 
 
+@pytest.mark.parametrize("counters,common", [(4, 1000), (1 << 18, 10)])
+def test_a_common_passage_joins_nothing_however_rough_the_counters(spark, monkeypatch, counters, common):
+    """With few counters, all items look equally frequent; with a low bound, the passage is common."""
+    monkeypatch.setattr(jaccard, "COUNTERS", counters)
+    monkeypatch.setattr(jaccard, "COMMON", common)
+    passage = [f"w{i}" for i in range(40)]
+    texts = [" ".join([*passage, *(f"own{i}-{j}" for j in range(25))]) for i in range(80)]
+    texts += [f"{text} end" for text in texts[:20]]
+    sets = [(1, i, jaccard.shingles(text, 5).view(np.int64).tolist()) for i, text in enumerate(texts)]
+    found = jaccard.divide_by_rare_items(spark.createDataFrame(sets, "region long, node long, items array<long>"), 80)
+    assert sorted((r["region"], r["node"], r["size"]) for r in found.collect()) == sorted(
+        (i, node, 2) for i in range(20) for node in (i, i + 80))
+
+
+def test_a_key_of_many_nodes_keeps_few_rows():
+    rows = jaccard.combined(np.array([5, 5, 5, 7, 5, 8], np.uint64), np.array([3, 1, 3, 2, 9, 2])).to_pydict()
+    by_key = {}
+    for key, node in zip(rows["key"], rows["node"]):
+        by_key.setdefault(key, []).append(node)
+    assert sorted(map(sorted, by_key.values())) == [[1], [1, 3], [1, 9], [2], [2]] and by_key[5] == [1]
+    assert jaccard.combined(np.array([], np.uint64), np.array([], np.int64)).num_rows == 0
+
+
 def test_linked_sets_share_a_segment_key():
     rng = np.random.default_rng(1)
     for size in [*range(9, 60), 100, 333, 2000]:
