@@ -45,13 +45,8 @@ class PageViewsJob:
         self.root = root.rstrip("/")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        raw = batch.persist()
-        try:
-            fresh = first_copies(raw, f"{self.root}/ledger", batch_id)
-            partials = hourly_partials(pl.decode_events(fresh))
-            write_batch(partials, f"{self.root}/partials", batch_id)
-        finally:
-            raw.unpersist()
+        fresh = first_copies(batch, f"{self.root}/ledger", batch_id)
+        write_batch(hourly_partials(pl.decode_events(fresh)), f"{self.root}/partials", batch_id)
 
 
 def start_page_views(records: DataFrame, root: str, trigger: str = BATCH_INTERVAL
