@@ -100,10 +100,9 @@ class ChangeFanOutJob:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        raw = batch.persist()
+        # Messages are kept once parsed, when copies are gone and they are spread over many tasks.
+        parsed = ch.parse_changes(first_copies(batch, _path(self.root, "ledger"), batch_id)).persist()
         try:
-            records = first_copies(raw, _path(self.root, "ledger"), batch_id)
-            parsed = ch.parse_changes(records).persist()
             rejects = (parsed.select("topic", "partition", "offset", "value",
                                      ch.reject_reason(self.dims, self.facts).alias("reason"))
                        .where(F.col("reason").isNotNull()))
@@ -111,11 +110,10 @@ class ChangeFanOutJob:
             self.cells.write(_cells(parsed, self.dims, self.facts), batch_id)
             if self.fan_out:
                 self._facts_and_more(spark, parsed, batch_id)
-            parsed.unpersist()
-            if self.fan_out:
-                write_batch(self._positions(spark, batch_id), _path(self.root, "positions"), batch_id)
         finally:
-            raw.unpersist()
+            parsed.unpersist()
+        if self.fan_out:
+            write_batch(self._positions(spark, batch_id), _path(self.root, "positions"), batch_id)
 
     def _positions(self, spark: SparkSession, batch_id: int) -> DataFrame:
         """The next offset of every partition after this batch, as a save of the group. A source
