@@ -9,18 +9,20 @@ without those pairs of which all documents are linked already through the pivots
 
 Unrelated texts are at distance 1 of any pivot, which divides nothing. So the join first
 finds families: the n-grams of a document are dealt into more segments than two linked
-documents can differ in, hence these agree on at least one whole segment. Families are the
-components of "agrees on a segment"; no link leaves a family, and most have one member.
-
-Short documents that share a passage can agree on a segment of nothing else, which joins them
-to one large family. Large families are divided by rare n-grams before pivots are chosen: with
-the n-grams of two linked documents in the same order, rarest first, the first ones of both
-have one in common.
+documents can differ in, hence these agree on some whole segments. Documents that share a
+passage can agree on a segment of nothing else. So a document that has fewer segments in common
+with any others than a link takes is left out, and only the rarest segments count: with those of
+two linked documents in the same order, rarest first, the first ones of both have one in common.
+Families are the components of "agrees on such a segment"; no link leaves a family, and most
+have one member.
+
+Very large families are divided by rare n-grams in the same way before pivots are chosen.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from functools import lru_cache, reduce
 
 import numpy as np
@@ -33,6 +35,9 @@ from shopflow.llm.components import connected_components
 
 #: Most documents that one task compares with each other, and pivots of a larger region.
 REGION, PIVOTS = 1600, 6
+#: Families of more than this many times ``REGION`` are divided by rare items first. Smaller ones
+#: are compared sooner than their items are counted.
+MANY = 4
 #: A region whose parts keep more than this share of it isn't divided by pivots.
 SHRINK = 0.6
 #: Counters of how often n-grams occur in large families. Their number bounds what tasks are sent.
@@ -81,9 +86,15 @@ def segment_keys(items: np.ndarray, threshold: int) -> np.ndarray:
     Linked sets have more equal segments than may be empty. A set with more empty segments
     than that also gets a key for each empty one, so equal segments always give an equal key.
     """
+    found = [keys for _, keys, _ in segments_of(items, threshold)]
+    return np.concatenate(found) if found else items[:0]
+
+
+def segments_of(items: np.ndarray, threshold: int) -> Iterator[tuple[int, np.ndarray, int]]:
+    """For both size classes that linked sets may share: the class, the keys of a set's segments,
+    and how many of these every linked set of that class has as well."""
     bounds, counts = segment_counts(threshold)
     own = int(np.searchsorted(bounds, len(items), side="right")) - 1
-    keys = []
     for size_class in (own - 1, own):
         segments, spare = counts[size_class] if size_class >= 0 else (0, 0)
         if not segments:
@@ -91,11 +102,12 @@ def segment_keys(items: np.ndarray, threshold: int) -> np.ndarray:
         segment = (items >> np.uint64(32)) * np.uint64(segments) >> np.uint64(32)
         starts = np.flatnonzero(np.r_[True, segment[1:] != segment[:-1]])
         tag = mixed(segment[starts] ^ np.uint64(size_class << 40))
-        keys.append(mixed(np.add.reduceat(mixed(items), starts) ^ tag))
+        keys = mixed(np.add.reduceat(mixed(items), starts) ^ tag)
         if segments - len(starts) > spare:
             empty = np.setdiff1d(np.arange(segments, dtype=np.uint64), segment[starts])
-            keys.append(mixed(mixed(empty ^ np.uint64(size_class << 40))))
-    return np.concatenate(keys) if keys else items[:0]
+            keys = np.concatenate([keys, mixed(mixed(empty ^ np.uint64(size_class << 40)))])
+        # Linked sets differ in fewer segments than there are besides the spare ones.
+        yield size_class, keys, max(1, len(starts) - (segments - spare - 1))
 
 
 def set_key(items: np.ndarray) -> int | None:
@@ -149,14 +161,24 @@ def combined(keys: np.ndarray, nodes: np.ndarray) -> pa.RecordBatch:
 
 
 def families_of(dealt: DataFrame) -> DataFrame:
-    """node and root for the components of nodes that share a key, of rows (key, node) that
-    ``combined`` made. Nodes that share none are left out."""
+    """node and root for the components of nodes that share a key, of rows (key, node).
+    Nodes that share none are left out."""
     least = F.min("node").over(Window.partitionBy("key"))
     families = settled(connected_components(
         dealt.select(F.col("node").alias("a"), least.alias("b")).where("a <> b")))
     return families.unionByName(families.select(F.col("root").alias("node"), "root").distinct())
 
 
+def rarest(dealt: DataFrame, uses: Column, *owner: str) -> DataFrame:
+    """Rows (key, node) of which linked sets have one in common, from rows (key, node, needed) and
+    the columns ``owner`` that tell sets apart. Linked sets have ``needed`` of their keys in common,
+    so these are the rarest ones by ``uses``, without as many as may be left over."""
+    shared = F.sort_array(F.collect_set(F.struct(uses.alias("uses"), "key")))
+    return (dealt.groupBy(*owner, "needed").agg(shared.alias("shared")).where(F.size("shared") >= F.col("needed"))
+            .select("node", F.explode(F.slice("shared", F.lit(1), (F.size("shared") - F.col("needed") + 1).cast("int"))).alias("item"))
+            .select("item.key", "node"))
+
+
 def divide_by_rare_items(regions: DataFrame, threshold: int) -> DataFrame:
     """Regions (region, node, items) divided into the components of sets that share one of
     their rarest items. Sets that share none have no link and are left out.
@@ -199,25 +221,21 @@ def divide_by_rare_items(regions: DataFrame, threshold: int) -> DataFrame:
 
     # A common item isn't counted again: each of its rows is apart.
     counted = F.count("*").over(Window.partitionBy("key", "apart"))
-    rarest = (regions.mapInArrow(deal, "key long, node long, needed long, common long, apart long")
-              .withColumn("uses", F.greatest("common", counted)).where("uses > 1")
-              .groupBy("node", "needed").agg(F.sort_array(F.collect_list(F.struct("uses", "key"))).alias("shared"))
-              .where(F.size("shared") >= F.col("needed"))
-              .select("node", F.explode(F.slice("shared", F.lit(1), (F.size("shared") - F.col("needed") + 1).cast("int"))).alias("item"))
-              .select("item.key", "node"))
+    dealt = (regions.mapInArrow(deal, "key long, node long, needed long, common long, apart long")
+             .withColumn("uses", F.greatest("common", counted)).where("uses > 1"))
 
     def combine(batches):
         for batch in batches:
             yield combined(batch.column("key").to_numpy().view(np.uint64), batch.column("node").to_numpy())
 
-    families = families_of(rarest.mapInArrow(combine, "key long, node long"))
+    families = families_of(rarest(dealt, F.col("uses"), "node").mapInArrow(combine, "key long, node long"))
     return (regions.select("node", "items").join(with_sizes(families, "root"), "node")
             .select(F.col("root").alias("region"), "size", "node", "items"))
 
 
 def with_sizes(groups: DataFrame, name: str) -> DataFrame:
     """``groups`` with ``size``, the number of rows that share a value of column ``name``."""
-    return groups.join(groups.groupBy(name).agg(F.count("*").alias("size")), name)
+    return groups.withColumn("size", F.count("*").over(Window.partitionBy(name)))
 
 
 def numbers(count: Column) -> Column:
@@ -287,6 +305,26 @@ def divide(regions: DataFrame, threshold: int) -> tuple[DataFrame, DataFrame, Da
     return small.unionByName(paired), settled(with_sizes(around, "region")), links
 
 
+def families_of_texts(docs: DataFrame, width: int, threshold: int) -> DataFrame:
+    """node and root for the families of ``docs``: components of sets that agree on one of their
+    rarest segments. Sets that agree with others on fewer segments than a link takes have none."""
+    def segments(batches):
+        for batch in text_slices(batches):
+            sets = {set_key(s): s for s in (shingles(t, width) for t in batch.column("text").to_pylist()) if len(s)}
+            found = [(node, *made) for node, s in sets.items() for made in segments_of(s, threshold)]
+            counts = [len(keys) for _, _, keys, _ in found]
+            columns = [np.repeat(np.array([row[i] for row in found], kind), counts) for i, kind in ((0, np.int64), (1, np.int32), (3, np.int32))]
+            keys = np.concatenate([keys for _, _, keys, _ in found]) if found else np.array([], np.uint64)
+            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), *map(pa.array, columns)],
+                                             names=["key", "node", "size_class", "needed"])
+
+    same = Window.partitionBy("key")
+    dealt = (docs.select("text").mapInArrow(segments, "key long, node long, size_class int, needed int")
+             .select("*", F.count("*").over(same).alias("uses"), F.min("node").over(same).alias("least"), F.max("node").over(same).alias("most"))
+             .where("least <> most"))
+    return families_of(rarest(dealt, F.col("uses"), "node", "size_class"))
+
+
 def near_duplicate_classes(docs: DataFrame, width: int = 3, threshold: int = 90) -> DataFrame:
     """doc_id, n_shingles and component_id for each row of ``docs`` (doc_id, text).
 
@@ -299,15 +337,8 @@ def near_duplicate_classes(docs: DataFrame, width: int = 3, threshold: int = 90)
         sets = [shingles(t, width) for t in texts]
         return [(len(s), set_key(s)) for s in sets]
 
-    def segments(batches):
-        for batch in text_slices(batches):
-            sets = [shingles(t, width) for t in batch.column("text").to_pylist()]
-            found = [segment_keys(s, threshold) if len(s) else s for s in sets]
-            node = np.repeat(np.array([set_key(s) or 0 for s in sets], np.int64), list(map(len, found)))
-            yield combined(np.concatenate(found), node)
-
     nodes = settled(from_texts(docs, keys, {"n_shingles": "long", "node": "long"}, ["doc_id"]))
-    families = families_of(docs.select("text").mapInArrow(segments, "key long, node long"))
+    families = families_of_texts(docs, width, threshold)
 
     def items(texts):
         return [(shingles(t, width).view(np.int64),) for t in texts]
@@ -318,8 +349,9 @@ def near_duplicate_classes(docs: DataFrame, width: int = 3, threshold: int = 90)
     regions = settled(members.withColumnRenamed("root", "region").dropDuplicates(["region", "node"]))
     ready, found = [regions.where(F.col("size") <= REGION).drop("size")], []
     waiting = regions.where(F.col("size") > REGION)
-    if not waiting.isEmpty():
-        waiting = settled(divide_by_rare_items(waiting, threshold))
+    many = F.col("size") > MANY * REGION
+    if not waiting.where(many).isEmpty():
+        waiting = settled(waiting.where(~many).unionByName(divide_by_rare_items(waiting.where(many), threshold)))
     while not waiting.isEmpty():
         small, waiting, links = divide(waiting, threshold)
         ready.append(small)
@@ -331,7 +363,7 @@ def near_duplicate_classes(docs: DataFrame, width: int = 3, threshold: int = 90)
         at = np.flatnonzero(roots != np.arange(len(roots)))
         return pa.table({"a": names[at], "b": names[roots[at]]})
 
-    found += [part.groupBy("region").applyInArrow(link, "a long, b long") for part in ready]
+    found.append(reduce(DataFrame.unionByName, ready).groupBy("region").applyInArrow(link, "a long, b long"))
     roots = connected_components(reduce(DataFrame.unionByName, found))
     placed = nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     first = placed.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("component_id"))

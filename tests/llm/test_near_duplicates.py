@@ -104,6 +104,15 @@ def test_documents_with_a_common_passage_are_divided_by_rare_items(spark, monkey
     assert sorted(map(sorted, together.values())) == [[i, i + 80] for i in range(20)]
 
 
+def test_a_very_large_family_is_divided_by_rare_items_first(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "REGION", 8)
+    rng = random.Random(9)
+    base = [f"w{i}" for i in range(60)]
+    texts = list(enumerate(edited(rng, base, rng.randrange(3)) for _ in range(70)))
+    rows = near_duplicate_classes(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in rows} == all_pairs(texts)
+
+
 @pytest.mark.parametrize("counters,common", [(4, 1000), (1 << 18, 10)])
 def test_a_common_passage_joins_nothing_however_rough_the_counters(spark, monkeypatch, counters, common):
     """With few counters, all items look equally frequent; with a low bound, the passage is common."""
@@ -154,6 +163,38 @@ def test_repeated_rows_null_ids_and_no_rows(spark):
     assert near_duplicate_classes(docs.limit(0)).count() == 0
 
 
+def test_a_common_passage_makes_no_family(spark):
+    """Texts made up for the test: half of each is a passage that all share, and ten have a near copy."""
+    passage = [f"w{i}" for i in range(40)]
+    texts = [" ".join([*passage, *(f"own{i}-{j}" for j in range(40))]) for i in range(300)]
+    texts = list(enumerate([*texts, *(f"{text} end" for text in texts[:10])]))
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    together = {}
+    for r in jaccard.families_of_texts(docs, 5, 80).collect():
+        together.setdefault(r["root"], set()).add(r["node"])
+    names = [jaccard.set_key(jaccard.shingles(text, 5)) for _, text in texts]
+    assert all(any({names[i], names[i + 300]} <= family for family in together.values()) for i in range(10))
+    assert max(map(len, together.values())) <= 4 and sum(map(len, together.values())) <= 40
+    assert {r["doc_id"]: r["component_id"] for r in near_duplicate_classes(docs, 5, 80).collect()} == {
+        i: i % 300 for i in range(310)}
+
+
+def test_linked_sets_share_as_many_segment_keys_as_needed():
+    rng = np.random.default_rng(2)
+    for threshold in (80, 90):
+        for size in [*range(9, 60), 100, 333, 2000]:
+            for _ in range(20):
+                one = np.unique(rng.integers(0, 2 ** 64, size, np.uint64, endpoint=False))
+                gone = rng.integers(0, size * (100 - threshold) // 100 + 1)
+                more = rng.integers(0, max(0, 100 * (size - gone) // threshold - size) + 1)
+                other = np.unique(np.r_[one[rng.permutation(size)[gone:]], rng.integers(0, 2 ** 64, more, np.uint64)])
+                if np.array_equal(one, other):
+                    continue
+                ones, others = ({c: (keys, needed) for c, keys, needed in jaccard.segments_of(s, threshold)} for s in (one, other))
+                assert any(len(np.intersect1d(ones[c][0], others[c][0])) >= max(ones[c][1], others[c][1])
+                           for c in ones.keys() & others.keys())
+
+
 def test_components_of_chains_and_stars(spark):
     edges = [(i, i + 1) for i in range(100, 160)] + [(0, i) for i in range(1, 50)] + [(5, 5), (201, 200)]
     rows = connected_components(spark.createDataFrame(edges, "a long, b long")).collect()
