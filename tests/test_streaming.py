@@ -279,3 +279,23 @@ def test_one_odd_time_stops_nothing(spark, small_dir):
     root = replay(spark, both, lambda s, r: sa.start_watermarked_activity(s, r, "available_now"), 2)
     assert sa.read_watermarked_activity(spark, root).count() > 0
     assert [r["reason"] for r in pl.page_log_rejects(both).where(f"offset = {10 ** 9}").collect()] == ["no_ts"]
+
+
+def test_devices_of_a_day_share_their_trips_to_the_state():
+    """A thousand devices of one group, in two micro-batches; the state counts how often it is called."""
+    class State:
+        def __init__(self):
+            self.rows, self.calls = [], 0
+
+        def __getattr__(self, name):
+            self.calls += 1
+            return {"exists": lambda: bool(self.rows), "appendList": self.rows.extend, "get": lambda: iter(self.rows),
+                    "clear": lambda: None, "registerTimer": lambda at: None, "getListState": lambda *_: self}[name]
+
+    state, job = State(), dd.DeviceDays()
+    job.init(state)
+    rows = [{"mid": f"m{i}", "ts": ts, "topic": "t", "partition": 0, "offset": ts, "arrived": 5, "closes": 9} for i in range(1000) for ts in (3, 2)]
+    for part in (rows, [r | {"ts": 1} for r in rows[:10]]):
+        assert list(job.handleInputRows(("2024-01-01", 0), iter(part), None)) == []
+    got = {r["mid"]: r["ts"] for r in job.handleExpiredTimer(("2024-01-01", 0), None, None)}
+    assert got == {f"m{i}": 1 if i < 5 else 2 for i in range(1000)} and state.calls < 10
