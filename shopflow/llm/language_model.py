@@ -29,6 +29,8 @@ FREQUENT = 1 << 18
 #: Class of the token that ends each text; words have the classes below.
 END = CLASSES - 1
 SMOOTHING = 0.1
+#: Rows of a run that are added together with those of other runs.
+SHORT_RUN = 8
 
 _pairs = np.arange(1 << 16, dtype=np.uint64)
 CLASS_OF_ENDING = (mixed(_pairs) % np.uint64(END)).astype(np.int64)
@@ -69,6 +71,32 @@ class Tokens:
         return np.stack([mixed(f) % np.uint64(BUCKETS) for f in found], 1).astype(np.int64)
 
 
+def logits_of(weights: np.ndarray, features: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """For each token and class, the sum of the weights of the token's features."""
+    total = weights.take(features[:, 0], 0)
+    for i in range(1, FEATURES):
+        total += weights.take(features[:, i], 0)
+    return total + offsets
+
+
+def sums_of_runs(values: np.ndarray, rows: np.ndarray, firsts: np.ndarray) -> np.ndarray:
+    """``np.add.reduceat(values[rows], firsts)``, which is slow for short runs. Most runs are: their rows
+    are added one place in the run after the other, for all runs at a time. The first row comes last,
+    as it does there, so sums are equal to the last bit."""
+    sizes = np.diff(np.r_[firsts, len(rows)])
+    total, short = values.take(rows[firsts], 0), sizes <= SHORT_RUN
+    several = np.flatnonzero((sizes > 1) & short)
+    rest = values.take(rows[firsts[several] + 1], 0)
+    for place in range(2, SHORT_RUN):
+        more = np.flatnonzero(sizes[several] > place)
+        rest[more] += values.take(rows[firsts[several[more]] + place], 0)
+    total[several] += rest
+    if not short.all():
+        long = sizes[~short]
+        total[~short] = np.add.reduceat(values.take(rows[np.repeat(~short, sizes)], 0), long.cumsum() - long, axis=0)
+    return total
+
+
 def log_softmax(logits: np.ndarray) -> np.ndarray:
     logits = logits - logits.max(1, keepdims=True)
     return logits - np.log(np.exp(logits).sum(1, keepdims=True))
@@ -115,16 +143,17 @@ def train_weights(texts: DataFrame, offsets: np.ndarray, rounds: int, step: floa
                 features = tokens.features()
                 for at in range(0, len(features), batch_tokens):
                     used = features[at:at + batch_tokens]
-                    missed = -np.exp(log_softmax(own[used].sum(1) + offsets))
+                    missed = -np.exp(log_softmax(logits_of(own, used, offsets)))
                     missed[np.arange(len(used)), tokens.classes[at:at + batch_tokens]] += 1
                     flat = used.ravel()
-                    order = flat.argsort(kind="stable")
+                    order = flat.astype(np.uint16).argsort(kind="stable")  # there are fewer buckets than that
                     flat = flat[order]
                     firsts = np.flatnonzero(np.r_[True, flat[1:] != flat[:-1]])
-                    slope = np.add.reduceat(missed[order // FEATURES], firsts, axis=0)
+                    slope = sums_of_runs(missed, order // FEATURES, firsts)
                     buckets = flat[firsts]
-                    squares[buckets] += slope ** 2
-                    own[buckets] += step * slope / np.sqrt(squares[buckets])
+                    square = squares.take(buckets, 0) + slope ** 2
+                    squares[buckets] = square
+                    own[buckets] += step * slope / np.sqrt(square)
                     seen[buckets] += np.diff(np.r_[firsts, len(flat)])
             at = np.flatnonzero(seen)
             yield pa.RecordBatch.from_arrays(
@@ -166,7 +195,7 @@ def score_texts(docs: DataFrame, folds: int = 10, rounds: int = 1) -> DataFrame:
         for part in in_parts(batches):
             tokens = Tokens(part.column("text").to_pylist())
             rows, owner = part.num_rows, tokens.owner
-            chosen = log_softmax(weights[tokens.features()].sum(1) + offsets)[np.arange(len(owner)), tokens.classes]
+            chosen = log_softmax(logits_of(weights, tokens.features(), offsets))[np.arange(len(owner)), tokens.classes]
             of_class = chosen / np.log(10) - class_size[tokens.classes]
             at = np.minimum(np.searchsorted(known, tokens.words), max(0, len(known) - 1))
             found = known[at] == tokens.words if len(known) else np.zeros(len(owner), bool)

@@ -13,7 +13,7 @@ from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
 from shopflow.llm import queries
-from shopflow.llm.language_model import score_texts
+from shopflow.llm.language_model import SHORT_RUN, score_texts, sums_of_runs
 from shopflow.llm.mixing import DOMAINS, fit_rates, mix_documents
 from shopflow.llm.pieces import PieceCodec, default_model, encode_pieces, model_bytes
 
@@ -75,6 +75,13 @@ def test_likelihoods_add_up_to_one(spark):
     assert 0.9 < sum(likely.values()) < 1
 
 
+def test_sums_of_short_and_long_runs():
+    sizes = np.array([1, 3, SHORT_RUN, SHORT_RUN + 1, 2, 500])
+    values, rows = np.random.default_rng(0).random((40, 32), np.float32), np.random.default_rng(1).integers(0, 40, sizes.sum())
+    firsts = sizes.cumsum() - sizes
+    assert (sums_of_runs(values, rows, firsts) == np.add.reduceat(values[rows], firsts, axis=0)).all()
+
+
 def test_rates_meet_the_targets(spark, data_root):
     rows = queries.document_rates(spark, f"{data_root}/sf0.1").collect()
     total = sum(r["n_tokens"] for r in rows)
