@@ -20,6 +20,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -86,6 +87,7 @@ class PieceCodec:
         self.written = [piece.replace(SPACE, " ") for piece in self.pieces]
         for byte, i in enumerate(self.byte_ids):
             self.written[i] = bytes([byte]).decode("utf-8", "surrogateescape")
+        self.bytes_written = pa.array([text.encode("utf-8", "surrogateescape") for text in self.written], pa.binary())
         self._forget()
         self._tabulate_joins()
 
@@ -117,29 +119,37 @@ class PieceCodec:
         found = [UNIT.findall(SPACE + text.replace(SPACE, OWN_SIGN).replace(" ", SPACE)) if text else []
                  for text in texts]
         words, sizes = list(chain.from_iterable(found)), np.array(list(map(len, found)), np.int64)
+        lengths = np.fromiter(map(len, words), np.int64, len(words))
         if len(self.known) > REMEMBERED:
             self._forget()
-        new = [word for word in set(words) - self.known.keys() if len(word) <= SHORT]
-        self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
-        self.splits = self.splits.plus(self.split_all(new))
+        known = self._numbers(words, -1)
+        new = np.flatnonzero((known < 0) & (lengths <= SHORT))
+        others = [words[i] for i in new.tolist()]
+        fresh = list(dict.fromkeys(others))
+        self.known.update(zip(fresh, range(len(self.known), len(self.known) + len(fresh))))
+        self.splits = self.splits.plus(self.split_all(fresh))
+        known[new] = self._numbers(others, 0)
         places = (np.arange(len(words)) - np.repeat(sizes.cumsum() - sizes, sizes)).astype(np.uint64)
         own = mixed(np.array(keys, np.int64).view(np.uint64) ^ mixed(self.seed))
-        at, splits = self._draw(words, mixed(np.repeat(own, sizes) + places))
+        at, splits = self._draw(words, lengths, np.maximum(known, 0), mixed(np.repeat(own, sizes) + places))
         ends = np.r_[0, sums(splits.sizes[at], sizes).cumsum()]
         return pa.ListArray.from_arrays(ends.astype(np.int32), splits.of(at))
 
+    def _numbers(self, words: list[str], unknown: int) -> np.ndarray:
+        """Places of the words' undisturbed splits."""
+        return np.fromiter(map(self.known.get, words, repeat(unknown)), np.int64, len(words))
+
     def _passed_over(self, draws: np.ndarray, turns: np.ndarray) -> np.ndarray:
         return mixed(draws + turns.astype(np.uint64)) >> np.uint64(32) < self.limit
 
-    def _draw(self, words: list[str], draws: np.ndarray) -> tuple[np.ndarray, Splits]:
+    def _draw(self, words: list[str], lengths: np.ndarray, at: np.ndarray, draws: np.ndarray) -> tuple[np.ndarray, Splits]:
         """Draw for every turn of each word. Words of which no turn is passed over keep the split
-        that is known; the others are split anew, equal ones with equal draws once. Returns
+        that is known, at ``at``; the others are split anew, equal ones with equal draws once. Returns
         splits and the place of each word's there."""
-        at = np.fromiter(map(self.known.get, words, repeat(0)), np.int64, len(words))
         turns = self.splits.turns[at]
         drawn = self._passed_over(np.repeat(draws, turns), runs(np.zeros_like(turns), turns))
         anew = np.flatnonzero(sums(drawn.astype(np.int64), turns))
-        most = 3 * np.fromiter((len(words[i]) for i in anew.tolist()), np.int64, len(anew)) - 3
+        most = 3 * lengths[anew] - 3
         turn = runs(np.zeros_like(most), most)
         skips = sums(self._passed_over(np.repeat(draws[anew], most), turn).astype(np.uint64) << turn.astype(np.uint64), most)
         order = np.lexsort((skips, at[anew]))
@@ -147,7 +157,7 @@ class PieceCodec:
         first = np.r_[True, (np.diff(at[anew]) != 0) | (skips[1:] != skips[:-1])][:len(anew)]
         made = self.split_all([words[i] for i in anew[first].tolist()], skips[first])
         at[anew] = len(self.splits.sizes) + first.cumsum() - 1
-        long = np.flatnonzero(np.fromiter(map(len, words), np.int64, len(words)) > SHORT)
+        long = np.flatnonzero(lengths > SHORT)
         at[long] = len(self.splits.sizes) + len(made.sizes) + np.arange(len(long))
         alone = [self.split(words[i], np.flatnonzero(self._passed_over(draws[i], np.arange(3 * len(words[i])))).tolist())
                  for i in long.tolist()]
@@ -165,12 +175,15 @@ class PieceCodec:
         points = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), np.uint32)
         # Characters without a piece become bytes, and such words are split one by one.
         alone = (sums((self.chars[points] < 0).astype(np.int64), lengths) > 0) | (lengths > SHORT)
-        alone |= np.fromiter((word.startswith(SPACE * 2) for word in words), bool, len(words))
+        # So are words after several spaces.
+        starts, space = lengths.cumsum() - lengths, points == ord(SPACE)
+        several = np.flatnonzero(lengths > 1)
+        alone[several] |= space[starts[several]] & space[starts[several] + 1]
         single = np.flatnonzero(alone)
         made = listed([self.split(words[i], [t for t in range(64) if int(skips[i]) >> t & 1]) for i in single.tolist()])
         rows = np.flatnonzero(~alone)
         rows = rows[np.argsort(lengths[rows], kind="stable")]
-        starts, order = lengths.cumsum() - lengths, [single]
+        order = [single]
         for first in range(0, len(rows), 4_000):
             part = rows[first:first + 4_000]
             symbols = np.full((len(part), lengths[part].max() + 1), -2, np.int32)  # below zero: past the end
@@ -186,7 +199,7 @@ class PieceCodec:
         width, rows = symbols.shape[1], np.arange(len(symbols))
         agenda = np.full(symbols.shape, NEVER, np.int32)
         agenda[:, :-1] = self._join_rank(symbols[:, :-1], symbols[:, 1:])
-        done, turns, columns, turn = np.full_like(symbols, -2), np.zeros(len(rows), np.int64), np.arange(width), 0
+        done, turns, columns, turn = np.full_like(symbols, -2), np.zeros(len(rows), np.int64), np.arange(width - 1), 0
         while len(rows):
             at, every = agenda.argmin(1), np.arange(len(rows))
             best = agenda[every, at]
@@ -200,9 +213,9 @@ class PieceCodec:
             merge = every[skips >> np.uint64(turn) & np.uint64(1) == 0]
             at, piece, turn = at[merge], self.ranked[best[merge]], turn + 1
             # Close the gap that the pair's right half leaves.
-            source = np.minimum(columns + (columns > at[:, None]), width - 1)
-            symbols[merge] = np.take_along_axis(symbols[merge], source, 1)
-            agenda[merge] = np.take_along_axis(agenda[merge], np.minimum(columns + (columns >= at[:, None]), width - 1), 1)
+            for values, moved in ((symbols, columns > at[:, None]), (agenda, columns >= at[:, None])):
+                given = values.take(merge, 0)
+                values[merge, :-1] = np.where(moved, given[:, 1:], given[:, :-1])
             symbols[merge, at] = piece
             agenda[merge, at] = self._join_rank(piece, symbols[merge, at + 1])
             inner = at > 0
@@ -251,6 +264,12 @@ class PieceCodec:
         """The text that the pieces were made from."""
         return "".join(map(self.written.__getitem__, ids)).encode("utf-8", "surrogateescape").decode("utf-8", "replace")[1:]
 
+    def decode_all(self, made: pa.ListArray) -> pa.BinaryArray:
+        """The texts that the pieces of each row were made from, as UTF-8 after a space."""
+        written = self.bytes_written.take(made.values)
+        ends = np.frombuffer(written.buffers()[1], np.int32)[made.offsets.to_numpy()]
+        return pa.Array.from_buffers(pa.binary(), len(made), [None, pa.py_buffer(ends), written.buffers()[2]])
+
 
 def listed(found: list[tuple[list[int], int]]) -> Splits:
     """Splits given as ids and turns of each word."""
@@ -291,10 +310,10 @@ def encode_pieces(docs: DataFrame, model_path: str | None = None, dropout: float
         for part in text_slices(batches):
             texts = part.column("text").to_pylist()
             made = codec.encode(texts, part.column("_key").to_pylist())
-            ids, ends = made.values.to_numpy().tolist(), made.offsets.to_numpy().tolist()
-            equal = [codec.decode(ids[a:b]) == (text or "") for a, b, text in zip(ends, ends[1:], texts)]
+            given = pa.array([f" {text}".encode() if text else b"" for text in texts], pa.binary())
+            equal = pc.equal(codec.decode_all(made), given)
             yield pa.RecordBatch.from_arrays(
-                [*(part.column(c) for c in keep), made, made.value_lengths().cast(pa.int64()), pa.array(equal, pa.bool_())],
+                [*(part.column(c) for c in keep), made, made.value_lengths().cast(pa.int64()), equal],
                 names=[*keep, "pieces", "n_pieces", "lossless"])
 
     schema = ", ".join([*(f"`{c}` {types[c]}" for c in keep),

@@ -7,6 +7,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -163,6 +164,17 @@ def test_pieces_decode_to_the_text(odd_docs):
     assert encode_pieces(odd_docs.limit(0)).count() == 0
 
 
+def test_many_texts_are_decoded_at_a_time():
+    """Every text as written, after a space; an exchanged piece shows."""
+    codec, texts = PieceCodec(model_bytes(default_model()), dropout=0.3), [text for _, text in ODD]
+    made = codec.encode(texts, list(range(len(texts))))
+    assert codec.decode_all(made).to_pylist() == [f" {text}".encode() if text else b"" for text in texts]
+    ids = made.to_pylist()
+    ids[-1][7] += 1
+    changed = codec.decode_all(pa.array(ids, made.type)).to_pylist()
+    assert [a == b for a, b in zip(changed, codec.decode_all(made).to_pylist())] == [True] * (len(texts) - 1) + [False]
+
+
 def test_short_and_long_words_are_split_alike():
     codec, rng = PieceCodec(model_bytes(default_model())), random.Random(9)
     words = ["▁thereafter", "▁understanding", "tion", "▁", "▁éclairé", "▁x狼y", "▁aaaaaaaaaaaaaaaa"] * 20
